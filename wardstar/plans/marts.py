@@ -182,3 +182,45 @@ def fact_lab_results(stg_labs: DataFrame, stg_patients: DataFrame) -> DataFrame:
         "reviewed_by",
         "loaded_at",
     )
+
+
+# Reference SQL (DuckDB): each statement expects the staging relations as CTEs ----
+
+DIM_PATIENT_SQL = "SELECT md5(patient_id || CAST(effective_date AS VARCHAR)) AS patient_key, * FROM stg_patients"
+DIM_DOCTOR_SQL = "SELECT md5(doctor_id) AS doctor_key, * FROM stg_doctors"
+DIM_DEPARTMENT_SQL = """
+SELECT md5(department_id) AS department_key, department_id, department_name, floor, building, loaded_at
+FROM stg_departments"""
+FACT_VISITS_SQL = """
+SELECT md5(v.visit_id) AS visit_key,
+       md5(v.patient_id || coalesce(CAST(p.effective_date AS VARCHAR), '')) AS patient_key,
+       md5(v.doctor_id) AS doctor_key, md5(dp.department_id) AS department_key,
+       CAST(strftime(v.visit_date, '%Y%m%d') AS INTEGER) AS date_key,
+       v.visit_id, v.patient_id, v.doctor_id, v.diagnosis_code, v.diagnosis_desc, v.visit_type, v.status,
+       v.duration_minutes, v.is_completed, v.follow_up_needed,
+       CAST(v.is_completed AS INTEGER) AS completed_flag, CAST(v.follow_up_needed AS INTEGER) AS followup_flag,
+       v.visit_date, v.visit_year, v.visit_month, v.visit_quarter, v.visit_day_name, v.loaded_at
+FROM stg_appointments v
+LEFT JOIN (SELECT patient_id, effective_date FROM stg_patients WHERE is_current) p ON v.patient_id = p.patient_id
+LEFT JOIN (SELECT doctor_id FROM stg_doctors) d ON v.doctor_id = d.doctor_id
+LEFT JOIN stg_departments dp ON upper(v.department) = upper(dp.department_name)"""
+FACT_BILLING_SQL = """
+SELECT md5(b.billing_id) AS billing_key,
+       md5(b.patient_id || coalesce(CAST(p.effective_date AS VARCHAR), '')) AS patient_key,
+       md5(b.visit_id) AS visit_key, CAST(strftime(b.billing_date, '%Y%m%d') AS INTEGER) AS date_key,
+       b.billing_id, b.visit_id, b.patient_id, b.visit_type, b.insurance_type, b.total_amount,
+       b.insurance_covered, b.patient_due, b.coverage_pct,
+       CAST(b.total_amount - b.insurance_covered AS DECIMAL(13,2)) AS uncovered_amount,
+       b.payment_status, b.payment_method, b.is_paid, b.collection_risk,
+       CAST(b.is_paid AS INTEGER) AS paid_flag, b.billing_date, b.loaded_at
+FROM stg_billing b
+LEFT JOIN (SELECT patient_id, effective_date FROM stg_patients WHERE is_current) p ON b.patient_id = p.patient_id"""
+FACT_LAB_RESULTS_SQL = """
+SELECT md5(l.lab_id) AS lab_key,
+       md5(l.patient_id || coalesce(CAST(p.effective_date AS VARCHAR), '')) AS patient_key,
+       md5(l.visit_id) AS visit_key, CAST(strftime(l.test_date, '%Y%m%d') AS INTEGER) AS date_key,
+       l.lab_id, l.visit_id, l.patient_id, l.department, l.test_name, l.test_date, l.result_value,
+       l.result_value_num, l.result_type, l.unit, l.normal_range, l.is_abnormal, l.is_abnormal_flag,
+       l.reviewed_by, l.loaded_at
+FROM stg_lab_results l
+LEFT JOIN (SELECT patient_id, effective_date FROM stg_patients WHERE is_current) p ON l.patient_id = p.patient_id"""

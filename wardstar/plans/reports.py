@@ -243,3 +243,69 @@ def billing_amount_quantiles(fact_billing: DataFrame, accuracy: int = 10000) ->
             F.col("_q")[2].cast("double").alias("p99"),
         )
     )
+
+
+# Reference SQL (DuckDB): each statement expects the facts as CTEs -----------------
+
+VISITS_BY_QUARTER_SQL = """
+SELECT visit_year, visit_quarter, count(*) AS visits, avg(duration_minutes) AS avg_duration
+FROM fact_visits GROUP BY visit_year, visit_quarter
+ORDER BY visit_year NULLS FIRST, visit_quarter NULLS FIRST"""
+BILLING_BY_VISIT_SQL = """
+SELECT visit_id, count(*) AS bills, sum(total_amount) AS billed, sum(insurance_covered) AS covered,
+       sum(patient_due) AS due, count(*) FILTER (WHERE paid_flag = 1) AS paid_bills
+FROM fact_billing WHERE visit_id IS NOT NULL GROUP BY visit_id"""
+ABNORMAL_LAB_RATE_BY_TEST_SQL = """
+SELECT department, test_name, count(*) AS tests, sum(is_abnormal_flag) AS abnormal,
+       sum(is_abnormal_flag) / count(*) AS abnormal_rate
+FROM fact_lab_results GROUP BY department, test_name"""
+DOCTOR_WORKLOAD_MONTHLY_SQL = """
+SELECT doctor_id, visit_year, visit_month, count(*) AS visits, sum(completed_flag) AS completed,
+       count(*) FILTER (WHERE status = 'No-Show') AS no_shows, avg(duration_minutes) AS avg_duration,
+       count(DISTINCT patient_id) AS patients
+FROM fact_visits GROUP BY doctor_id, visit_year, visit_month"""
+STATUS_MIX_BY_VISIT_TYPE_SQL = """
+SELECT visit_year, visit_type, status, count(*) AS visits,
+       count(*) / sum(count(*)) OVER (PARTITION BY visit_year, visit_type) AS share
+FROM fact_visits GROUP BY visit_year, visit_type, status"""
+COLLECTION_RISK_SUMMARY_SQL = """
+SELECT insurance_type, payment_status, collection_risk, count(*) AS bills, sum(total_amount) AS billed,
+       sum(insurance_covered) AS covered, sum(patient_due) AS due, sum(uncovered_amount) AS uncovered
+FROM fact_billing GROUP BY insurance_type, payment_status, collection_risk"""
+FOLLOW_UP_RATE_BY_DIAGNOSIS_SQL = """
+SELECT diagnosis_code, count(*) AS completed_visits, sum(followup_flag) AS follow_ups,
+       sum(followup_flag) / count(*) AS follow_up_rate
+FROM fact_visits WHERE is_completed GROUP BY diagnosis_code"""
+PATIENT_ACTIVITY_SUMMARY_SQL = """
+WITH v AS (SELECT patient_id, count(*) AS visits, sum(completed_flag) AS completed,
+                  min(visit_date) AS first_visit, max(visit_date) AS last_visit
+           FROM fact_visits WHERE patient_id IS NOT NULL GROUP BY patient_id),
+     b AS (SELECT patient_id, count(*) AS bills, sum(total_amount) AS billed, sum(patient_due) AS due
+           FROM fact_billing WHERE patient_id IS NOT NULL GROUP BY patient_id),
+     l AS (SELECT patient_id, count(*) AS labs, sum(is_abnormal_flag) AS abnormal_labs
+           FROM fact_lab_results WHERE patient_id IS NOT NULL GROUP BY patient_id),
+     ids AS (SELECT patient_id FROM v UNION SELECT patient_id FROM b UNION SELECT patient_id FROM l)
+SELECT ids.patient_id, coalesce(v.visits, 0) AS visits, coalesce(v.completed, 0) AS completed,
+       v.first_visit, v.last_visit, coalesce(b.bills, 0) AS bills, b.billed, b.due,
+       coalesce(l.labs, 0) AS labs, coalesce(l.abnormal_labs, 0) AS abnormal_labs
+FROM ids LEFT JOIN v USING (patient_id) LEFT JOIN b USING (patient_id) LEFT JOIN l USING (patient_id)"""
+DEPARTMENT_DAILY_VISITS_SQL = """
+WITH days AS (SELECT CAST(strftime(DATE '2021-01-01' + CAST(i AS INTEGER), '%Y%m%d') AS INTEGER) AS date_key
+              FROM range(1461) r(i)),
+     depts AS (SELECT DISTINCT department_key FROM dim_department WHERE department_key IS NOT NULL),
+     counts AS (SELECT date_key, department_key, count(*) AS visits FROM fact_visits
+                WHERE date_key IS NOT NULL AND department_key IS NOT NULL GROUP BY ALL)
+SELECT days.date_key, depts.department_key, coalesce(counts.visits, 0) AS visits
+FROM days CROSS JOIN depts
+LEFT JOIN counts ON counts.date_key = days.date_key AND counts.department_key = depts.department_key"""
+REVENUE_BY_DEPARTMENT_QUARTER_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT visit_id, department, visit_year, visit_quarter,
+           row_number() OVER (PARTITION BY visit_id ORDER BY loaded_at DESC NULLS LAST,
+             created_at DESC NULLS LAST, department ASC NULLS LAST, visit_date ASC NULLS LAST) AS rn
+    FROM stg_appointments) WHERE rn = 1)
+SELECT l.department, l.visit_year, l.visit_quarter, count(*) AS bills, sum(b.total_amount) AS billed,
+       sum(b.insurance_covered) AS covered, sum(b.patient_due) AS due
+FROM fact_billing b LEFT JOIN latest l ON b.visit_id = l.visit_id
+GROUP BY l.department, l.visit_year, l.visit_quarter"""

@@ -230,9 +230,17 @@ def stage_labs(raw: DataFrame, profile: str = MODEL) -> DataFrame:
 
 
 def coverage_pct(covered: Column, total: Column) -> Column:
-    """``round(covered / total * 100, 2)`` half up; null for a zero total."""
-    pct = F.round(F.try_divide(covered, F.nullif(total, F.lit(0))) * F.lit(100), 2)
-    return pct.cast("decimal(38,2)")
+    """``round(covered / total * 100, 2)`` half up; null for a zero total.
+
+    Computed exactly in whole cents: for a = covered and b = total in cents,
+    the result in hundredths is sign(a*b) * floor((2|a|*10^4 + |b|) / 2|b|).
+    """
+    a = (covered * 100).cast("bigint")
+    b = (total * 100).cast("bigint")
+    num = F.abs(a) * F.lit(20000) + F.abs(b)
+    den = F.abs(b) * F.lit(2)
+    hundredths = F.signum(a).cast("bigint") * F.signum(b).cast("bigint") * F.call_function("div", num, den)
+    return F.when(b != 0, (hundredths.cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)"))
 
 
 def stage_billing(raw: DataFrame, profile: str = MODEL) -> DataFrame:
@@ -302,3 +310,113 @@ def verify_staging(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the model profile, over raw tables as views ------------
+
+def _stg_sql() -> dict[str, str]:
+    from wardstar.functions.sqltext import date, dec, flag, pct, t, title, ts, whole
+
+    def age_group(a: str) -> str:
+        return (
+            f"CASE WHEN {a} < 18 THEN 'Pediatric' WHEN {a} < 40 THEN 'Young Adult' "
+            f"WHEN {a} < 60 THEN 'Middle Aged' WHEN {a} < 80 THEN 'Senior' ELSE 'Elderly' END"
+        )
+
+    patients = f"""
+SELECT patient_id, first_name, last_name, first_name || ' ' || last_name AS full_name, dob,
+       age, {age_group('age')} AS age_group,
+       CASE WHEN g IN ('M', 'F', 'O') THEN g ELSE 'U' END AS gender,
+       city, state, zip_code, insurance_type, blood_group, email, phone,
+       effective_date, expiry_date, is_current, created_at, loaded_at
+FROM (
+  SELECT {t('patient_id')} AS patient_id, {title(t('first_name'))} AS first_name,
+         {title(t('last_name'))} AS last_name, {date(t('dob'))} AS dob,
+         CAST(year(DATE '{{as_of}}') - year({date(t('dob'))}) AS INTEGER) AS age,
+         upper({t('gender')}) AS g, {title(t('city'))} AS city, upper({t('state')}) AS state,
+         {t('zip_code')} AS zip_code, {title(t('insurance_type'))} AS insurance_type,
+         upper({t('blood_group')}) AS blood_group, lower({t('email')}) AS email, {t('phone')} AS phone,
+         {date(t('effective_date'))} AS effective_date, {date(t('expiry_date'))} AS expiry_date,
+         {flag(t('is_current'), 'Y')} AS is_current, {ts(t('created_at'))} AS created_at,
+         _load_timestamp AS loaded_at
+  FROM patients) p
+WHERE patient_id IS NOT NULL"""
+    doctors = f"""
+SELECT * FROM (
+  SELECT {t('doctor_id')} AS doctor_id, {title(t('first_name'))} AS first_name,
+         {title(t('last_name'))} AS last_name,
+         {title(t('first_name'))} || ' ' || {title(t('last_name'))} AS full_name,
+         {title(t('specialization'))} AS specialization, {title(t('department'))} AS department,
+         upper({t('qualification')}) AS qualification, {date(t('hire_date'))} AS hire_date,
+         {whole(t('experience_years'))} AS experience_years,
+         {dec(t('consultation_fee'), 10, 2)} AS consultation_fee,
+         {flag(t('is_active'), 'Y')} AS is_active, {ts(t('created_at'))} AS created_at,
+         _load_timestamp AS loaded_at
+  FROM doctors) d
+WHERE doctor_id IS NOT NULL"""
+    departments = f"""
+SELECT * FROM (
+  SELECT {t('department_id')} AS department_id, {title(t('department_name'))} AS department_name,
+         {whole(t('floor'))} AS floor, {title(t('building'))} AS building,
+         {t('head_doctor_id')} AS head_doctor_id, _load_timestamp AS loaded_at
+  FROM departments) d
+WHERE department_id IS NOT NULL"""
+    vd = date(t("visit_date"))
+    appointments = f"""
+SELECT * FROM (
+  SELECT {t('visit_id')} AS visit_id, {t('patient_id')} AS patient_id, {t('doctor_id')} AS doctor_id,
+         {title(t('department'))} AS department, {vd} AS visit_date,
+         CAST(year({vd}) AS INTEGER) AS visit_year, CAST(month({vd}) AS INTEGER) AS visit_month,
+         'Q' || CAST(quarter({vd}) AS VARCHAR) AS visit_quarter, strftime({vd}, '%a') AS visit_day_name,
+         {title(t('visit_type'))} AS visit_type, upper({t('diagnosis_code')}) AS diagnosis_code,
+         {title(t('diagnosis_desc'))} AS diagnosis_desc, {title(t('status'))} AS status,
+         {flag(t('status'), 'COMPLETED')} AS is_completed,
+         {whole(t('duration_minutes'))} AS duration_minutes,
+         {flag(t('follow_up_needed'), 'Y')} AS follow_up_needed,
+         {ts(t('created_at'))} AS created_at, _load_timestamp AS loaded_at
+  FROM appointments) a
+WHERE visit_id IS NOT NULL"""
+    num = dec(t("result_value"), 10, 2)
+    labs = f"""
+SELECT * FROM (
+  SELECT {t('lab_id')} AS lab_id, {t('visit_id')} AS visit_id, {t('patient_id')} AS patient_id,
+         {title(t('department'))} AS department, {title(t('test_name'))} AS test_name,
+         {date(t('test_date'))} AS test_date, {t('result_value')} AS result_value,
+         {num} AS result_value_num,
+         CASE WHEN {num} IS NOT NULL THEN 'NUMERIC' ELSE 'TEXT' END AS result_type,
+         {t('unit')} AS unit, {t('normal_range')} AS normal_range,
+         {flag(t('is_abnormal'), 'Y')} AS is_abnormal,
+         CAST({flag(t('is_abnormal'), 'Y')} AS INTEGER) AS is_abnormal_flag,
+         {t('reviewed_by')} AS reviewed_by, _load_timestamp AS loaded_at
+  FROM lab_results) l
+WHERE lab_id IS NOT NULL"""
+    billing = f"""
+SELECT billing_id, visit_id, patient_id, billing_date, visit_type, insurance_type, total_amount,
+       insurance_covered, patient_due, {pct('insurance_covered', 'total_amount')} AS coverage_pct,
+       payment_status, payment_method, is_paid,
+       CASE WHEN ps = 'OVERDUE' THEN 'High' WHEN ps = 'PENDING' THEN 'Medium' ELSE 'Low' END AS collection_risk,
+       loaded_at
+FROM (
+  SELECT {t('billing_id')} AS billing_id, {t('visit_id')} AS visit_id, {t('patient_id')} AS patient_id,
+         {date(t('billing_date'))} AS billing_date, {title(t('visit_type'))} AS visit_type,
+         {title(t('insurance_type'))} AS insurance_type,
+         {dec(t('total_amount'), 12, 2)} AS total_amount,
+         {dec(t('insurance_covered'), 12, 2)} AS insurance_covered,
+         {dec(t('patient_due'), 12, 2)} AS patient_due,
+         {title(t('payment_status'))} AS payment_status, {title(t('payment_method'))} AS payment_method,
+         {flag(t('payment_status'), 'PAID')} AS is_paid, upper({t('payment_status')}) AS ps,
+         _load_timestamp AS loaded_at
+  FROM billing) b
+WHERE billing_id IS NOT NULL"""
+    return {
+        "stg_patients": patients,
+        "stg_doctors": doctors,
+        "stg_departments": departments,
+        "stg_appointments": appointments,
+        "stg_lab_results": labs,
+        "stg_billing": billing,
+    }
+
+
+# Statements use "{as_of}" as a placeholder for the age date.
+STAGING_SQL = _stg_sql()

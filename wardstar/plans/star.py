@@ -99,3 +99,29 @@ def relation_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_star(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """Read back the relations written by :func:`build_star`."""
     return {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in RELATIONS}
+
+
+def star_sql(select: str, as_of: dt.date) -> str:
+    """Reference SQL: ``select`` preceded by the staging and star relations as CTEs.
+
+    The raw tables are expected as views named after the feeds.
+    """
+    from wardstar.plans import marts as m
+    from wardstar.plans.staging import STAGING_SQL
+
+    ctes = {name: sql.replace("{as_of}", as_of.isoformat()) for name, sql in STAGING_SQL.items()}
+    ctes.update(
+        {
+            "dim_patient": m.DIM_PATIENT_SQL,
+            "dim_doctor": m.DIM_DOCTOR_SQL,
+            "dim_department": m.DIM_DEPARTMENT_SQL,
+            "fact_visits": m.FACT_VISITS_SQL,
+            "fact_billing": m.FACT_BILLING_SQL,
+            "fact_lab_results": m.FACT_LAB_RESULTS_SQL,
+        }
+    )
+    body = ",\n".join(f"{name} AS ({sql}\n)" for name, sql in ctes.items())
+    text = select.strip()
+    if text[:5].upper() == "WITH ":
+        return f"WITH {body},\n{text[5:]}"
+    return f"WITH {body}\n{text}"
