@@ -164,3 +164,230 @@ def approx_distinct_patients_by_month(spark: SparkSession, data_dir: str) -> Dat
 
 def billing_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.billing_amount_quantiles(_star(spark, data_dir)["fact_billing"])
+
+
+# Profiling and data tests -----------------------------------------------------------
+
+def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    from wardstar.sources.feeds import FEEDS
+
+    return {name: read_raw(spark, data_dir, name).select(*f.columns) for name, f in FEEDS.items()}
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.profile import quality_reports
+    from wardstar.sources.feeds import FEEDS
+
+    feeds = _feeds(spark, data_dir)
+    return quality_reports({name: (feeds[name], f.key) for name, f in FEEDS.items()})
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.profile import null_profiles
+
+    return null_profiles(read_all_raw(spark, data_dir))
+
+
+def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.profile import duplicate_key_conflicts as conflicts
+    from wardstar.sources.feeds import FEEDS
+
+    parts = [conflicts(df, name, FEEDS[name].key, list(FEEDS[name].columns)) for name, df in _feeds(spark, data_dir).items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.profile import row_counts
+
+    return row_counts(read_all_raw(spark, data_dir))
+
+
+# Moment the freshness report is taken at.
+FRESHNESS_AS_OF = dt.datetime(2025, 6, 1, 0, 0, 0)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.profile import freshness
+
+    return freshness(read_all_raw(spark, data_dir), FRESHNESS_AS_OF)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.checks import not_null
+
+    return not_null(read_raw(spark, data_dir, "appointments"), "patient_id")
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.checks import unique
+
+    return unique(read_raw(spark, data_dir, "appointments").select("visit_id"), "visit_id")
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.checks import accepted_values
+    from wardstar.plans.integrity import VISIT_STATUSES
+
+    return accepted_values(read_raw(spark, data_dir, "appointments").select("status"), "status", VISIT_STATUSES)
+
+
+def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.integrity import check_suite as suite
+
+    raw = read_all_raw(spark, data_dir)
+    return suite({**raw, **star.relations(spark, raw, AS_OF)})
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.integrity import orphan_references as orphans
+
+    return orphans(read_all_raw(spark, data_dir))
+
+
+def bill_visit_patient_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.integrity import bill_visit_patient_mismatch as mismatch
+
+    return mismatch(read_raw(spark, data_dir, "billing"), read_raw(spark, data_dir, "appointments"))
+
+
+def coverage_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.integrity import coverage_split as split
+
+    return split(read_raw(spark, data_dir, "billing"))
+
+
+def lab_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.integrity import lab_range_check as ranges
+
+    return ranges(read_raw(spark, data_dir, "lab_results"))
+
+
+# Governance -------------------------------------------------------------------------
+
+# Reader identity the governed jobs are shown for.
+READER_ROLE = "developer"
+READER_USER = "D0000001"
+MASKED_ROLE = "analyst"
+PREVIEW_ROWS = 5
+
+
+def access_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.governance import access_map as amap
+
+    return amap(_star(spark, data_dir)["fact_visits"])
+
+
+def governed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.governance import access_map as amap, filter_rows
+
+    visits = _star(spark, data_dir)["fact_visits"]
+    return filter_rows(visits, amap(visits), READER_ROLE, READER_USER)
+
+
+def governed_patient_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.governance import apply_masks
+
+    return apply_masks(_star(spark, data_dir)["dim_patient"], MASKED_ROLE)
+
+
+def patient_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.governance import apply_masks, preview
+
+    view = apply_masks(_star(spark, data_dir)["dim_patient"], MASKED_ROLE)
+    return preview(view, PREVIEW_ROWS, "patient_key", ["patient_id", "first_name", "last_name", "email", "phone", "dob"])
+
+
+# Ingest -----------------------------------------------------------------------------
+
+def _ingest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    from wardstar.plans.ingest import ingest_to_csv
+    from wardstar.session import run_folder
+
+    return ingest_to_csv(spark, read_raw(spark, data_dir, feed), feed, AS_OF, run_folder(spark, f"ingest-{feed}"))
+
+
+def ingest_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "patients")
+
+
+def ingest_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "doctors")
+
+
+def ingest_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "departments")
+
+
+def ingest_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "appointments")
+
+
+def ingest_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "lab_results")
+
+
+def ingest_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "billing")
+
+
+def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.ingest import ingest_all
+    from wardstar.session import run_folder
+
+    return ingest_all(spark, read_all_raw(spark, data_dir), AS_OF, run_folder(spark, "ingest-all"))
+
+
+# Loading and export -----------------------------------------------------------------
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.sources.feeds import read_table
+
+    return read_table(spark, data_dir, "feed_files")
+
+
+def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.loading import typed_scan
+
+    return typed_scan(_lines(spark, data_dir))
+
+
+def csv_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.loading import raw_scan
+
+    return raw_scan(_lines(spark, data_dir))
+
+
+def raw_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.loading import bulk_load
+    from wardstar.session import run_folder
+
+    return bulk_load(spark, _lines(spark, data_dir), LOADED_AT, run_folder(spark, "bulk-load"))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.loading import load_audit as audit
+
+    return audit(_lines(spark, data_dir))
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.export import export_round_trip
+    from wardstar.session import run_folder
+
+    return export_round_trip(spark, read_raw(spark, data_dir, "appointments"), run_folder(spark, "csv-export"))
+
+
+def chunked_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.export import export_tables
+    from wardstar.session import run_folder
+
+    return export_tables(spark, read_all_raw(spark, data_dir), run_folder(spark, "chunked-export"))
+
+
+def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.session import run_folder
+
+    return star.build_star(spark, read_all_raw(spark, data_dir), AS_OF, run_folder(spark, "star"))
