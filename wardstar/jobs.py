@@ -391,3 +391,143 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     from wardstar.session import run_folder
 
     return star.build_star(spark, read_all_raw(spark, data_dir), AS_OF, run_folder(spark, "star"))
+
+
+# Changes, snapshots and streaming ---------------------------------------------------
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.sources.feeds import read_table
+
+    return read_table(spark, data_dir, "appointment_changes")
+
+
+def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.changes import merge_appointments
+
+    return merge_appointments(stg_appointments(spark, data_dir), _changes(spark, data_dir))
+
+
+def fact_visits_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans import marts
+    from wardstar.plans.changes import merge_appointments
+
+    s = _star(spark, data_dir)
+    merged = merge_appointments(s["stg_appointments"], _changes(spark, data_dir))
+    return marts.fact_visits(merged, s["stg_patients"], s["stg_doctors"], s["stg_departments"])
+
+
+def _daily_snapshots(spark: SparkSession, data_dir: str) -> tuple[str, list[str]]:
+    from wardstar.plans.changes import publish_daily_snapshots
+    from wardstar.session import run_folder
+
+    root = run_folder(spark, "appointment-snapshots")
+    ids = publish_daily_snapshots(spark, stg_appointments(spark, data_dir), _changes(spark, data_dir), root)
+    return root, ids
+
+
+def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged appointments at the end of the middle arrival day of the changes."""
+    from wardstar.operators.history import as_of, read_snapshot
+    from wardstar.operators.merge import without_bookkeeping
+
+    root, ids = _daily_snapshots(spark, data_dir)
+    day = ids[len(ids) // 2]
+    return without_bookkeeping(read_snapshot(spark, root, as_of(spark, root, day)))
+
+
+def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day retention as of the last arrival day; kept snapshots and sizes."""
+    from pyspark.sql import functions as F
+
+    from wardstar.operators.history import read_snapshot, retain
+
+    root, ids = _daily_snapshots(spark, data_dir)
+    kept = retain(spark, root, dt.date.fromisoformat(ids[-1]), days=7)
+    parts = [
+        read_snapshot(spark, root, s).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(dt.date.fromisoformat(s)).alias("snapshot_day"), "row_count"
+        )
+        for s in kept
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _sync(spark: SparkSession, data_dir: str, with_kpi: bool) -> tuple[str, str]:
+    from wardstar.session import run_folder
+    from wardstar.sources.feeds import table_path
+    from wardstar.streaming.appointments import sync_appointments
+
+    base = run_folder(spark, "appointment-sync")
+    src = table_path(data_dir, "appointment_changes")
+    schema = spark.read.parquet(src).schema
+    sync_appointments(
+        spark,
+        src,
+        schema,
+        stg_appointments(spark, data_dir),
+        f"{base}/target",
+        f"{base}/checkpoint",
+        kpi_root=f"{base}/kpi" if with_kpi else None,
+    )
+    return base, f"{base}/target"
+
+
+def incremental_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.streaming.appointments import read_current
+
+    _, target = _sync(spark, data_dir, with_kpi=False)
+    return read_current(spark, target)
+
+
+def live_visits_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.history import read_snapshot, snapshots
+
+    base, _ = _sync(spark, data_dir, with_kpi=True)
+    kpi_root = f"{base}/kpi"
+    return read_snapshot(spark, kpi_root, snapshots(spark, kpi_root)[-1]).orderBy(
+        "visit_year", "visit_quarter"
+    )
+
+
+# History, recovery and layout -------------------------------------------------------
+
+def patient_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.history_scd import patient_history
+
+    return patient_history(stg_patients(spark, data_dir))
+
+
+def point_in_time_patient_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.history_scd import patient_history, version_on_visit_date
+
+    return version_on_visit_date(stg_appointments(spark, data_dir), patient_history(stg_patients(spark, data_dir)))
+
+
+def recovery_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.recovery import delete_and_restore
+    from wardstar.session import run_folder
+
+    return delete_and_restore(spark, _star(spark, data_dir)["fact_visits"], run_folder(spark, "recovery"))
+
+
+def _clustered(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    from wardstar.plans.recovery import write_fact_layout
+    from wardstar.session import run_folder
+
+    root = run_folder(spark, "clustered")
+    return root, write_fact_layout(spark, _star(spark, data_dir), root)
+
+
+def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clustered(spark, data_dir)[1]
+
+
+def clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.operators.layout import clustering_report as report
+    from wardstar.plans.recovery import FACT_CLUSTER_KEYS
+
+    root, _ = _clustered(spark, data_dir)
+    return report({name: (spark.read.parquet(f"{root}/{name}"), keys) for name, keys in FACT_CLUSTER_KEYS.items()})
