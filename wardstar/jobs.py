@@ -441,11 +441,13 @@ def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from wardstar.operators.history import read_snapshot, retain
 
+    from wardstar.plans.changes import id_day
+
     root, ids = _daily_snapshots(spark, data_dir)
-    kept = retain(spark, root, dt.date.fromisoformat(ids[-1]), days=7)
+    kept = retain(spark, root, id_day(ids[-1]), days=7, day_of=id_day)
     parts = [
         read_snapshot(spark, root, s).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(dt.date.fromisoformat(s)).alias("snapshot_day"), "row_count"
+            F.lit(id_day(s)).alias("snapshot_day"), "row_count"
         )
         for s in kept
     ]

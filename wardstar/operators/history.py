@@ -54,17 +54,17 @@ def delete_where(df: DataFrame, predicate) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
-def retain(spark: SparkSession, root: str, today: dt.date, days: int = 7) -> list[str]:
+def retain(spark: SparkSession, root: str, today: dt.date, days: int = 7, day_of=dt.date.fromisoformat) -> list[str]:
     """Drop snapshots older than the window, keeping what any moment in it needs.
 
     Kept: every snapshot dated after ``today - days`` and the newest one dated
-    on or before it (it is the state at the window's start). Snapshot ids must
-    be ISO dates. Returns the kept ids.
+    on or before it (it is the state at the window's start). ``day_of`` maps a
+    snapshot id to its date. Returns the kept ids.
     """
-    cutoff = (today - dt.timedelta(days=days)).isoformat()
+    cutoff = today - dt.timedelta(days=days)
     ids = snapshots(spark, root)
-    older = [s for s in ids if s <= cutoff]
-    keep = set(s for s in ids if s > cutoff)
+    older = [s for s in ids if day_of(s) <= cutoff]
+    keep = set(s for s in ids if day_of(s) > cutoff)
     if older:
         keep.add(older[-1])
     for s in ids:

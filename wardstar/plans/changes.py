@@ -47,33 +47,132 @@ def arrival_days(raw_changes: DataFrame) -> list:
     return [r["d"] for r in rows if r["d"] is not None]
 
 
-def publish_daily_snapshots(spark, initial: DataFrame, raw_changes: DataFrame, root: str) -> list[str]:
-    """Publish the staged appointments as of the end of every arrival day.
+DAY_PREFIX = "snapshot_day="
+
+
+def day_id(day) -> str:
+    """Snapshot id (folder name) of a daily snapshot."""
+    return f"{DAY_PREFIX}{day.isoformat()}"
+
+
+def id_day(snapshot_id: str):
+    """Date of a daily snapshot id."""
+    import datetime as dt
+
+    return dt.date.fromisoformat(snapshot_id[len(DAY_PREFIX):])
+
 
-    The initial table is dated the day before the first arrival. Each day's
-    snapshot is the previous snapshot merged with that day's arrivals; the
-    merge is order-independent, so this equals merging every change that had
-    arrived by then. Snapshots already published under ``root`` are resumed
-    from rather than rebuilt. Returns the snapshot ids (ISO dates).
+def daily_states(initial: DataFrame, raw_changes: DataFrame, days: list) -> DataFrame:
+    """Rows of every daily snapshot, tagged with ``snapshot_day``, in one plan.
+
+    Snapshot 0 is ``initial`` (dated the day before ``days[0]``); snapshot k
+    is the state after the changes that arrived on ``days[k-1]``. Per visit,
+    the changes are reduced to one row per arrival day and accumulated with
+    running ``min``/``max`` windows (a visit has one row per day it changed),
+    which gives the visit's state from each of its change days until its next
+    one. Each state is then spread over the snapshots it is valid in. This
+    equals merging day by day, without one job per day.
     """
     import datetime as dt
 
-    from wardstar.operators.history import publish, read_snapshot, snapshots
-    from wardstar.operators.merge import with_bookkeeping
+    from pyspark.sql import Window
+
+    from wardstar.operators.merge import FIRST, LAST, with_bookkeeping
+
+    table = with_bookkeeping(initial)
+    data_cols = [c for c in table.columns if c not in (FIRST, LAST)]
+    fixed_cols = [c for c in data_cols if c not in UPDATED]
+    n = len(days)
+    labels = F.array(*[F.lit(d.isoformat()) for d in [days[0] - dt.timedelta(days=1)] + list(days)])
+    day_index = F.array_position(F.array(*[F.lit(d) for d in days]), F.to_date("loaded_at")).cast("int")
 
+    ch = typed_changes(raw_changes).withColumn("_k", day_index).where(F.col("_k") > 0)
+    per_day = ch.groupBy("visit_id", "_k").agg(
+        F.min(F.struct(F.col(CHANGE_ID).alias("_s"), *[F.col(c) for c in fixed_cols])).alias("_f"),
+        F.max(F.struct(F.col(CHANGE_ID).alias("_s"), *[F.col(c) for c in UPDATED])).alias("_l"),
+    )
+    by_day = Window.partitionBy("visit_id").orderBy("_k")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    states = per_day.select(
+        "visit_id",
+        "_k",
+        (F.coalesce(F.lead("_k").over(by_day), F.lit(n + 1)) - 1).alias("_to"),
+        F.min("_f").over(upto).alias("_f"),
+        F.max("_l").over(upto).alias("_l"),
+        F.min("_k").over(Window.partitionBy("visit_id")).alias("_first_k"),
+    )
+
+    def spread(df: DataFrame, lo, hi) -> DataFrame:
+        return df.withColumn("_snap", F.explode(F.sequence(lo, hi))).withColumn(
+            "snapshot_day", F.element_at(labels, F.col("_snap") + 1)
+        ).drop("_snap")
+
+    # Target rows before their visit's first change (all snapshots if none).
+    firsts = states.select(F.col("visit_id").alias("_vid"), "_first_k").distinct()
+    t0 = table.join(firsts, table["visit_id"] == firsts["_vid"], "left").drop("_vid")
+    base = spread(
+        t0.where(F.coalesce(F.col("_first_k"), F.lit(n + 1)) > 0),
+        F.lit(0),
+        F.coalesce(F.col("_first_k"), F.lit(n + 1)) - 1,
+    ).select(*table.columns, "snapshot_day")
+
+    # Target rows from each change day of their visit.
+    t = table.alias("t")
+    st = states.alias("c")
+    matched = t.join(st, F.col("t.visit_id") == F.col("c.visit_id"), "inner")
+    newer = F.col(f"t.{LAST}").isNull() | (F.col("_l._s") > F.col(f"t.{LAST}"))
+    older_first = F.col(f"t.{FIRST}").isNotNull() & (F.col("_f._s") < F.col(f"t.{FIRST}"))
+    upd = [
+        (F.when(newer, F.col(f"_l.{c}")).otherwise(F.col(f"t.{c}")) if c in UPDATED
+         else F.when(older_first, F.col(f"_f.{c}")).otherwise(F.col(f"t.{c}"))).alias(c)
+        for c in data_cols
+    ]
+    upd += [
+        F.when(older_first, F.col("_f._s")).otherwise(F.col(f"t.{FIRST}")).alias(FIRST),
+        F.when(newer, F.col("_l._s")).otherwise(F.col(f"t.{LAST}")).alias(LAST),
+    ]
+    changed = spread(matched.select(*upd, "_k", "_to"), F.col("_k"), F.col("_to")).select(*table.columns, "snapshot_day")
+
+    # Visits first seen in the changes.
+    known = table.select(F.col("visit_id").alias("_vid")).distinct()
+    new = states.join(known, states["visit_id"] == known["_vid"], "left_anti")
+    ins = [
+        (F.col(f"_l.{c}") if c in UPDATED else F.col("visit_id") if c == "visit_id" else F.col(f"_f.{c}")).alias(c)
+        for c in data_cols
+    ]
+    ins += [F.col("_f._s").alias(FIRST), F.col("_l._s").alias(LAST)]
+    inserted = spread(new.select(*ins, "_k", "_to"), F.col("_k"), F.col("_to")).select(*table.columns, "snapshot_day")
+    return base.unionByName(changed).unionByName(inserted)
+
+
+def publish_daily_snapshots(spark, initial: DataFrame, raw_changes: DataFrame, root: str) -> list[str]:
+    """Publish the staged appointments as of the end of every arrival day.
+
+    All snapshots are computed by :func:`daily_states` and written in one
+    partitioned write (``snapshot_day=<date>`` folders); each folder is then
+    marked committed. When ``root`` already holds snapshots, only days after
+    the newest one are added, starting from it. Returns the snapshot ids.
+    """
+    from wardstar.operators.history import MARKER, read_snapshot, snapshots
+    from wardstar.session import write_marker
+
+    root = root.rstrip("/")
+    done = snapshots(spark, root)
     days = arrival_days(raw_changes)
+    base = initial
+    if done:
+        last = id_day(done[-1])
+        days = [d for d in days if d > last]
+        base = read_snapshot(spark, root, done[-1])
     if not days:
-        return snapshots(spark, root)
-    done = set(snapshots(spark, root))
-    start = (days[0] - dt.timedelta(days=1)).isoformat()
-    if start not in done:
-        publish(spark, with_bookkeeping(initial), root, start)
-    prev = start
-    arrival = F.to_date("_load_timestamp")
-    for d in days:
-        sid = d.isoformat()
-        if sid not in done:
-            merged = merge_appointments(read_snapshot(spark, root, prev), raw_changes.where(arrival == F.lit(d)), keep_bookkeeping=True)
-            publish(spark, merged, root, sid)
-        prev = sid
+        return done
+    import datetime as dt
+
+    first = days[0] - dt.timedelta(days=1)
+    rows = daily_states(base, raw_changes, days)
+    if done:
+        rows = rows.where(F.col("snapshot_day") != F.lit(first.isoformat()))
+    rows.write.mode("append").partitionBy("snapshot_day").parquet(root)
+    for d in ([] if done else [first]) + list(days):
+        write_marker(spark, f"{root}/{day_id(d)}/{MARKER}", d.isoformat())
     return snapshots(spark, root)
