@@ -533,3 +533,10 @@ def clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root, _ = _clustered(spark, data_dir)
     return report({name: (spark.read.parquet(f"{root}/{name}"), keys) for name, keys in FACT_CLUSTER_KEYS.items()})
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardstar.plans.refresh import refresh
+    from wardstar.session import run_folder
+
+    return refresh(spark, read_all_raw(spark, data_dir), AS_OF, LOADED_AT, run_folder(spark, "refresh"))
