@@ -12,10 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One field: a quoted field (spaces around the quotes allowed) that ends at a
-# comma or the end of the line, else any run of non-comma characters.
-_FIELD = r'(?:^|,)( *"(?:[^"]|"")*" *(?=,|$)|[^,]*)'
-_QUOTED = r'^ *"((?:[^"]|"")*)" *$'
+# comma or the end of the line, else any run of non-comma characters. The
+# possessive quantifiers keep the matcher from recursing per character, so
+# long quoted notes cannot overflow the stack.
+# Every field is matched with the comma before it, so the line is prefixed
+# with one comma (an empty first field then still yields a match).
+_FIELD = r',( *"(?:[^"]++|"")*+" *(?=,|$)|[^,]*+)'
+_QUOTED = r'^ *"((?:[^"]++|"")*+)" *$'
 _OPENS_QUOTE = r'^ *"'
+_CLOSES_QUOTE = r'^ *"(?:[^"]++|"")*+"'
 # Text that stands for a null in the raw load.
 NULL_TOKENS = ("", "NULL", "null", "None")
 BOM = "﻿"
@@ -24,12 +29,12 @@ FEED_FILE = r"^(patients|doctors|departments|appointments|lab_results|billing)_d
 
 def raw_fields(line: Column) -> Column:
     """The line's fields as written (quotes still on)."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unterminated(fields: Column) -> Column:
     """True when a field opens a quote it never closes."""
-    return F.exists(fields, lambda f: f.rlike(_OPENS_QUOTE) & ~f.rlike(_QUOTED))
+    return F.exists(fields, lambda f: f.rlike(_OPENS_QUOTE) & ~f.rlike(_CLOSES_QUOTE))
 
 
 def field_values(fields: Column) -> Column:
