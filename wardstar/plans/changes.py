@@ -172,7 +172,9 @@ def publish_daily_snapshots(spark, initial: DataFrame, raw_changes: DataFrame, r
     rows = daily_states(base, raw_changes, days)
     if done:
         rows = rows.where(F.col("snapshot_day") != F.lit(first.isoformat()))
-    rows.write.mode("append").partitionBy("snapshot_day").parquet(root)
+    # Rebalancing on the day lets AQE cut each day into advisory-sized tasks,
+    # so every task writes a few large files instead of one per day.
+    rows.hint("rebalance", "snapshot_day").write.mode("append").partitionBy("snapshot_day").parquet(root)
     for d in ([] if done else [first]) + list(days):
         write_marker(spark, f"{root}/{day_id(d)}/{MARKER}", d.isoformat())
     return snapshots(spark, root)

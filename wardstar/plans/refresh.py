@@ -51,10 +51,15 @@ def refresh(
 
     Returns one row per star relation with its row count.
     """
+    from wardstar.session import run_concurrently
+
     out_dir = out_dir.rstrip("/")
     raw_dir = f"{out_dir}/raw"
-    for name in FEEDS:
+
+    def one(name: str):
         cleaned = ingest_to_csv(spark, feeds[name], name, as_of, f"{out_dir}/ingest")
         land_raw(cleaned, name, loaded_at).write.mode("overwrite").parquet(f"{raw_dir}/{name}")
+
+    run_concurrently({name: (lambda n=name: one(n)) for name in FEEDS})
     raw = {name: spark.read.parquet(f"{raw_dir}/{name}") for name in FEEDS}
     return build_star(spark, raw, as_of, f"{out_dir}/star")

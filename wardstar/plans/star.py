@@ -8,6 +8,7 @@ tables, so each staging plan runs once and the facts read columnar files.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +62,55 @@ def marts_from(spark: SparkSession, stg: dict[str, DataFrame]) -> dict[str, Data
     }
 
 
-def relations(spark: SparkSession, raw: dict[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
-    """All 13 relations as lazy plans over the raw tables."""
-    stg = stage_all(raw, as_of)
-    return {**stg, **marts_from(spark, stg)}
+class Relations(Mapping):
+    """The 13 relations over the raw tables, each planned on first use.
+
+    Building a DataFrame plan has a cost on the driver (every step is
+    analysed), so a job that needs one fact does not plan the other twelve.
+    """
+
+    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], as_of: dt.date):
+        self._spark, self._raw, self._as_of = spark, raw, as_of
+        self._built: dict[str, DataFrame] = {}
+
+    def _make(self, name: str) -> DataFrame:
+        r, a, get = self._raw, self._as_of, self.__getitem__
+        makers = {
+            "stg_patients": lambda: staging.stage_patients(r["patients"], a),
+            "stg_doctors": lambda: staging.stage_doctors(r["doctors"]),
+            "stg_departments": lambda: staging.stage_departments(r["departments"]),
+            "stg_appointments": lambda: staging.stage_appointments(r["appointments"]),
+            "stg_lab_results": lambda: staging.stage_labs(r["lab_results"]),
+            "stg_billing": lambda: staging.stage_billing(r["billing"]),
+            "dim_patient": lambda: marts.dim_patient(get("stg_patients")),
+            "dim_doctor": lambda: marts.dim_doctor(get("stg_doctors")),
+            "dim_department": lambda: marts.dim_department(get("stg_departments")),
+            "dim_date": lambda: marts.dim_date(self._spark),
+            "fact_visits": lambda: marts.fact_visits(
+                get("stg_appointments"), get("stg_patients"), get("stg_doctors"), get("stg_departments")
+            ),
+            "fact_billing": lambda: marts.fact_billing(get("stg_billing"), get("stg_patients")),
+            "fact_lab_results": lambda: marts.fact_lab_results(get("stg_lab_results"), get("stg_patients")),
+        }
+        return makers[name]()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in RELATIONS:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._make(name)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(RELATIONS)
+
+    def __len__(self) -> int:
+        return len(RELATIONS)
+
+
+def relations(spark: SparkSession, raw: dict[str, DataFrame], as_of: dt.date) -> Relations:
+    """All 13 relations over the raw tables, planned lazily on access."""
+    return Relations(spark, raw, as_of)
 
 
 def build_star(spark: SparkSession, raw: dict[str, DataFrame], as_of: dt.date, out_dir: str) -> DataFrame:
@@ -73,12 +119,16 @@ def build_star(spark: SparkSession, raw: dict[str, DataFrame], as_of: dt.date, o
     Dimensions and facts are built from the staging tables written in the same
     run. Counts come from the written files.
     """
+    from wardstar.session import run_concurrently
+
     out_dir = out_dir.rstrip("/")
-    for name, df in stage_all(raw, as_of).items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    def writer(name: str, df: DataFrame):
+        return lambda: df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    run_concurrently({name: writer(name, df) for name, df in stage_all(raw, as_of).items()})
     stg = {name: spark.read.parquet(f"{out_dir}/{name}") for name in STAGING}
-    for name, df in marts_from(spark, stg).items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    run_concurrently({name: writer(name, df) for name, df in marts_from(spark, stg).items()})
     return relation_counts(spark, out_dir)
 
 

@@ -10,15 +10,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wardstar") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wardstar", driver_memory: str = "8g"
+) -> SparkSession:
     """Create (or reuse) a session with the settings every job here assumes.
 
     UTC session time keeps timestamp-without-zone columns stable; AQE is on so
     shuffle sizes, skewed joins and broadcast choices are re-planned at run time.
+    The driver memory only takes effect when this call starts the JVM (local
+    mode runs all tasks in the driver).
     """
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -30,6 +35,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent driver-side job submissions at the same time.
+
+    Spark schedules jobs from several threads side by side, so small
+    independent writes (one per feed or relation) fill the cluster instead of
+    queueing. ``tasks`` maps a name to a no-argument callable; results come
+    back by name and the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for tables this library writes: the cluster's checkpoint folder.
 
@@ -112,6 +132,7 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 __all__ = [
     "build_session",
+    "run_concurrently",
     "shared_root",
     "run_folder",
     "local_path",

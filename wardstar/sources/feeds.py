@@ -96,6 +96,36 @@ def read_raw(spark: SparkSession, base_dir: str, feed: str | Feed) -> DataFrame:
     return read_table(spark, base_dir, f.name).select(*f.raw_columns)
 
 
+class RawTables(dict):
+    """The six raw tables by feed name, each read on first use."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        super().__init__()
+        self._spark, self._dir = spark, base_dir
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in FEEDS:
+            raise KeyError(name)
+        df = read_raw(self._spark, self._dir, name)
+        self[name] = df
+        return df
+
+    def __iter__(self):
+        return iter(FEEDS)
+
+    def __len__(self) -> int:
+        return len(FEEDS)
+
+    def keys(self):
+        return list(FEEDS)
+
+    def items(self):
+        return [(name, self[name]) for name in FEEDS]
+
+    def values(self):
+        return [self[name] for name in FEEDS]
+
+
 def read_all_raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """All six raw tables by feed name."""
-    return {name: read_raw(spark, base_dir, name) for name in FEEDS}
+    """All six raw tables by feed name (each read when first used)."""
+    return RawTables(spark, base_dir)
