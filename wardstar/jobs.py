@@ -540,3 +540,79 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from wardstar.session import run_folder
 
     return refresh(spark, read_all_raw(spark, data_dir), AS_OF, LOADED_AT, run_folder(spark, "refresh"))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the raw tables as views ------------
+
+def _feed_union(template) -> str:
+    from wardstar.sources.feeds import FEEDS
+
+    return "\nUNION ALL ".join(template(name, f) for name, f in FEEDS.items())
+
+
+def quality_report_sql() -> str:
+    return _feed_union(
+        lambda n, f: f"SELECT '{n}' AS table_name, count(*) AS total, count(*) FILTER (WHERE {f.key} IS NULL) AS null_keys, "
+        f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {f.key} FROM {n})) AS duplicates FROM {n}"
+    )
+
+
+def null_profile_sql() -> str:
+    from wardstar.sources.feeds import FEEDS
+
+    parts = []
+    for n, f in FEEDS.items():
+        for c in f.raw_columns:
+            parts.append(
+                f"SELECT '{n}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+                f"CAST(round(CAST(count(*) FILTER (WHERE {c} IS NULL) AS DECIMAL(38,6)) * 100 / count(*), 1) AS DOUBLE) AS null_pct FROM {n}"
+            )
+    return "SELECT * FROM (" + "\nUNION ALL ".join(parts) + ") WHERE null_count > 0"
+
+
+def duplicate_key_conflicts_sql() -> str:
+    def one(n, f):
+        cols = ", ".join(f.columns)
+        return (
+            f"SELECT '{n}' AS table_name, trim({f.key}, ' ') AS key_value, count(*) AS rows, "
+            f"count(DISTINCT ({cols})) AS versions FROM {n} WHERE {f.key} IS NOT NULL "
+            f"GROUP BY trim({f.key}, ' ') HAVING count(DISTINCT ({cols})) >= 2"
+        )
+
+    return _feed_union(one)
+
+
+def row_count_reconciliation_sql() -> str:
+    per = _feed_union(lambda n, f: f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}")
+    return f"WITH c AS ({per}) SELECT * FROM c UNION ALL SELECT 'TOTAL', CAST(sum(row_count) AS BIGINT) FROM c"
+
+
+def source_freshness_sql() -> str:
+    at = FRESHNESS_AS_OF.isoformat(sep=" ")
+    return _feed_union(
+        lambda n, f: f"SELECT '{n}' AS table_name, max(_load_timestamp) AS last_loaded_at, "
+        f"date_diff('microsecond', max(_load_timestamp), TIMESTAMP '{at}') / 3600e6 AS hours_since FROM {n}"
+    )
+
+
+ACCESS_MAP_SQL = "SELECT DISTINCT doctor_id, patient_id FROM fact_visits"
+GOVERNED_VISITS_SQL = f"""
+SELECT * FROM fact_visits WHERE patient_id IN (
+  SELECT patient_id FROM fact_visits WHERE doctor_id = '{READER_USER}' AND patient_id IS NOT NULL)"""
+GOVERNED_PATIENT_VIEW_SQL = """
+SELECT * REPLACE (left(email, 1) || '***@***.***' AS email, '***-***-' || right(phone, 4) AS phone,
+                  CAST(date_trunc('year', dob) AS DATE) AS dob)
+FROM dim_patient"""
+
+
+def patient_preview_sql() -> str:
+    cols = [
+        "patient_id", "first_name", "last_name", "full_name", "dob", "age", "age_group", "gender", "city", "state",
+        "zip_code", "insurance_type", "blood_group", "email", "phone", "effective_date", "expiry_date", "is_current",
+        "created_at", "loaded_at",
+    ]
+    order = ", ".join(["patient_key ASC NULLS LAST"] + [f"CAST({c} AS VARCHAR) ASC NULLS LAST" for c in cols])
+    return (
+        f"WITH g AS ({GOVERNED_PATIENT_VIEW_SQL}) SELECT patient_id, first_name, last_name, email, phone, dob "
+        f"FROM g ORDER BY {order} LIMIT {PREVIEW_ROWS}"
+    )

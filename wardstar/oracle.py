@@ -1,19 +1,23 @@
 """Reference SQL statements (DuckDB dialect) of the jobs, by job name.
 
-Each statement reads the raw feed tables as views named after the feeds and
-states what the job returns. Tests run them in DuckDB over the same Parquet
-tables and compare with the Spark results.
+Each statement reads the raw tables as views named after them and states what
+the job returns. Tests run them in DuckDB over the same Parquet tables and
+compare with the Spark results. Jobs whose result is an estimate, a file
+layout or depends on written folders have no statement here; their tests
+check them against exact versions or round trips instead.
 """
 
 from __future__ import annotations
 
-from wardstar.plans import reports
-from wardstar.plans.star import star_sql
+from wardstar import jobs
 from wardstar.jobs import AS_OF
+from wardstar.plans import changes, history_scd, ingest, integrity, marts, reports
+from wardstar.plans.staging import STAGING_VERIFICATION_SQL, STRICT_STAGING_SQL
+from wardstar.plans.star import RELATIONS, star_sql
 
 
-def _star(select: str) -> str:
-    return star_sql(select, AS_OF)
+def _star(select: str, extra: dict[str, str] | None = None) -> str:
+    return star_sql(select, AS_OF, extra)
 
 
 def statements() -> dict[str, str]:
@@ -22,11 +26,16 @@ def statements() -> dict[str, str]:
         name: _star(f"SELECT * FROM {name}")
         for name in (
             "stg_patients", "stg_doctors", "stg_departments", "stg_appointments", "stg_lab_results", "stg_billing",
-            "dim_patient", "dim_doctor", "dim_department", "fact_visits", "fact_billing", "fact_lab_results",
+            "dim_patient", "dim_doctor", "dim_department", "dim_date", "fact_visits", "fact_billing",
+            "fact_lab_results",
         )
     }
+    out.update({name: sql.replace("{as_of}", AS_OF.isoformat()) for name, sql in STRICT_STAGING_SQL.items()})
+    strict = {name: sql.replace("{as_of}", AS_OF.isoformat()) for name, sql in STRICT_STAGING_SQL.items()}
+    merged = changes.merged_appointments_sql()
     out.update(
         {
+            "staging_verification": _star(STAGING_VERIFICATION_SQL, strict),
             "visits_by_quarter": _star(reports.VISITS_BY_QUARTER_SQL),
             "billing_by_visit": _star(reports.BILLING_BY_VISIT_SQL),
             "abnormal_lab_rate_by_test": _star(reports.ABNORMAL_LAB_RATE_BY_TEST_SQL),
@@ -37,6 +46,34 @@ def statements() -> dict[str, str]:
             "patient_activity_summary": _star(reports.PATIENT_ACTIVITY_SUMMARY_SQL),
             "department_daily_visits": _star(reports.DEPARTMENT_DAILY_VISITS_SQL),
             "revenue_by_department_quarter": _star(reports.REVENUE_BY_DEPARTMENT_QUARTER_SQL),
+            "check_not_null": integrity.CHECK_NOT_NULL_SQL,
+            "check_unique": integrity.CHECK_UNIQUE_SQL,
+            "check_accepted_values": integrity.CHECK_ACCEPTED_VALUES_SQL,
+            "check_suite": _star(integrity.check_suite_sql()),
+            "orphan_references": integrity.orphan_references_sql(),
+            "bill_visit_patient_mismatch": integrity.BILL_VISIT_PATIENT_MISMATCH_SQL,
+            "coverage_split": integrity.coverage_split_sql(),
+            "lab_range_check": integrity.LAB_RANGE_CHECK_SQL,
+            "quality_report": jobs.quality_report_sql(),
+            "null_profile": jobs.null_profile_sql(),
+            "duplicate_key_conflicts": jobs.duplicate_key_conflicts_sql(),
+            "row_count_reconciliation": jobs.row_count_reconciliation_sql(),
+            "source_freshness": jobs.source_freshness_sql(),
+            "access_map": _star(jobs.ACCESS_MAP_SQL),
+            "governed_visits": _star(jobs.GOVERNED_VISITS_SQL),
+            "governed_patient_view": _star(jobs.GOVERNED_PATIENT_VIEW_SQL),
+            "patient_preview": _star(jobs.patient_preview_sql()),
+            "merge_upsert": _star("SELECT * FROM merged", {"merged": merged}),
+            "fact_visits_after_merge": _star(
+                marts.FACT_VISITS_SQL.replace("FROM stg_appointments v", "FROM merged v"), {"merged": merged}
+            ),
+            "patient_scd2_history": _star(history_scd.PATIENT_SCD2_HISTORY_SQL),
+            "point_in_time_patient_lookup": _star(history_scd.POINT_IN_TIME_PATIENT_LOOKUP_SQL),
+            "build_star": _star(
+                "\nUNION ALL ".join(f"SELECT '{r}' AS relation, count(*) AS row_count FROM {r}" for r in RELATIONS)
+            ),
         }
     )
+    for feed in ("patients", "doctors", "departments", "appointments", "lab_results", "billing"):
+        out[f"ingest_{feed}"] = ingest.ingest_sql(feed, AS_OF)
     return out

@@ -178,3 +178,35 @@ def publish_daily_snapshots(spark, initial: DataFrame, raw_changes: DataFrame, r
     for d in ([] if done else [first]) + list(days):
         write_marker(spark, f"{root}/{day_id(d)}/{MARKER}", d.isoformat())
     return snapshots(spark, root)
+
+
+# Reference SQL (DuckDB): expects stg_appointments as a CTE and the raw changes view.
+
+def merged_appointments_sql() -> str:
+    from wardstar.plans.staging import STAGING_SQL
+
+    typed = STAGING_SQL["stg_appointments"].replace(
+        "_load_timestamp AS loaded_at\n  FROM appointments) a",
+        "_load_timestamp AS loaded_at, change_id\n  FROM (SELECT DISTINCT * FROM appointment_changes) x) a",
+    )
+    cols = [
+        "visit_id", "patient_id", "doctor_id", "department", "visit_date", "visit_year", "visit_month", "visit_quarter",
+        "visit_day_name", "visit_type", "diagnosis_code", "diagnosis_desc", "status", "is_completed",
+        "duration_minutes", "follow_up_needed", "created_at", "loaded_at",
+    ]
+    upd = set(UPDATED)
+    matched = ", ".join(
+        f"CASE WHEN l.visit_id IS NOT NULL THEN l.{c} ELSE t.{c} END AS {c}" if c in upd else f"t.{c}" for c in cols
+    )
+    inserted = ", ".join(f"l.{c}" if c in upd else f"f.{c}" for c in cols)
+    return f"""
+SELECT {matched} FROM stg_appointments t
+LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY change_id DESC) AS rn
+                          FROM ({typed}) c) WHERE rn = 1) l ON t.visit_id = l.visit_id
+UNION ALL
+SELECT {inserted}
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY change_id) AS rn FROM ({typed}) c)
+      WHERE rn = 1) f
+JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY change_id DESC) AS rn FROM ({typed}) c)
+      WHERE rn = 1) l ON f.visit_id = l.visit_id
+WHERE f.visit_id NOT IN (SELECT visit_id FROM stg_appointments)"""

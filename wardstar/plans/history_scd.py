@@ -65,3 +65,37 @@ def version_on_visit_date(stg_appointments: DataFrame, history: DataFrame) -> Da
         & (v["visit_date"] <= h["effective_to"])
     )
     return v.join(h, cond, "left").select("visit_id", "patient_id", "visit_date", "version", "insurance_type")
+
+
+# Reference SQL (DuckDB): expects stg_patients / stg_appointments as CTEs -------------
+
+PATIENT_SCD2_HISTORY_SQL = """
+WITH daily AS (
+  SELECT * FROM (
+    SELECT patient_id, effective_date, insurance_type, city, state, zip_code,
+           row_number() OVER (PARTITION BY patient_id, effective_date ORDER BY loaded_at DESC NULLS LAST,
+             created_at DESC NULLS LAST, insurance_type NULLS FIRST, city NULLS FIRST, state NULLS FIRST,
+             zip_code NULLS FIRST) AS rn
+    FROM stg_patients WHERE effective_date IS NOT NULL) WHERE rn = 1),
+marked AS (
+  SELECT *, CASE WHEN lag(effective_date) OVER w IS NULL THEN 1
+                 WHEN insurance_type IS NOT DISTINCT FROM lag(insurance_type) OVER w
+                  AND city IS NOT DISTINCT FROM lag(city) OVER w
+                  AND state IS NOT DISTINCT FROM lag(state) OVER w
+                  AND zip_code IS NOT DISTINCT FROM lag(zip_code) OVER w THEN 0 ELSE 1 END AS new_version
+  FROM daily WINDOW w AS (PARTITION BY patient_id ORDER BY effective_date)),
+versions AS (
+  SELECT patient_id, CAST(sum(new_version) OVER (PARTITION BY patient_id ORDER BY effective_date
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS version,
+         new_version, insurance_type, city, state, zip_code, effective_date
+  FROM marked)
+SELECT patient_id, version, insurance_type, city, state, zip_code, effective_date AS effective_from,
+       coalesce(CAST(lead(effective_date) OVER v - INTERVAL 1 DAY AS DATE), DATE '9999-12-31') AS effective_to,
+       lead(effective_date) OVER v IS NULL AS is_current
+FROM versions WHERE new_version = 1 WINDOW v AS (PARTITION BY patient_id ORDER BY version)"""
+
+POINT_IN_TIME_PATIENT_LOOKUP_SQL = f"""
+WITH h AS ({PATIENT_SCD2_HISTORY_SQL})
+SELECT a.visit_id, a.patient_id, a.visit_date, h.version, h.insurance_type
+FROM stg_appointments a LEFT JOIN h
+  ON a.patient_id = h.patient_id AND h.effective_from <= a.visit_date AND a.visit_date <= h.effective_to"""

@@ -197,3 +197,99 @@ def lab_range_check(labs: DataFrame) -> DataFrame:
         ((value < low) | (value > high)).alias("out_of_range"),
         F.coalesce(F.upper(F.trim("is_abnormal")) == "Y", F.lit(False)).alias("flagged"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables as views --------------------------------
+
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+
+
+CHECK_NOT_NULL_SQL = "SELECT * FROM appointments WHERE patient_id IS NULL"
+CHECK_UNIQUE_SQL = """
+SELECT visit_id, count(*) AS n FROM appointments WHERE visit_id IS NOT NULL GROUP BY visit_id HAVING count(*) > 1"""
+CHECK_ACCEPTED_VALUES_SQL = f"""
+SELECT status, count(*) AS n FROM appointments
+WHERE status IS NOT NULL AND status NOT IN ({_sql_list(VISIT_STATUSES)}) GROUP BY status"""
+
+
+def check_suite_sql() -> str:
+    """One SELECT per declared check, stacked (relations as views or CTEs)."""
+    parts = []
+    for c in CHECKS:
+        head = f"SELECT '{c.name}' AS \"check\", '{c.kind}' AS kind, '{c.relation}' AS relation, '{c.column}' AS column_name, "
+        if c.kind == "not_null":
+            body = f"count(*) FILTER (WHERE {c.column} IS NULL) AS failures FROM {c.relation}"
+        elif c.kind == "unique":
+            body = (
+                f"count(*) AS failures FROM (SELECT {c.column} FROM {c.relation} WHERE {c.column} IS NOT NULL "
+                f"GROUP BY {c.column} HAVING count(*) > 1)"
+            )
+        else:
+            body = (
+                f"count(DISTINCT {c.column}) AS failures FROM {c.relation} "
+                f"WHERE {c.column} IS NOT NULL AND {c.column} NOT IN ({_sql_list(c.values)})"
+            )
+        parts.append(head + body)
+    stacked = "\nUNION ALL ".join(parts)
+    return f'SELECT "check", kind, relation, column_name, failures, failures = 0 AS passed FROM ({stacked})'
+
+
+def orphan_references_sql() -> str:
+    parts = []
+    for child, ccol, parent, pcol, as_name in REFERENCES:
+        norm = (lambda c: f"upper(trim({c}, ' '))") if as_name else (lambda c: f"trim({c}, ' ')")
+        parts.append(
+            f"""SELECT '{child}.{ccol}' AS reference, count(*) AS checked,
+       count(*) FILTER (WHERE k.v IS NULL) AS orphan_rows,
+       count(DISTINCT CASE WHEN k.v IS NULL THEN c.v END) AS orphan_values
+FROM (SELECT {norm(ccol)} AS v FROM {child}) c
+LEFT JOIN (SELECT DISTINCT {norm(pcol)} AS v FROM {parent} WHERE {pcol} IS NOT NULL) k ON c.v = k.v
+WHERE c.v IS NOT NULL AND c.v <> ''"""
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+BILL_VISIT_PATIENT_MISMATCH_SQL = """
+WITH vp AS (SELECT DISTINCT trim(visit_id, ' ') AS visit_id, trim(patient_id, ' ') AS patient_id FROM appointments
+            WHERE visit_id IS NOT NULL AND patient_id IS NOT NULL),
+     lists AS (SELECT visit_id, list_sort(list(patient_id)) AS visit_patients FROM vp GROUP BY visit_id),
+     b AS (SELECT DISTINCT trim(billing_id, ' ') AS billing_id, trim(visit_id, ' ') AS visit_id,
+                  trim(patient_id, ' ') AS patient_id FROM billing
+           WHERE billing_id IS NOT NULL AND visit_id IS NOT NULL AND patient_id IS NOT NULL)
+SELECT b.billing_id, b.visit_id, b.patient_id, l.visit_patients
+FROM b JOIN lists l ON b.visit_id = l.visit_id
+WHERE NOT list_contains(l.visit_patients, b.patient_id)"""
+
+
+def coverage_split_sql() -> str:
+    from wardstar.functions.sqltext import dec, t
+
+    rates = " ".join(f"WHEN '{k}' THEN CAST('{v}' AS DECIMAL(3,2))" for k, v in PAYER_RATES.items())
+    return f"""
+SELECT billing_id, insurance_type, total_amount, expected_covered, expected_due,
+       CASE WHEN expected_covered IS NULL OR expected_due IS NULL THEN NULL
+            ELSE coalesce(expected_covered = covered AND expected_due = due, false) END AS matches
+FROM (
+  SELECT billing_id, insurance_type, total_amount, covered, due, expected_covered,
+         CAST(total_amount - expected_covered AS DECIMAL(12,2)) AS expected_due
+  FROM (
+    SELECT billing_id, insurance_type, {dec(t('total_amount'), 12, 2)} AS total_amount,
+           {dec(t('insurance_covered'), 12, 2)} AS covered, {dec(t('patient_due'), 12, 2)} AS due,
+           CAST(round({dec(t('total_amount'), 12, 2)} * (CASE upper(trim(insurance_type, ' ')) {rates} END), 2) AS DECIMAL(12,2))
+             AS expected_covered
+    FROM billing WHERE billing_id IS NOT NULL) x) y"""
+
+
+LAB_RANGE_CHECK_SQL = r"""
+SELECT lab_id, value, lo AS range_low, hi AS range_high, value < lo OR value > hi AS out_of_range,
+       coalesce(upper(trim(is_abnormal, ' ')) = 'Y', false) AS flagged
+FROM (
+  SELECT lab_id, is_abnormal,
+         CASE WHEN regexp_full_match(trim(result_value, ' '), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN CAST(trim(result_value, ' ') AS DOUBLE) END AS value,
+         CASE WHEN regexp_full_match(trim(normal_range, ' '), '[+-]?[0-9]+(\.[0-9]+)?-[+-]?[0-9]+(\.[0-9]+)?')
+              THEN CAST(regexp_extract(trim(normal_range, ' '), '^([+-]?[0-9]+(\.[0-9]+)?)-', 1) AS DOUBLE) END AS lo,
+         CASE WHEN regexp_full_match(trim(normal_range, ' '), '[+-]?[0-9]+(\.[0-9]+)?-[+-]?[0-9]+(\.[0-9]+)?')
+              THEN CAST(regexp_extract(trim(normal_range, ' '), '-([+-]?[0-9]+(\.[0-9]+)?)$', 1) AS DOUBLE) END AS hi
+  FROM lab_results WHERE lab_id IS NOT NULL) r"""

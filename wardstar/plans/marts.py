@@ -224,3 +224,12 @@ SELECT md5(l.lab_id) AS lab_key,
        l.reviewed_by, l.loaded_at
 FROM stg_lab_results l
 LEFT JOIN (SELECT patient_id, effective_date FROM stg_patients WHERE is_current) p ON l.patient_id = p.patient_id"""
+
+DIM_DATE_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date, year(d) AS year, month(d) AS month_num,
+       strftime(d, '%b') AS month_name, day(d) AS day_of_month, strftime(d, '%a') AS day_name,
+       dayofweek(d) AS day_of_week, weekofyear(d) AS week_of_year, quarter(d) AS quarter_num,
+       'Q' || CAST(quarter(d) AS VARCHAR) AS quarter_name, dayofweek(d) IN (0, 6) AS is_weekend,
+       day(d) = 1 AS is_month_start, d = last_day(d) AS is_month_end, strftime(d, '%Y-%m') AS year_month
+FROM (SELECT CAST(DATE '2021-01-01' + CAST(i AS INTEGER) AS DATE) AS d FROM range(1461) r(i)) t
+ORDER BY d"""

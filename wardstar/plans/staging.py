@@ -420,3 +420,59 @@ WHERE billing_id IS NOT NULL"""
 
 # Statements use "{as_of}" as a placeholder for the age date.
 STAGING_SQL = _stg_sql()
+
+
+def _strict_sql() -> dict[str, str]:
+    from wardstar.functions.sqltext import date, dec, pct, t, ts, whole
+
+    audit = f"{t('_source_file')} AS _source_file, CAST(_load_timestamp AS DATE) AS ingestion_date, _load_timestamp"
+    model = STAGING_SQL
+    patients = model["stg_patients"].replace(
+        "effective_date, expiry_date, is_current, created_at, loaded_at\nFROM (",
+        "effective_date, expiry_date, is_current, created_at, _source_file, ingestion_date, _load_timestamp\nFROM (",
+    ).replace("_load_timestamp AS loaded_at\n  FROM patients", audit + "\n  FROM patients")
+    doctors = f"""
+SELECT doctor_id, first_name, last_name, full_name, specialization, department, qualification, hire_date,
+       CASE WHEN experience_years >= 0 THEN experience_years END AS experience_years,
+       CASE WHEN consultation_fee > 0 THEN consultation_fee END AS consultation_fee,
+       is_active, created_at, _source_file, ingestion_date, _load_timestamp
+FROM ({model['stg_doctors'].replace('_load_timestamp AS loaded_at', audit)}) d"""
+    departments = model["stg_departments"].replace(
+        "_load_timestamp AS loaded_at", f"{date(t('created_at'))} AS created_at, _load_timestamp"
+    )
+    appointments = f"""
+SELECT visit_id, patient_id, doctor_id, department, visit_date, visit_year, visit_month,
+       CAST(day(visit_date) AS INTEGER) AS visit_day, visit_day_name, visit_quarter, visit_type, diagnosis_code,
+       diagnosis_desc, status, CASE WHEN duration_minutes BETWEEN 1 AND 480 THEN duration_minutes END AS duration_minutes,
+       follow_up_needed, is_completed, created_at, {audit}
+FROM ({model['stg_appointments'].replace('_load_timestamp AS loaded_at', '_load_timestamp AS loaded_at, _source_file, _load_timestamp')}) a"""
+    labs = model["stg_lab_results"].replace(
+        "_load_timestamp AS loaded_at", f"{ts(t('created_at'))} AS created_at, {audit}"
+    )
+    billing = f"""
+SELECT billing_id, visit_id, patient_id, billing_date, visit_type, insurance_type,
+       CASE WHEN total_amount > 0 THEN total_amount END AS total_amount,
+       CASE WHEN insurance_covered >= 0 THEN insurance_covered END AS insurance_covered,
+       CASE WHEN patient_due >= 0 THEN patient_due END AS patient_due,
+       coverage_pct, payment_status, payment_method, is_paid, upper(collection_risk) AS collection_risk,
+       created_at, _source_file, ingestion_date, _load_timestamp
+FROM ({model['stg_billing'].replace('loaded_at\nFROM (', 'created_at, _source_file, ingestion_date, _load_timestamp\nFROM (').replace('_load_timestamp AS loaded_at', f"{ts(t('created_at'))} AS created_at, {audit}")}) b"""
+    return {
+        "stg_patients_strict": patients,
+        "stg_doctors_strict": doctors,
+        "stg_departments_strict": departments,
+        "stg_appointments_strict": appointments,
+        "stg_lab_results_strict": labs,
+        "stg_billing_strict": billing,
+    }
+
+
+STRICT_STAGING_SQL = _strict_sql()
+
+STAGING_VERIFICATION_SQL = """
+SELECT 'PATIENTS' AS table_name, count(*) AS rows, count(age) AS first_filled, count(dob) AS second_filled FROM stg_patients_strict
+UNION ALL SELECT 'DOCTORS', count(*), count(hire_date), count(consultation_fee) FROM stg_doctors_strict
+UNION ALL SELECT 'DEPARTMENTS', count(*), count(floor), count(floor) FROM stg_departments_strict
+UNION ALL SELECT 'APPOINTMENTS', count(*), count(visit_date), count(visit_quarter) FROM stg_appointments_strict
+UNION ALL SELECT 'LAB_RESULTS', count(*), count(test_date), count(is_abnormal_flag) FROM stg_lab_results_strict
+UNION ALL SELECT 'BILLING', count(*), count(total_amount), count(coverage_pct) FROM stg_billing_strict"""

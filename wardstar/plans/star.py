@@ -151,10 +151,11 @@ def read_star(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in RELATIONS}
 
 
-def star_sql(select: str, as_of: dt.date) -> str:
+def star_sql(select: str, as_of: dt.date, extra: dict[str, str] | None = None) -> str:
     """Reference SQL: ``select`` preceded by the staging and star relations as CTEs.
 
-    The raw tables are expected as views named after the feeds.
+    The raw tables are expected as views named after the feeds; ``extra``
+    CTEs follow the star ones and may use them.
     """
     from wardstar.plans import marts as m
     from wardstar.plans.staging import STAGING_SQL
@@ -168,8 +169,10 @@ def star_sql(select: str, as_of: dt.date) -> str:
             "fact_visits": m.FACT_VISITS_SQL,
             "fact_billing": m.FACT_BILLING_SQL,
             "fact_lab_results": m.FACT_LAB_RESULTS_SQL,
+            "dim_date": m.DIM_DATE_SQL,
         }
     )
+    ctes.update(extra or {})
     body = ",\n".join(f"{name} AS ({sql}\n)" for name, sql in ctes.items())
     text = select.strip()
     if text[:5].upper() == "WITH ":
