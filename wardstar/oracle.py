@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from wardstar import jobs
 from wardstar.jobs import AS_OF
-from wardstar.plans import changes, history_scd, ingest, integrity, marts, reports
+from wardstar.plans import changes, export, history_scd, ingest, integrity, marts, recovery, reports
 from wardstar.plans.staging import STAGING_VERIFICATION_SQL, STRICT_STAGING_SQL
 from wardstar.plans.star import RELATIONS, star_sql
 
@@ -69,6 +69,18 @@ def statements() -> dict[str, str]:
             ),
             "patient_scd2_history": _star(history_scd.PATIENT_SCD2_HISTORY_SQL),
             "point_in_time_patient_lookup": _star(history_scd.POINT_IN_TIME_PATIENT_LOOKUP_SQL),
+            "incremental_appointments": _star("SELECT * FROM merged", {"merged": merged}),
+            "live_visits_by_quarter": _star(
+                "SELECT visit_year, visit_quarter, count(*) AS visits, avg(duration_minutes) AS avg_duration "
+                "FROM merged GROUP BY ALL ORDER BY visit_year NULLS FIRST, visit_quarter NULLS FIRST",
+                {"merged": merged},
+            ),
+            "snapshot_as_of": _star(
+                "SELECT * FROM merged", {"merged": changes.merged_as_of_sql(changes.MIDDLE_SNAPSHOT_DAY_SQL)}
+            ),
+            "snapshot_retention": _star(changes.snapshot_retention_sql()),
+            "recovery_drill": _star(recovery.RECOVERY_DRILL_SQL),
+            "csv_export": export.CSV_EXPORT_SQL,
             "build_star": _star(
                 "\nUNION ALL ".join(f"SELECT '{r}' AS relation, count(*) AS row_count FROM {r}" for r in RELATIONS)
             ),

@@ -210,3 +210,40 @@ FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY
 JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY change_id DESC) AS rn FROM ({typed}) c)
       WHERE rn = 1) l ON f.visit_id = l.visit_id
 WHERE f.visit_id NOT IN (SELECT visit_id FROM stg_appointments)"""
+
+
+def merged_as_of_sql(day_expr: str) -> str:
+    """Merge of the changes that arrived on or before ``day_expr`` (a SQL date)."""
+    return merged_appointments_sql().replace(
+        "FROM (SELECT DISTINCT * FROM appointment_changes) x",
+        f"FROM (SELECT DISTINCT * FROM appointment_changes WHERE CAST(_load_timestamp AS DATE) <= {day_expr}) x",
+    )
+
+
+# Snapshot ids: the day before the first arrival day, then every arrival day.
+SNAPSHOT_DAYS_SQL = """
+SELECT d, row_number() OVER (ORDER BY d) - 1 AS i FROM (
+  SELECT DISTINCT CAST(_load_timestamp AS DATE) AS d FROM appointment_changes WHERE _load_timestamp IS NOT NULL
+  UNION ALL
+  SELECT CAST(min(CAST(_load_timestamp AS DATE)) - INTERVAL 1 DAY AS DATE) FROM appointment_changes)"""
+
+MIDDLE_SNAPSHOT_DAY_SQL = f"""
+(SELECT d FROM ({SNAPSHOT_DAYS_SQL}) s WHERE i = (SELECT count(*) // 2 FROM ({SNAPSHOT_DAYS_SQL}) c))"""
+
+
+def snapshot_retention_sql() -> str:
+    """Kept snapshot days (seven days back from the last one) and their row counts."""
+    days = f"""(SELECT d FROM ({SNAPSHOT_DAYS_SQL}) s)"""
+    kept = f"""
+SELECT d FROM {days} a WHERE d > (SELECT max(d) FROM {days} b) - INTERVAL 7 DAY
+UNION
+SELECT max(d) FROM {days} c WHERE d <= (SELECT max(d) FROM {days} e) - INTERVAL 7 DAY"""
+    typed = merged_appointments_sql().split("LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY change_id DESC) AS rn\n                          FROM (")[1].split(") c) WHERE rn = 1) l ON t.visit_id = l.visit_id")[0]
+    return f"""
+WITH kept AS ({kept}),
+     typed AS ({typed}),
+     firsts AS (SELECT visit_id, min(CAST(loaded_at AS DATE)) AS first_day FROM typed
+                WHERE visit_id NOT IN (SELECT visit_id FROM stg_appointments) GROUP BY visit_id)
+SELECT k.d AS snapshot_day,
+       (SELECT count(*) FROM stg_appointments) + (SELECT count(*) FROM firsts f WHERE f.first_day <= k.d) AS row_count
+FROM kept k WHERE k.d IS NOT NULL"""

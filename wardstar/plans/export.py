@@ -50,3 +50,8 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
     out_dir = out_dir.rstrip("/")
     stats = [(name, *write_chunks(spark, df, f"{out_dir}/{name}", max_rows, compression)) for name, df in tables.items()]
     return spark.createDataFrame(stats, "table_name string, rows bigint, files int")
+
+
+# Reference SQL (DuckDB): the appointments table as text, as the export reads back.
+CSV_EXPORT_SQL = """
+SELECT * REPLACE (strftime(_load_timestamp, '%Y-%m-%d %H:%M:%S.%f') AS _load_timestamp) FROM appointments"""

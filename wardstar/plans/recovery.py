@@ -51,3 +51,12 @@ def write_fact_layout(spark: SparkSession, star: dict[str, DataFrame], root: str
         rows, files = write_clustered(spark, star[name], f"{root.rstrip('/')}/{name}", keys)
         stats.append((name, rows, files))
     return spark.createDataFrame(stats, "table_name string, rows bigint, files int")
+
+
+# Reference SQL (DuckDB): expects fact_visits as a CTE.
+RECOVERY_DRILL_SQL = """
+SELECT count(*) AS before_delete,
+       count(*) FILTER (WHERE NOT coalesce(visit_year = 2021 AND visit_month = 1, false)) AS after_delete,
+       count(*) AS after_recovery,
+       count(*) FILTER (WHERE coalesce(visit_year = 2021 AND visit_month = 1, false)) AS recovered_rows
+FROM fact_visits"""
