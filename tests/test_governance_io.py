@@ -66,6 +66,7 @@ def lines(spark):
         ("doctors_d001_0001.csv", 1, "doctor_id,first_name"),
         ("doctors_d001_0001.csv", 2, 'D9,"Ann'),
         ("notes_d001_0001.csv", 1, "a,b"),
+        ("billing_d001_0002.csv", 1, "billing_id,visit_id"),
     ]
     return spark.createDataFrame(data, "file_name string, line_no bigint, line string")
 
@@ -93,4 +94,8 @@ def test_bulk_load_quarantines_and_audit_adds_up(spark, tmp_path):
     loaded = spark.read.parquet(f"{out}/raw/appointments")
     assert loaded.count() == 2 and "_load_timestamp" in loaded.columns
     audit = {r["file_name"]: (r["rows_loaded"], r["rows_rejected"]) for r in load_audit(lines(spark)).collect()}
-    assert audit == {"appointments_d001_0001.csv": (2, 2), "doctors_d001_0001.csv": (0, 1)}
+    assert audit == {
+        "appointments_d001_0001.csv": (2, 2),
+        "doctors_d001_0001.csv": (0, 1),
+        "billing_d001_0002.csv": (0, 0),
+    }

@@ -61,13 +61,28 @@ def classify(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("accepted", ok)
 
 
+def audit_counts(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Loaded and rejected records per file, zero for a file with only a header."""
+    files = (
+        lines.select("file_name", _feed_of(F.col("file_name")).alias("feed"))
+        .where(F.col("feed").isNotNull())
+        .distinct()
+    )
+    counts = parsed.groupBy("file_name").agg(
+        F.count_if(F.col("accepted")).alias("rows_loaded"), F.count_if(~F.col("accepted")).alias("rows_rejected")
+    )
+    zero = F.lit(0).cast("bigint")
+    return files.join(counts, "file_name", "left").select(
+        "file_name",
+        "feed",
+        F.coalesce("rows_loaded", zero).alias("rows_loaded"),
+        F.coalesce("rows_rejected", zero).alias("rows_rejected"),
+    )
+
+
 def load_audit(lines: DataFrame) -> DataFrame:
     """Per delivered file: records loaded and records rejected."""
-    return (
-        classify(lines)
-        .groupBy("file_name", "feed")
-        .agg(F.count_if(F.col("accepted")).alias("rows_loaded"), F.count_if(~F.col("accepted")).alias("rows_rejected"))
-    )
+    return audit_counts(classify(lines), lines)
 
 
 def raw_rows(parsed: DataFrame, feed: str, loaded_at: dt.datetime) -> DataFrame:

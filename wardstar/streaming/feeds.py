@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.plans.loading import REJECT_REASON, classify, raw_rows
+from wardstar.plans.loading import REJECT_REASON, audit_counts, classify, raw_rows
 from wardstar.session import path_exists, write_marker
 from wardstar.sources.feeds import FEEDS
 
@@ -43,9 +43,7 @@ def load_batch(spark: SparkSession, lines: DataFrame, loaded_at: dt.datetime, ou
     parsed.where(~F.col("accepted")).select(
         "file_name", "line_no", "line", F.lit(REJECT_REASON).alias("reason")
     ).write.mode("append").parquet(f"{out_dir}/quarantine")
-    parsed.groupBy("file_name", "feed").agg(
-        F.count_if(F.col("accepted")).alias("rows_loaded"), F.count_if(~F.col("accepted")).alias("rows_rejected")
-    ).write.mode("append").parquet(f"{out_dir}/audit")
+    audit_counts(parsed, lines).write.mode("append").parquet(f"{out_dir}/audit")
     write_marker(spark, marker, str(batch_id))
 
 
