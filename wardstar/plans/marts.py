@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions import date_key, day_name, month_name, quarter_label, surrogate_key, year_month
+from wardstar.operators.joins import broadcast_if_small
 
 CALENDAR_START = dt.date(2021, 1, 1)
 CALENDAR_DAYS = 1461
+# Lookups with at most this many rows are broadcast (two short strings per
+# row, so a few tens of megabytes); larger ones are shuffle-joined.
+MAX_BROADCAST_LOOKUP = 1_000_000
 
 
 def dim_patient(stg_patients: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ def _patient_key(fact_patient: Column) -> Column:
 
 def with_patient(fact: DataFrame, stg_patients: DataFrame) -> DataFrame:
     """Left join a fact to the current version(s) of its patient."""
-    cur = current_patients(stg_patients)
+    cur = broadcast_if_small(current_patients(stg_patients), MAX_BROADCAST_LOOKUP)
     return fact.join(cur, fact["patient_id"] == cur["_pid"], "left")
 
 
@@ -96,7 +100,7 @@ def fact_visits(
 ) -> DataFrame:
     """One row per staged visit and each combination of lookup matches."""
     v = with_patient(stg_appointments, stg_patients)
-    docs = stg_doctors.select(F.col("doctor_id").alias("_did"))
+    docs = broadcast_if_small(stg_doctors.select(F.col("doctor_id").alias("_did")), MAX_BROADCAST_LOOKUP)
     v = v.join(docs, v["doctor_id"] == docs["_did"], "left")
     # The department list is fixed-size reference data (a few dozen rows).
     depts = F.broadcast(
