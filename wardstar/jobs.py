@@ -616,3 +616,19 @@ def patient_preview_sql() -> str:
         f"WITH g AS ({GOVERNED_PATIENT_VIEW_SQL}) SELECT patient_id, first_name, last_name, email, phone, dob "
         f"FROM g ORDER BY {order} LIMIT {PREVIEW_ROWS}"
     )
+
+
+# Further reports --------------------------------------------------------------------
+
+def readmission_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.readmission_within_30_days(stg_appointments(spark, data_dir))
+
+
+def lab_turnaround_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return reports.lab_turnaround_by_test(s["fact_lab_results"], s["stg_appointments"])
+
+
+def doctor_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return reports.doctor_revenue_monthly(s["fact_billing"], s["stg_appointments"])

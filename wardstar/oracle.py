@@ -46,6 +46,8 @@ def statements() -> dict[str, str]:
             "patient_activity_summary": _star(reports.PATIENT_ACTIVITY_SUMMARY_SQL),
             "department_daily_visits": _star(reports.DEPARTMENT_DAILY_VISITS_SQL),
             "revenue_by_department_quarter": _star(reports.REVENUE_BY_DEPARTMENT_QUARTER_SQL),
+            "readmission_within_30_days": _star(reports.READMISSION_WITHIN_30_DAYS_SQL),
+            "doctor_revenue_monthly": _star(reports.DOCTOR_REVENUE_MONTHLY_SQL),
             "check_not_null": integrity.CHECK_NOT_NULL_SQL,
             "check_unique": integrity.CHECK_UNIQUE_SQL,
             "check_accepted_values": integrity.CHECK_ACCEPTED_VALUES_SQL,

@@ -309,3 +309,108 @@ SELECT l.department, l.visit_year, l.visit_quarter, count(*) AS bills, sum(b.tot
        sum(b.insurance_covered) AS covered, sum(b.patient_due) AS due
 FROM fact_billing b LEFT JOIN latest l ON b.visit_id = l.visit_id
 GROUP BY l.department, l.visit_year, l.visit_quarter"""
+
+
+READMISSION_DAYS = 30
+
+
+def readmission_within_30_days(stg_appointments: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Completed visits followed by another visit of the same patient within 30 days.
+
+    Per department of the completed visit: completed visits with a patient and
+    a date, how many of them have a later visit (any status, strictly later
+    date) of the same patient within ``days`` days, and the rate. The next
+    visit date is looked up over distinct (patient, date) pairs, so the window
+    per patient holds at most one row per calendar day even for a patient
+    with a huge number of visits.
+    """
+    dated = stg_appointments.where(F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull())
+    dates = dated.select("patient_id", "visit_date").distinct()
+    nxt = dates.withColumn(
+        "_next", F.lead("visit_date").over(Window.partitionBy("patient_id").orderBy("visit_date"))
+    )
+    done = dated.where(F.col("is_completed")).select("patient_id", "visit_date", "department")
+    joined = done.join(nxt, ["patient_id", "visit_date"], "left")
+    back = F.coalesce(F.datediff("_next", "visit_date") <= days, F.lit(False))
+    return (
+        joined.groupBy("department")
+        .agg(F.count(F.lit(1)).alias("completed_visits"), F.count_if(back).alias("readmissions"))
+        .withColumn("readmission_rate", F.col("readmissions") / F.col("completed_visits"))
+    )
+
+
+def lab_turnaround_by_test(fact_labs: DataFrame, stg_appointments: DataFrame) -> DataFrame:
+    """Days from the visit to its lab test, by department and test.
+
+    Each lab meets one staged row of its visit (the newest, as in the revenue
+    report); labs without a known, dated visit or without a test date are left
+    out of the day statistics but counted in ``tests``.
+    """
+    visits = latest_visit_rows(stg_appointments).select(F.col("visit_id").alias("_vid"), F.col("visit_date").alias("_vdate"))
+    joined = fact_labs.select("visit_id", "department", "test_name", "test_date").join(
+        visits, F.col("visit_id") == F.col("_vid"), "left"
+    )
+    gap = F.datediff("test_date", "_vdate")
+    return joined.groupBy("department", "test_name").agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.count(gap).alias("timed_tests"),
+        F.avg(gap).alias("avg_days"),
+        F.min(gap).alias("min_days"),
+        F.max(gap).alias("max_days"),
+        F.percentile_approx(gap, 0.5, 10000).alias("median_days"),
+    )
+
+
+def doctor_revenue_monthly(fact_billing: DataFrame, stg_appointments: DataFrame) -> DataFrame:
+    """Billed and paid amounts per doctor and visit month.
+
+    Bills are first rolled up to visit grain, then attributed to the doctor
+    and month of the visit's newest staged row; bills of unknown visits fall
+    into the null group.
+    """
+    per_visit = fact_billing.groupBy("visit_id").agg(
+        F.count(F.lit(1)).alias("_bills"),
+        F.sum("total_amount").alias("_billed"),
+        F.sum(F.when(F.col("paid_flag") == 1, F.col("total_amount"))).alias("_paid"),
+    )
+    w = Window.partitionBy("visit_id").orderBy(
+        F.desc_nulls_last("loaded_at"), F.desc_nulls_last("created_at"), F.asc_nulls_last("department"), F.asc_nulls_last("visit_date")
+    )
+    visits = (
+        stg_appointments.select("visit_id", "doctor_id", "visit_year", "visit_month", "loaded_at", "created_at", "department", "visit_date")
+        .withColumn("_rn", F.row_number().over(w))
+        .where("_rn = 1")
+        .select("visit_id", "doctor_id", "visit_year", "visit_month")
+    )
+    return (
+        per_visit.join(visits, "visit_id", "left")
+        .groupBy("doctor_id", "visit_year", "visit_month")
+        .agg(
+            F.sum("_bills").cast("bigint").alias("bills"),
+            F.sum("_billed").cast(MONEY_SUM).alias("billed"),
+            F.sum("_paid").cast(MONEY_SUM).alias("paid"),
+        )
+    )
+
+
+READMISSION_WITHIN_30_DAYS_SQL = """
+WITH d AS (SELECT DISTINCT patient_id, visit_date FROM stg_appointments
+           WHERE patient_id IS NOT NULL AND visit_date IS NOT NULL),
+     n AS (SELECT patient_id, visit_date, lead(visit_date) OVER (PARTITION BY patient_id ORDER BY visit_date) AS nxt FROM d)
+SELECT a.department, count(*) AS completed_visits,
+       count(*) FILTER (WHERE date_diff('day', a.visit_date, n.nxt) <= 30) AS readmissions,
+       count(*) FILTER (WHERE date_diff('day', a.visit_date, n.nxt) <= 30) / count(*) AS readmission_rate
+FROM stg_appointments a JOIN n ON a.patient_id = n.patient_id AND a.visit_date = n.visit_date
+WHERE a.is_completed GROUP BY a.department"""
+
+DOCTOR_REVENUE_MONTHLY_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT visit_id, doctor_id, visit_year, visit_month,
+           row_number() OVER (PARTITION BY visit_id ORDER BY loaded_at DESC NULLS LAST,
+             created_at DESC NULLS LAST, department ASC NULLS LAST, visit_date ASC NULLS LAST) AS rn
+    FROM stg_appointments) WHERE rn = 1)
+SELECT l.doctor_id, l.visit_year, l.visit_month, count(*) AS bills, sum(b.total_amount) AS billed,
+       sum(b.total_amount) FILTER (WHERE b.paid_flag = 1) AS paid
+FROM fact_billing b LEFT JOIN latest l ON b.visit_id = l.visit_id
+GROUP BY l.doctor_id, l.visit_year, l.visit_month"""
