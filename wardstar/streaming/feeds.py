@@ -29,6 +29,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
+
 def load_batch(spark: SparkSession, lines: DataFrame, loaded_at: dt.datetime, out_dir: str, batch_id: int) -> None:
     """Load one batch of delivered lines into raw tables, quarantine and audit."""
     out_dir = out_dir.rstrip("/")
