@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from wardstar import jobs
 from wardstar.jobs import AS_OF
-from wardstar.plans import changes, export, history_scd, ingest, integrity, marts, recovery, reports
+from wardstar.plans import changes, export, history_scd, ingest, integrity, marts, recovery, refresh, reports
 from wardstar.plans.staging import STAGING_VERIFICATION_SQL, STRICT_STAGING_SQL
 from wardstar.plans.star import RELATIONS, star_sql
 
@@ -83,6 +83,7 @@ def statements() -> dict[str, str]:
             "snapshot_retention": _star(changes.snapshot_retention_sql()),
             "recovery_drill": _star(recovery.RECOVERY_DRILL_SQL),
             "csv_export": export.CSV_EXPORT_SQL,
+            "end_to_end_refresh": refresh.refresh_sql(AS_OF, jobs.LOADED_AT),
             "build_star": _star(
                 "\nUNION ALL ".join(f"SELECT '{r}' AS relation, count(*) AS row_count FROM {r}" for r in RELATIONS)
             ),

@@ -63,3 +63,19 @@ def refresh(
     run_concurrently({name: (lambda n=name: one(n)) for name in FEEDS})
     raw = {name: spark.read.parquet(f"{raw_dir}/{name}") for name in FEEDS}
     return build_star(spark, raw, as_of, f"{out_dir}/star")
+
+
+def refresh_sql(as_of: dt.date, loaded_at: dt.datetime) -> str:
+    """Reference SQL (DuckDB): relation counts of the star rebuilt on the landed feeds."""
+    from wardstar.plans.ingest import ingest_sql
+    from wardstar.plans.star import RELATIONS, star_sql
+
+    sources = {}
+    for name, f in FEEDS.items():
+        cols = [f"CAST({c} AS VARCHAR) AS {c}" for c in f.columns]
+        if f.has_source_file:
+            cols.append("_source_file")
+        cols.append(f"TIMESTAMP '{loaded_at.isoformat(sep=' ')}' AS _load_timestamp")
+        sources[name] = (f"landed_{name}", f"SELECT {', '.join(cols)} FROM ({ingest_sql(name, as_of)}) i")
+    counts = "\nUNION ALL ".join(f"SELECT '{r}' AS relation, count(*) AS row_count FROM {r}" for r in RELATIONS)
+    return star_sql(counts, as_of, sources=sources)

@@ -151,16 +151,31 @@ def read_star(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in RELATIONS}
 
 
-def star_sql(select: str, as_of: dt.date, extra: dict[str, str] | None = None) -> str:
+def star_sql(
+    select: str,
+    as_of: dt.date,
+    extra: dict[str, str] | None = None,
+    sources: dict[str, str] | None = None,
+) -> str:
     """Reference SQL: ``select`` preceded by the staging and star relations as CTEs.
 
     The raw tables are expected as views named after the feeds; ``extra``
-    CTEs follow the star ones and may use them.
+    CTEs follow the star ones and may use them. ``sources`` maps a feed to
+    a CTE (given as ``(name, sql)`` pairs placed first) that replaces its raw
+    table.
     """
     from wardstar.plans import marts as m
     from wardstar.plans.staging import STAGING_SQL
 
-    ctes = {name: sql.replace("{as_of}", as_of.isoformat()) for name, sql in STAGING_SQL.items()}
+    ctes = {}
+    staged = {}
+    for name, sql in STAGING_SQL.items():
+        text = sql.replace("{as_of}", as_of.isoformat())
+        for feed, (src, src_sql) in (sources or {}).items():
+            ctes[src] = src_sql
+            text = text.replace(f"FROM {feed}) ", f"FROM {src}) ")
+        staged[name] = text
+    ctes.update(staged)
     ctes.update(
         {
             "dim_patient": m.DIM_PATIENT_SQL,
