@@ -98,7 +98,9 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
                         F.col("failures").cast("bigint").alias("failures"),
                     )
                 )
+    # Every part has the same columns in the same order, so a positional
+    # union avoids re-resolving names across the growing plan.
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.union(p)
     return out.withColumn("passed", F.col("failures") == 0)
