@@ -26,9 +26,19 @@ def safe_date(c: Column | str) -> Column:
     return F.try_to_date(_col(c), "yyyy-M-d")
 
 
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+
+
 def safe_timestamp(c: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text as a timestamp without zone, else null."""
-    return F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    """``yyyy-MM-dd HH:mm:ss`` text as a timestamp without zone, else null.
+
+    The parts are assembled directly into a zone-free timestamp, so the
+    result never depends on the session time zone (no daylight-saving gaps).
+    """
+    x = _col(c)
+    part = [F.regexp_extract(x, TIMESTAMP_TEXT, i).cast("int") for i in range(1, 7)]
+    ts = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
+    return F.when(x.rlike(TIMESTAMP_TEXT) & (part[5] < 60), ts)
 
 
 def whole_number(c: Column | str) -> Column:
@@ -58,3 +68,8 @@ def exact_double(c: Column | str) -> Column:
     """Double when the text is a decimal number, exponent allowed, else null."""
     x = _col(c)
     return F.when(x.rlike(SCIENTIFIC), x).try_cast("double")
+
+
+def ntz_literal(value) -> Column:
+    """A Python datetime as a timestamp-without-zone literal (no zone conversion)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

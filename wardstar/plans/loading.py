@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions import exact_int
+from wardstar.functions.parse import ntz_literal
 from wardstar.sources.csv_lines import FEED_FILE, by_header, parse_lines, raw_fields, field_values, raw_value, typed_value
 from wardstar.sources.feeds import APPOINTMENTS, FEEDS
 
@@ -92,7 +93,7 @@ def raw_rows(parsed: DataFrame, feed: str, loaded_at: dt.datetime) -> DataFrame:
     cols = [by_header(F.col("header"), vals, c).alias(c) for c in f.columns]
     if f.has_source_file:
         cols.append(F.col("file_name").alias("_source_file"))
-    cols.append(F.lit(loaded_at).cast("timestamp_ntz").alias("_load_timestamp"))
+    cols.append(ntz_literal(loaded_at).alias("_load_timestamp"))
     return parsed.where(F.col("accepted") & (F.col("feed") == feed)).select(*cols)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType
 
 from wardstar.plans.ingest import ingest_to_csv
+from wardstar.functions.parse import ntz_literal
 from wardstar.plans.star import build_star
 from wardstar.sources.feeds import FEEDS
 
@@ -40,7 +41,7 @@ def land_raw(cleaned: DataFrame, feed: str, loaded_at: dt.datetime) -> DataFrame
     cols = [F.col(c) if c in text.columns else F.lit(None).cast("string").alias(c) for c in f.columns]
     if f.has_source_file:
         cols.append(F.col("_source_file") if "_source_file" in text.columns else F.lit(None).cast("string").alias("_source_file"))
-    cols.append(F.lit(loaded_at).cast("timestamp_ntz").alias("_load_timestamp"))
+    cols.append(ntz_literal(loaded_at).alias("_load_timestamp"))
     return text.select(*cols)
 
 
