@@ -143,3 +143,19 @@ def test_typed_and_raw_scans_match_brute_force(spark, data_root, folder):
         for col in APPOINTMENTS.columns:
             want = vals[header.index(col)] if col in header and header.index(col) < len(vals) else None
             assert raw[key][col] == want, (key, col)
+
+
+def test_folder_level_prunes_files(spark, data_root, tmp_path):
+    from wardstar.operators.layout import read_clustered
+
+    d = f"{data_root}/sf0.01"
+    fact = jobs.fact_visits(spark, d)
+    path = str(tmp_path / "visits")
+    rows, files = write_clustered(spark, fact, path, ["visit_year", "visit_month"], folder_key="visit_year")
+    back = read_clustered(spark, path, fact.schema)
+    assert back.columns == fact.columns and rows == fact.count()
+    assert back.exceptAll(fact).count() == 0 and fact.exceptAll(back).count() == 0
+    plan = back.where("visit_year = 2022")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(visit_year" in plan
+    report = clustering_report({"fact_visits": (back, ["visit_year", "visit_month"])}).collect()
+    assert len(report) == files and not any(r["overlaps_other"] for r in report)

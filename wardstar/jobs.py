@@ -529,10 +529,14 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from wardstar.operators.layout import clustering_report as report
+    from wardstar.operators.layout import read_clustered
     from wardstar.plans.recovery import FACT_CLUSTER_KEYS
 
     root, _ = _clustered(spark, data_dir)
-    return report({name: (spark.read.parquet(f"{root}/{name}"), keys) for name, keys in FACT_CLUSTER_KEYS.items()})
+    s = _star(spark, data_dir)
+    return report(
+        {name: (read_clustered(spark, f"{root}/{name}", s[name].schema), keys) for name, keys in FACT_CLUSTER_KEYS.items()}
+    )
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

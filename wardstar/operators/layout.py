@@ -7,29 +7,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardstar.sources.csv_io import count_files
 
 
-def write_clustered(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None) -> tuple[int, int]:
+def write_clustered(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partitions: int | None = None,
+    folder_key: str | None = None,
+) -> tuple[int, int]:
     """Write ``df`` range-partitioned and sorted by ``keys`` (nulls first).
 
     Range partitioning puts each key value in exactly one partition and the
     partitions in key order, so file key ranges meet at most at a boundary and
-    filters on the keys skip files through Parquet min/max statistics. Without
-    a partition count, Spark's shuffle setting applies and AQE merges small
-    neighbouring ranges. Returns (rows, files) of what was written.
+    key filters skip data through Parquet min/max statistics. ``folder_key``
+    (the leading key, with few values) also becomes a folder level, so a
+    filter on it skips whole files before any is opened. Without a partition
+    count, Spark's shuffle setting applies and AQE merges small neighbouring
+    ranges. Returns (rows, files) of what was written.
     """
     order = [F.asc_nulls_first(k) for k in keys]
     parts = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    parts.sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    return written.count(), count_files(spark, path, ".parquet")
+    writer = parts.sortWithinPartitions(*order).write.mode("overwrite")
+    if folder_key:
+        writer = writer.partitionBy(folder_key)
+    writer.parquet(path)
+    written = read_clustered(spark, path, df.schema)
+    return written.count(), count_data_files(spark, path)
+
+
+def read_clustered(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a clustered table back with its own schema and column order."""
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """Parquet data files under ``path``, folder levels included."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    n = 0
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if name.endswith(".parquet") and not name.startswith(("_", ".")):
+            n += 1
+    return n
 
 
 def file_ranges(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per data file of a Parquet table: rows and the min and max key tuple."""
     k = F.struct(*[F.col(c) for c in keys])
-    return df.select(F.col("_metadata.file_name").alias("file_name"), k.alias("_k")).groupBy("file_name").agg(
+    return df.select(F.col("_metadata.file_path").alias("file_name"), k.alias("_k")).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"), F.min("_k").alias("min_key"), F.max("_k").alias("max_key")
     )
 

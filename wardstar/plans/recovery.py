@@ -42,13 +42,17 @@ FACT_CLUSTER_KEYS = {
     "fact_billing": ["billing_date"],
     "fact_lab_results": ["department", "test_date"],
 }
+# Leading keys with few values that also become a folder level.
+FACT_FOLDER_KEYS = {"fact_visits": "visit_year", "fact_lab_results": "department"}
 
 
 def write_fact_layout(spark: SparkSession, star: dict[str, DataFrame], root: str) -> DataFrame:
     """Write the three facts range-clustered by their keys; rows and files each."""
     stats = []
     for name, keys in FACT_CLUSTER_KEYS.items():
-        rows, files = write_clustered(spark, star[name], f"{root.rstrip('/')}/{name}", keys)
+        rows, files = write_clustered(
+            spark, star[name], f"{root.rstrip('/')}/{name}", keys, folder_key=FACT_FOLDER_KEYS.get(name)
+        )
         stats.append((name, rows, files))
     return spark.createDataFrame(stats, "table_name string, rows bigint, files int")
 
