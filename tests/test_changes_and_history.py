@@ -132,3 +132,16 @@ def test_scd_history_and_point_in_time(spark):
     ]))
     got = {r["visit_id"]: (r["version"], r["insurance_type"]) for r in version_on_visit_date(v, patient_history(p)).collect()}
     assert got == {"V1": (1, "Private"), "V2": (None, None), "V3": (None, None)}
+
+
+def test_live_kpi_is_republished_after_every_batch(spark, tmp_path):
+    from wardstar.plans.changes import quarterly_kpi
+
+    ch = spark.createDataFrame(CHANGES, SCHEMA)
+    src, tgt, ckpt, kpi = (str(tmp_path / n) for n in ("src", "tgt", "ckpt", "kpi"))
+    for i, ids in enumerate([(1, 2), (3, 4), (5,)]):
+        ch.where(F.col("change_id").isin(*ids)).coalesce(1).write.parquet(f"{src}/part{i}")
+    sync_appointments(spark, f"{src}/*", ch.schema, target(spark), tgt, ckpt, kpi_root=kpi, max_files_per_batch=1)
+    assert len(snapshots(spark, kpi)) == len(snapshots(spark, tgt)) == 4
+    last = read_snapshot(spark, kpi, snapshots(spark, kpi)[-1])
+    assert rows(last) == rows(quarterly_kpi(merge_appointments(target(spark), ch)))

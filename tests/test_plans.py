@@ -21,4 +21,16 @@ def test_department_lookup_is_broadcast(spark, sf001):
 
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan(jobs.visits_by_quarter(spark, sf001))
-    assert "diagnosis_desc" not in text.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in text else True
+    schemas = [line for line in text.split("\n") if "ReadSchema" in line]
+    assert schemas and all("diagnosis_desc" not in line for line in schemas)
+
+
+def test_null_check_filter_reaches_the_scan(spark, sf001):
+    text = plan(jobs.check_not_null(spark, sf001))
+    assert "PushedFilters: [IsNull(patient_id)]" in text
+
+
+def test_reports_prune_unused_columns(spark, sf001):
+    text = plan(jobs.abnormal_lab_rate_by_test(spark, sf001))
+    scan = [line for line in text.split("\n") if "lab_results.parquet" in line or "ReadSchema" in line]
+    assert scan and all("result_value" not in line for line in scan)
