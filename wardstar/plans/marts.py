@@ -86,9 +86,18 @@ def _patient_key(fact_patient: Column) -> Column:
     return F.md5(F.concat(fact_patient, F.coalesce(F.col("_eff").cast("string"), F.lit(""))))
 
 
-def with_patient(fact: DataFrame, stg_patients: DataFrame) -> DataFrame:
-    """Left join a fact to the current version(s) of its patient."""
-    cur = broadcast_if_small(current_patients(stg_patients), MAX_BROADCAST_LOOKUP)
+def patient_lookup(stg_patients: DataFrame) -> DataFrame:
+    """Current patient versions, marked for broadcast when provably small."""
+    return broadcast_if_small(current_patients(stg_patients), MAX_BROADCAST_LOOKUP)
+
+
+def with_patient(fact: DataFrame, stg_patients: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+    """Left join a fact to the current version(s) of its patient.
+
+    ``lookup`` is :func:`patient_lookup` of ``stg_patients`` when the caller
+    already has it (so the size check runs once for several facts).
+    """
+    cur = lookup if lookup is not None else patient_lookup(stg_patients)
     return fact.join(cur, fact["patient_id"] == cur["_pid"], "left")
 
 
@@ -97,9 +106,10 @@ def fact_visits(
     stg_patients: DataFrame,
     stg_doctors: DataFrame,
     stg_departments: DataFrame,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """One row per staged visit and each combination of lookup matches."""
-    v = with_patient(stg_appointments, stg_patients)
+    v = with_patient(stg_appointments, stg_patients, lookup)
     docs = broadcast_if_small(stg_doctors.select(F.col("doctor_id").alias("_did")), MAX_BROADCAST_LOOKUP)
     v = v.join(docs, v["doctor_id"] == docs["_did"], "left")
     # The department list is fixed-size reference data (a few dozen rows).
@@ -134,9 +144,9 @@ def fact_visits(
     )
 
 
-def fact_billing(stg_billing: DataFrame, stg_patients: DataFrame) -> DataFrame:
+def fact_billing(stg_billing: DataFrame, stg_patients: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """One row per staged bill and matching current patient row."""
-    b = with_patient(stg_billing, stg_patients)
+    b = with_patient(stg_billing, stg_patients, lookup)
     return b.select(
         surrogate_key("billing_id").alias("billing_key"),
         _patient_key(F.col("patient_id")).alias("patient_key"),
@@ -162,9 +172,9 @@ def fact_billing(stg_billing: DataFrame, stg_patients: DataFrame) -> DataFrame:
     )
 
 
-def fact_lab_results(stg_labs: DataFrame, stg_patients: DataFrame) -> DataFrame:
+def fact_lab_results(stg_labs: DataFrame, stg_patients: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """One row per staged lab test and matching current patient row."""
-    lab = with_patient(stg_labs, stg_patients)
+    lab = with_patient(stg_labs, stg_patients, lookup)
     return lab.select(
         surrogate_key("lab_id").alias("lab_key"),
         _patient_key(F.col("patient_id")).alias("patient_key"),
