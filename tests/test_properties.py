@@ -96,3 +96,20 @@ def test_upsert_in_any_batches_equals_sequential_apply(spark, changes, n_batches
     got = sorted(map(tuple, without_bookkeeping(current).collect()), key=repr)
     want = merge_reference([{"k": k, "fixed": f, "status": s} for k, f, s in table], changes)
     assert got == want
+
+
+CSV_TEXT = st.one_of(
+    st.none(),
+    st.sampled_from(["", "NULL", "null", " "]),
+    st.text(st.sampled_from(list('ab ,"\n\r;x0é\tµ')), max_size=8),
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(CSV_TEXT, CSV_TEXT, CSV_TEXT), min_size=1, max_size=25))
+def test_csv_round_trip_is_exact(spark, tmp_path_factory, rows):
+    from wardstar.plans.export import export_round_trip
+
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    back = export_round_trip(spark, df, str(tmp_path_factory.mktemp("csv")))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
