@@ -79,8 +79,13 @@ CHANGE = st.tuples(st.integers(1, 40), st.sampled_from(["A", "B", "C", None]), s
 
 
 @SETTINGS
-@given(st.lists(CHANGE, min_size=1, max_size=20, unique_by=lambda c: c[0]), st.integers(1, 4), st.data())
-def test_upsert_in_any_batches_equals_sequential_apply(spark, changes, n_batches, data):
+@given(
+    st.lists(CHANGE, min_size=1, max_size=20, unique_by=lambda c: c[0]),
+    st.integers(1, 4),
+    st.data(),
+    st.sampled_from([0, 1_000_000]),
+)
+def test_upsert_in_any_batches_equals_sequential_apply(spark, changes, n_batches, data, max_keys):
     table = [("A", "t", "old"), ("A", "t", "old"), ("B", "t", "old")]
     tdf = spark.createDataFrame(table, "k string, fixed string, status string")
     schema = "change_id bigint, k string, fixed string, status string"
@@ -92,7 +97,7 @@ def test_upsert_in_any_batches_equals_sequential_apply(spark, changes, n_batches
     current = tdf
     for b in batches:
         if b:
-            current = upsert(current, spark.createDataFrame(b, schema), "k", ["status"])
+            current = upsert(current, spark.createDataFrame(b, schema), "k", ["status"], max_broadcast_keys=max_keys)
     got = sorted(map(tuple, without_bookkeeping(current).collect()), key=repr)
     want = merge_reference([{"k": k, "fixed": f, "status": s} for k, f, s in table], changes)
     assert got == want

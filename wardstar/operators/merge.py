@@ -8,9 +8,12 @@ ones already applied, and replaces an inserted row's fixed columns only with
 an older change. The result therefore equals applying all changes at once,
 whatever the batch boundaries, replays or arrival order.
 
-Each batch is one full outer join between the table and the batch reduced
-to one row per key; the reduction is a ``min``/``max`` over structs, which
-Spark combines map-side, so a key changed millions of times is cheap.
+The batch is first reduced to one row per key with ``min``/``max`` over
+structs, which Spark combines map-side, so a key changed millions of times
+is cheap. When the reduced batch provably has few keys it is broadcast: rows
+are updated by a map-side join over the table and new keys are found by a
+semi join on the table's key column, so the table itself is never shuffled.
+Larger batches use one full outer join.
 """
 
 from __future__ import annotations
@@ -35,12 +38,17 @@ def without_bookkeeping(table: DataFrame) -> DataFrame:
     return table.drop(FIRST, LAST)
 
 
+# Batches reduced to at most this many keys are broadcast (one row per key).
+MAX_BROADCAST_KEYS = 1_000_000
+
+
 def upsert(
     table: DataFrame,
     changes: DataFrame,
     key: str,
     update_cols: Sequence[str],
     seq: str = "change_id",
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Merge ``changes`` (table columns plus ``seq``) into ``table`` on ``key``.
 
@@ -57,14 +65,12 @@ def upsert(
         F.min(F.struct(F.col(seq).alias("_s"), *[F.col(c) for c in fixed_cols])).alias("_first"),
         F.max(F.struct(F.col(seq).alias("_s"), *[F.col(c) for c in update_cols])).alias("_last"),
     )
-    t = table.withColumn("_in_t", F.lit(True)).alias("t")
-    c = per_key.alias("c")
-    j = t.join(c, F.col(f"t.{key}") == F.col(f"c.{key}"), "full_outer")
-    in_t = F.col("_in_t").isNotNull()
-    has_c = F.col("_last").isNotNull()
-    newer = has_c & (F.col(f"t.{LAST}").isNull() | (F.col("_last._s") > F.col(f"t.{LAST}")))
-    inserted = F.col(f"t.{FIRST}").isNotNull()
-    older_first = has_c & inserted & (F.col("_first._s") < F.col(f"t.{FIRST}"))
+    if per_key.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+        return _upsert_broadcast(table, per_key, key, data_cols, update_cols)
+    return _upsert_shuffle(table, per_key, key, data_cols, update_cols)
+
+
+def _updated_cols(key: str, data_cols: Sequence[str], update_cols: Sequence[str], in_t, newer, older_first) -> list:
     out = []
     for col in data_cols:
         if col == key:
@@ -81,4 +87,40 @@ def upsert(
         F.when(~in_t, F.col("_first._s")).when(older_first, F.col("_first._s")).otherwise(F.col(f"t.{FIRST}")).alias(FIRST)
     )
     out.append(F.when(~in_t | newer, F.col("_last._s")).otherwise(F.col(f"t.{LAST}")).alias(LAST))
-    return j.select(*out)
+    return out
+
+
+def _conditions(in_t):
+    has_c = F.col("_last").isNotNull()
+    newer = has_c & (F.col(f"t.{LAST}").isNull() | (F.col("_last._s") > F.col(f"t.{LAST}")))
+    inserted = F.col(f"t.{FIRST}").isNotNull()
+    older_first = has_c & inserted & (F.col("_first._s") < F.col(f"t.{FIRST}"))
+    return newer, older_first
+
+
+def _upsert_broadcast(table: DataFrame, per_key: DataFrame, key: str, data_cols, update_cols) -> DataFrame:
+    small = F.broadcast(per_key)
+    t = table.alias("t")
+    c = small.alias("c")
+    joined = t.join(c, F.col(f"t.{key}") == F.col(f"c.{key}"), "left")
+    in_t = F.lit(True)
+    newer, older_first = _conditions(in_t)
+    updated = joined.select(*_updated_cols(key, data_cols, update_cols, in_t, newer, older_first))
+    keys = F.broadcast(per_key.select(F.col(key).alias("_k")))
+    present = table.select(F.col(key).alias("_k")).join(keys, "_k", "left_semi").distinct()
+    new = per_key.join(present, per_key[key] == present["_k"], "left_anti")
+    ins = [
+        (F.col(key) if col == key else F.col(f"_last.{col}") if col in update_cols else F.col(f"_first.{col}")).alias(col)
+        for col in data_cols
+    ]
+    inserted = new.select(*ins, F.col("_first._s").alias(FIRST), F.col("_last._s").alias(LAST))
+    return updated.unionByName(inserted)
+
+
+def _upsert_shuffle(table: DataFrame, per_key: DataFrame, key: str, data_cols, update_cols) -> DataFrame:
+    t = table.withColumn("_in_t", F.lit(True)).alias("t")
+    c = per_key.alias("c")
+    j = t.join(c, F.col(f"t.{key}") == F.col(f"c.{key}"), "full_outer")
+    in_t = F.col("_in_t").isNotNull()
+    newer, older_first = _conditions(in_t)
+    return j.select(*_updated_cols(key, data_cols, update_cols, in_t, newer, older_first))
