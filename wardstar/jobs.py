@@ -29,56 +29,69 @@ def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 # Staging, model profile -------------------------------------------------------------
 
 def stg_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged patients (model profile): typed, title-cased, gender validated, age by year boundary."""
     return staging.stage_patients(read_raw(spark, data_dir, "patients"), AS_OF)
 
 
 def stg_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged doctors (model profile): typed hire date, experience, fee and active flag."""
     return staging.stage_doctors(read_raw(spark, data_dir, "doctors"))
 
 
 def stg_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged departments (model profile): title-cased names, whole-number floor."""
     return staging.stage_departments(read_raw(spark, data_dir, "departments"))
 
 
 def stg_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged appointments (model profile): visit date parts, title-cased text, flags, duration."""
     return staging.stage_appointments(read_raw(spark, data_dir, "appointments"))
 
 
 def stg_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lab results (model profile): result text, numeric value and type, abnormal flag."""
     return staging.stage_labs(read_raw(spark, data_dir, "lab_results"))
 
 
 def stg_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged bills (model profile): decimal amounts, coverage percentage, paid flag, risk."""
     return staging.stage_billing(read_raw(spark, data_dir, "billing"))
 
 
 # Staging, strict profile ------------------------------------------------------------
 
 def stg_patients_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse-side patient staging table: model rules plus source file and ingestion date."""
     return staging.stage_patients(read_raw(spark, data_dir, "patients"), AS_OF, staging.STRICT)
 
 
 def stg_doctors_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse-side doctor staging table: negative experience and non-positive fees nulled."""
     return staging.stage_doctors(read_raw(spark, data_dir, "doctors"), staging.STRICT)
 
 
 def stg_departments_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse-side department staging table: creation date kept as a date."""
     return staging.stage_departments(read_raw(spark, data_dir, "departments"), staging.STRICT)
 
 
 def stg_appointments_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse-side appointment staging table: day of month, 1-480 minute duration guard."""
     return staging.stage_appointments(read_raw(spark, data_dir, "appointments"), staging.STRICT)
 
 
 def stg_lab_results_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse-side lab staging table: creation time, source file and ingestion date kept."""
     return staging.stage_labs(read_raw(spark, data_dir, "lab_results"), staging.STRICT)
 
 
 def stg_billing_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse-side billing staging table: amount guards and upper-case risk labels."""
     return staging.stage_billing(read_raw(spark, data_dir, "billing"), staging.STRICT)
 
 
 def staging_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and two filled-column counts per strict staging table, stacked."""
     stg = star.stage_all(read_all_raw(spark, data_dir), AS_OF, staging.STRICT)
     return staging.verify_staging({name[4:]: df for name, df in stg.items()})
 
@@ -86,83 +99,102 @@ def staging_verification(spark: SparkSession, data_dir: str) -> DataFrame:
 # Star schema ------------------------------------------------------------------------
 
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient dimension: every staged version keyed by patient id and effective date."""
     return _star(spark, data_dir)["dim_patient"]
 
 
 def dim_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doctor dimension keyed by a hash of the doctor id."""
     return _star(spark, data_dir)["dim_doctor"]
 
 
 def dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department dimension keyed by a hash of the department id."""
     return _star(spark, data_dir)["dim_department"]
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension: one row per day of 2021-2024."""
     return _star(spark, data_dir)["dim_date"]
 
 
 def fact_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit fact with patient, doctor, department and date keys."""
     return _star(spark, data_dir)["fact_visits"]
 
 
 def fact_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing fact with patient, visit and date keys and the uncovered amount."""
     return _star(spark, data_dir)["fact_billing"]
 
 
 def fact_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab fact with patient, visit and date keys."""
     return _star(spark, data_dir)["fact_lab_results"]
 
 
 # Reports ----------------------------------------------------------------------------
 
 def visits_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPI: visits and mean duration by year and quarter."""
     return reports.visits_by_quarter(_star(spark, data_dir)["fact_visits"])
 
 
 def billing_by_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills rolled up to one row per visit."""
     return reports.billing_by_visit(_star(spark, data_dir)["fact_billing"])
 
 
 def revenue_by_department_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed, covered and due amounts by the billed visit's department and quarter."""
     s = _star(spark, data_dir)
     return reports.revenue_by_department_quarter(s["fact_billing"], s["stg_appointments"])
 
 
 def abnormal_lab_rate_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of abnormal lab results by department and test."""
     return reports.abnormal_lab_rate_by_test(_star(spark, data_dir)["fact_lab_results"])
 
 
 def doctor_workload_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per doctor and month: visits, completed, no-shows, mean duration, patients."""
     return reports.doctor_workload_monthly(_star(spark, data_dir)["fact_visits"])
 
 
 def status_mix_by_visit_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status shares within each visit type and year."""
     return reports.status_mix_by_visit_type(_star(spark, data_dir)["fact_visits"])
 
 
 def collection_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receivables by payer, payment status and collection risk."""
     return reports.collection_risk_summary(_star(spark, data_dir)["fact_billing"])
 
 
 def patient_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-patient visits, bills and lab tests, each fact aggregated on its own."""
     s = _star(spark, data_dir)
     return reports.patient_activity_summary(s["fact_visits"], s["fact_billing"], s["fact_lab_results"])
 
 
 def follow_up_rate_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of completed visits needing follow-up, by diagnosis code."""
     return reports.follow_up_rate_by_diagnosis(_star(spark, data_dir)["fact_visits"])
 
 
 def department_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per calendar day and department, zero-filled."""
     s = _star(spark, data_dir)
     return reports.department_daily_visits(s["dim_department"], s["fact_visits"])
 
 
 def approx_distinct_patients_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per month (exact for small months)."""
     return reports.approx_distinct_patients_by_month(_star(spark, data_dir)["fact_visits"])
 
 
 def billing_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile bill totals per visit type."""
     return reports.billing_amount_quantiles(_star(spark, data_dir)["fact_billing"])
 
 
@@ -175,6 +207,7 @@ def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw feed: total rows, null keys and duplicate keys."""
     from wardstar.operators.profile import quality_reports
     from wardstar.sources.feeds import FEEDS
 
@@ -183,12 +216,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count and percentage of every raw column that holds nulls."""
     from wardstar.operators.profile import null_profiles
 
     return null_profiles(read_all_raw(spark, data_dir))
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys with two or more distinct row versions in a raw feed."""
     from wardstar.operators.profile import duplicate_key_conflicts as conflicts
     from wardstar.sources.feeds import FEEDS
 
@@ -200,6 +235,7 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each raw table plus the total."""
     from wardstar.operators.profile import row_counts
 
     return row_counts(read_all_raw(spark, data_dir))
@@ -210,24 +246,28 @@ FRESHNESS_AS_OF = dt.datetime(2025, 6, 1, 0, 0, 0)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest load time per raw table and its age in hours."""
     from wardstar.operators.profile import freshness
 
     return freshness(read_all_raw(spark, data_dir), FRESHNESS_AS_OF)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw appointment rows whose patient id is null."""
     from wardstar.operators.checks import not_null
 
     return not_null(read_raw(spark, data_dir, "appointments"), "patient_id")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw visit ids found on more than one row."""
     from wardstar.operators.checks import unique
 
     return unique(read_raw(spark, data_dir, "appointments").select("visit_id"), "visit_id")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw appointment statuses outside the accepted list."""
     from wardstar.operators.checks import accepted_values
     from wardstar.plans.integrity import VISIT_STATUSES
 
@@ -235,6 +275,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure counts of the 45 declared checks on raw tables and the star."""
     from wardstar.plans.integrity import check_suite as suite
 
     raw = read_all_raw(spark, data_dir)
@@ -242,24 +283,28 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reference between feeds: rows and values pointing to missing keys."""
     from wardstar.plans.integrity import orphan_references as orphans
 
     return orphans(read_all_raw(spark, data_dir))
 
 
 def bill_visit_patient_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills whose patient is not a patient of the billed visit."""
     from wardstar.plans.integrity import bill_visit_patient_mismatch as mismatch
 
     return mismatch(read_raw(spark, data_dir, "billing"), read_raw(spark, data_dir, "appointments"))
 
 
 def coverage_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected covered and due parts of each bill from fixed payer rates."""
     from wardstar.plans.integrity import coverage_split as split
 
     return split(read_raw(spark, data_dir, "billing"))
 
 
 def lab_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed normal ranges and out-of-range flags of lab results."""
     from wardstar.plans.integrity import lab_range_check as ranges
 
     return ranges(read_raw(spark, data_dir, "lab_results"))
@@ -275,12 +320,14 @@ PREVIEW_ROWS = 5
 
 
 def access_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (doctor, patient) pairs seen in visits."""
     from wardstar.operators.governance import access_map as amap
 
     return amap(_star(spark, data_dir)["fact_visits"])
 
 
 def governed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits as the configured reader role and user may see them."""
     from wardstar.operators.governance import access_map as amap, filter_rows
 
     visits = _star(spark, data_dir)["fact_visits"]
@@ -288,12 +335,14 @@ def governed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def governed_patient_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient dimension with email, phone and birth date masked."""
     from wardstar.operators.governance import apply_masks
 
     return apply_masks(_star(spark, data_dir)["dim_patient"], MASKED_ROLE)
 
 
 def patient_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First rows of the governed patient view in a repeatable order."""
     from wardstar.operators.governance import apply_masks, preview
 
     view = apply_masks(_star(spark, data_dir)["dim_patient"], MASKED_ROLE)
@@ -310,30 +359,37 @@ def _ingest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def ingest_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned patient feed, landed as CSV and read back."""
     return _ingest(spark, data_dir, "patients")
 
 
 def ingest_doctors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned doctor feed, landed as CSV and read back."""
     return _ingest(spark, data_dir, "doctors")
 
 
 def ingest_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned department feed, landed as CSV and read back."""
     return _ingest(spark, data_dir, "departments")
 
 
 def ingest_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned appointment feed, landed as CSV and read back."""
     return _ingest(spark, data_dir, "appointments")
 
 
 def ingest_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lab feed, landed as CSV and read back."""
     return _ingest(spark, data_dir, "lab_results")
 
 
 def ingest_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned billing feed, landed as CSV and read back."""
     return _ingest(spark, data_dir, "billing")
 
 
 def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest of all six feeds: key profile and rows written per feed."""
     from wardstar.plans.ingest import ingest_all
     from wardstar.session import run_folder
 
@@ -349,18 +405,21 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered appointment records by position with declared types."""
     from wardstar.plans.loading import typed_scan
 
     return typed_scan(_lines(spark, data_dir))
 
 
 def csv_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered appointment records as text by header name."""
     from wardstar.plans.loading import raw_scan
 
     return raw_scan(_lines(spark, data_dir))
 
 
 def raw_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load of all delivered files into raw tables; returns the quarantined records."""
     from wardstar.plans.loading import bulk_load
     from wardstar.session import run_folder
 
@@ -368,12 +427,14 @@ def raw_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: records loaded and rejected."""
     from wardstar.plans.loading import load_audit as audit
 
     return audit(_lines(spark, data_dir))
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appointments written as headered CSV and read back as text."""
     from wardstar.plans.export import export_round_trip
     from wardstar.session import run_folder
 
@@ -381,6 +442,7 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunked_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw table exported as CSV chunks of at most 400,000 rows."""
     from wardstar.plans.export import export_tables
     from wardstar.session import run_folder
 
@@ -388,6 +450,7 @@ def chunked_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 13 staging and star relations written; row count of each."""
     from wardstar.session import run_folder
 
     return star.build_star(spark, read_all_raw(spark, data_dir), AS_OF, run_folder(spark, "star"))
@@ -402,12 +465,14 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged appointments with all appointment changes merged in."""
     from wardstar.plans.changes import merge_appointments
 
     return merge_appointments(stg_appointments(spark, data_dir), _changes(spark, data_dir))
 
 
 def fact_visits_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit fact rebuilt over the merged appointments."""
     from wardstar.plans import marts
     from wardstar.plans.changes import merge_appointments
 
@@ -478,6 +543,7 @@ def _sync(spark: SparkSession, data_dir: str, with_kpi: bool) -> tuple[str, str]
 
 
 def incremental_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged appointments kept current by the change stream."""
     from wardstar.streaming.appointments import read_current
 
     _, target = _sync(spark, data_dir, with_kpi=False)
@@ -485,6 +551,7 @@ def incremental_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_visits_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly KPI republished by the change stream, final state."""
     from wardstar.operators.history import read_snapshot, snapshots
 
     base, _ = _sync(spark, data_dir, with_kpi=True)
@@ -497,18 +564,21 @@ def live_visits_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 # History, recovery and layout -------------------------------------------------------
 
 def patient_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient versions whenever insurer or address changes."""
     from wardstar.plans.history_scd import patient_history
 
     return patient_history(stg_patients(spark, data_dir))
 
 
 def point_in_time_patient_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit with the patient version valid on its date."""
     from wardstar.plans.history_scd import patient_history, version_on_visit_date
 
     return version_on_visit_date(stg_appointments(spark, data_dir), patient_history(stg_patients(spark, data_dir)))
 
 
 def recovery_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of a snapshot, delete and restore drill on the visit fact."""
     from wardstar.plans.recovery import delete_and_restore
     from wardstar.session import run_folder
 
@@ -524,10 +594,12 @@ def _clustered(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
 
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three facts written range-clustered; rows and files per table."""
     return _clustered(spark, data_dir)[1]
 
 
 def clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per written fact file: key range and whether it overlaps another."""
     from wardstar.operators.layout import clustering_report as report
     from wardstar.operators.layout import read_clustered
     from wardstar.plans.recovery import FACT_CLUSTER_KEYS
@@ -540,6 +612,7 @@ def clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, land as raw text and rebuild the star; row count per relation."""
     from wardstar.plans.refresh import refresh
     from wardstar.session import run_folder
 
@@ -555,6 +628,7 @@ def _feed_union(template) -> str:
 
 
 def quality_report_sql() -> str:
+    """Reference SQL of :func:`quality_report`."""
     return _feed_union(
         lambda n, f: f"SELECT '{n}' AS table_name, count(*) AS total, count(*) FILTER (WHERE {f.key} IS NULL) AS null_keys, "
         f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {f.key} FROM {n})) AS duplicates FROM {n}"
@@ -562,6 +636,7 @@ def quality_report_sql() -> str:
 
 
 def null_profile_sql() -> str:
+    """Reference SQL of :func:`null_profile`."""
     from wardstar.sources.feeds import FEEDS
 
     parts = []
@@ -575,6 +650,7 @@ def null_profile_sql() -> str:
 
 
 def duplicate_key_conflicts_sql() -> str:
+    """Reference SQL of :func:`duplicate_key_conflicts`."""
     def one(n, f):
         cols = ", ".join(f.columns)
         return (
@@ -587,11 +663,13 @@ def duplicate_key_conflicts_sql() -> str:
 
 
 def row_count_reconciliation_sql() -> str:
+    """Reference SQL of :func:`row_count_reconciliation`."""
     per = _feed_union(lambda n, f: f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}")
     return f"WITH c AS ({per}) SELECT * FROM c UNION ALL SELECT 'TOTAL', CAST(sum(row_count) AS BIGINT) FROM c"
 
 
 def source_freshness_sql() -> str:
+    """Reference SQL of :func:`source_freshness`."""
     at = FRESHNESS_AS_OF.isoformat(sep=" ")
     return _feed_union(
         lambda n, f: f"SELECT '{n}' AS table_name, max(_load_timestamp) AS last_loaded_at, "
@@ -610,6 +688,7 @@ FROM dim_patient"""
 
 
 def patient_preview_sql() -> str:
+    """Reference SQL of :func:`patient_preview`."""
     cols = [
         "patient_id", "first_name", "last_name", "full_name", "dob", "age", "age_group", "gender", "city", "state",
         "zip_code", "insurance_type", "blood_group", "email", "phone", "effective_date", "expiry_date", "is_current",
@@ -625,14 +704,17 @@ def patient_preview_sql() -> str:
 # Further reports --------------------------------------------------------------------
 
 def readmission_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed visits followed by another visit within 30 days, by department."""
     return reports.readmission_within_30_days(stg_appointments(spark, data_dir))
 
 
 def lab_turnaround_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from the visit to its lab test, by department and test."""
     s = _star(spark, data_dir)
     return reports.lab_turnaround_by_test(s["fact_lab_results"], s["stg_appointments"])
 
 
 def doctor_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed and paid amounts per doctor and visit month."""
     s = _star(spark, data_dir)
     return reports.doctor_revenue_monthly(s["fact_billing"], s["stg_appointments"])
