@@ -99,3 +99,34 @@ def test_bulk_load_quarantines_and_audit_adds_up(spark, tmp_path):
         "doctors_d001_0001.csv": (0, 1),
         "billing_d001_0002.csv": (0, 0),
     }
+
+
+def test_stream_feed_files_replay_and_restart(spark, tmp_path):
+    from wardstar.streaming.feeds import load_batch, read_audit, read_output, stream_feed_files
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    header = "visit_id,patient_id,doctor_id,department,visit_date,visit_type,diagnosis_code,diagnosis_desc,status,duration_minutes,follow_up_needed,created_at"
+    (landing / "appointments_d001_0001.csv").write_text(header + "\nV1,P1,D1,A,2024-01-01,OPD,A01.1,x,Completed,45,Y,2024-01-01 10:00:00\nV2,P2\n")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream_feed_files(spark, str(landing), out, ckpt, dt.datetime(2025, 1, 2))
+    (landing / "doctors_d001_0001.csv").write_text("doctor_id,first_name\nD9,Ann\n")
+    stream_feed_files(spark, str(landing), out, ckpt, dt.datetime(2025, 1, 2))
+    stream_feed_files(spark, str(landing), out, ckpt, dt.datetime(2025, 1, 2))
+    audit = {r["file_name"]: (r["rows_loaded"], r["rows_rejected"]) for r in read_audit(spark, out).collect()}
+    assert audit == {"appointments_d001_0001.csv": (1, 1), "doctors_d001_0001.csv": (1, 0)}
+    # A batch run twice (already committed), then again after losing its commit
+    # marker (a failure part-way through): nothing doubles.
+    lines = spark.createDataFrame(
+        [("appointments_d009_0001.csv", 1, header), ("appointments_d009_0001.csv", 2, "V7,P7,D1,A,2024-01-01,OPD,A01.1,x,Completed,45,Y,2024-01-01 10:00:00")],
+        "file_name string, line_no bigint, line string",
+    )
+    from wardstar.session import delete_path
+
+    load_batch(spark, lines, dt.datetime(2025, 1, 2), out, 99)
+    load_batch(spark, lines, dt.datetime(2025, 1, 2), out, 99)
+    assert read_output(spark, out, "raw/appointments").where("visit_id = 'V7'").count() == 1
+    delete_path(spark, f"{out}/_batches/99")
+    load_batch(spark, lines, dt.datetime(2025, 1, 2), out, 99)
+    assert read_output(spark, out, "raw/appointments").where("visit_id = 'V7'").count() == 1
+    assert read_output(spark, out, "quarantine").count() == 1

@@ -2,11 +2,12 @@
 
 Each file is read whole (delivered files are bounded in size by the export
 chunking), split into numbered lines and loaded under the raw-load rules:
-accepted records are appended to the six raw tables, rejected ones to the
-quarantine, and one audit row per file is appended to the load audit. The
-file source's checkpoint records which files were consumed, so a restart
-neither reloads nor skips a file; a batch already written before a crash is
-recognised by its marker and not written twice.
+accepted records go to the six raw tables, rejected ones to the quarantine,
+and one audit row per file to the load audit. Each batch writes its own
+``batch=<id>`` folder in every output (overwriting it), so a batch replayed
+after a failure part-way through replaces its earlier output instead of
+adding to it. The file source's checkpoint records which files were
+consumed, so a restart neither reloads nor skips a file.
 """
 
 from __future__ import annotations
@@ -36,15 +37,18 @@ def load_batch(spark: SparkSession, lines: DataFrame, loaded_at: dt.datetime, ou
     marker = f"{out_dir}/_batches/{batch_id}"
     if path_exists(spark, marker):
         return
-    work = f"{out_dir}/_parsed/batch={batch_id}"
+    part = f"batch={batch_id}"
+    work = f"{out_dir}/_parsed/{part}"
     classify(lines).drop("_fields").write.mode("overwrite").partitionBy("feed").parquet(work)
     parsed = spark.read.parquet(work)
     for feed in FEEDS:
-        raw_rows(parsed.where(F.col("feed") == feed), feed, loaded_at).write.mode("append").parquet(f"{out_dir}/raw/{feed}")
+        raw_rows(parsed.where(F.col("feed") == feed), feed, loaded_at).write.mode("overwrite").parquet(
+            f"{out_dir}/raw/{feed}/{part}"
+        )
     parsed.where(~F.col("accepted")).select(
         "file_name", "line_no", "line", F.lit(REJECT_REASON).alias("reason")
-    ).write.mode("append").parquet(f"{out_dir}/quarantine")
-    audit_counts(parsed, lines).write.mode("append").parquet(f"{out_dir}/audit")
+    ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{part}")
+    audit_counts(parsed, lines).write.mode("overwrite").parquet(f"{out_dir}/audit/{part}")
     write_marker(spark, marker, str(batch_id))
 
 
@@ -70,5 +74,11 @@ def stream_feed_files(
     query.awaitTermination()
 
 
+def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """An output of the stream (``audit``, ``quarantine`` or ``raw/<feed>``), all batches."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").drop("batch")
+
+
 def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/audit")
+    """The load audit: one row per consumed file."""
+    return read_output(spark, out_dir, "audit")
