@@ -91,8 +91,14 @@ def test_bulk_load_quarantines_and_audit_adds_up(spark, tmp_path):
     assert sorted((r["file_name"], r["line_no"]) for r in rejected.collect()) == [
         ("appointments_d001_0001.csv", 4), ("appointments_d001_0001.csv", 5), ("doctors_d001_0001.csv", 2)
     ]
-    loaded = spark.read.parquet(f"{out}/raw/appointments")
+    from wardstar.plans.loading import read_loaded
+
+    loaded = read_loaded(spark, out, "appointments")
     assert loaded.count() == 2 and "_load_timestamp" in loaded.columns
+    bulk_load(spark, lines(spark), dt.datetime(2025, 1, 2), out)
+    assert read_loaded(spark, out, "appointments").count() == 2
+    bulk_load(spark, lines(spark), dt.datetime(2025, 1, 3), out)
+    assert read_loaded(spark, out, "appointments").count() == 4
     audit = {r["file_name"]: (r["rows_loaded"], r["rows_rejected"]) for r in load_audit(lines(spark)).collect()}
     assert audit == {
         "appointments_d001_0001.csv": (2, 2),

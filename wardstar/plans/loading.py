@@ -97,24 +97,39 @@ def raw_rows(parsed: DataFrame, feed: str, loaded_at: dt.datetime) -> DataFrame:
     return parsed.where(F.col("accepted") & (F.col("feed") == feed)).select(*cols)
 
 
+def load_id(loaded_at: dt.datetime) -> str:
+    """Folder name of one load inside each raw table, quarantine and audit."""
+    return f"load={loaded_at.strftime('%Y%m%dT%H%M%S%f')}"
+
+
 def bulk_load(spark: SparkSession, lines: DataFrame, loaded_at: dt.datetime, out_dir: str) -> DataFrame:
-    """Append accepted records to ``<out_dir>/raw/<feed>``; quarantine the rest.
+    """Add accepted records to the raw tables under ``out_dir``; quarantine the rest.
 
+    Each load writes its own ``load=<time>`` folder in ``raw/<feed>`` and in
+    ``quarantine`` (so the tables accumulate loads, and rerunning a load that
+    failed part-way replaces its partial output instead of duplicating it).
     The parsed records are written once, partitioned by feed, so each raw table
-    is then filled by reading only its own partition. Returns the quarantine.
+    is filled by reading only its own partition. Feeds without files are
+    skipped. Returns this load's quarantined records.
     """
     out_dir = out_dir.rstrip("/")
-    work = f"{out_dir}/_parsed"
+    part = load_id(loaded_at)
+    work = f"{out_dir}/_parsed/{part}"
     classify(lines).drop("_fields").write.mode("overwrite").partitionBy("feed").parquet(work)
     parsed = spark.read.parquet(work)
     present = {r["feed"] for r in parsed.select("feed").distinct().collect()}
     for feed in FEEDS:
         if feed in present:
-            raw_rows(parsed.where(F.col("feed") == feed), feed, loaded_at).write.mode("append").parquet(
-                f"{out_dir}/raw/{feed}"
+            raw_rows(parsed.where(F.col("feed") == feed), feed, loaded_at).write.mode("overwrite").parquet(
+                f"{out_dir}/raw/{feed}/{part}"
             )
     rejected = parsed.where(~F.col("accepted")).select(
         "file_name", "line_no", "line", F.lit(REJECT_REASON).alias("reason")
     )
-    rejected.write.mode("append").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{part}")
+    return spark.read.parquet(f"{out_dir}/quarantine/{part}")
+
+
+def read_loaded(spark: SparkSession, out_dir: str, feed: str) -> DataFrame:
+    """A raw table filled by :func:`bulk_load`, all loads together."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/raw/{feed}").drop("load")
