@@ -159,3 +159,39 @@ def test_folder_level_prunes_files(spark, data_root, tmp_path):
     assert "PartitionFilters: [isnotnull(visit_year" in plan
     report = clustering_report({"fact_visits": (back, ["visit_year", "visit_month"])}).collect()
     assert len(report) == files and not any(r["overlaps_other"] for r in report)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_bulk_load_and_audit_match_brute_force(spark, data_root, folder, tmp_path):
+    import datetime as dt
+    import re
+
+    from wardstar.plans.loading import bulk_load, read_loaded
+
+    d = f"{data_root}/{folder}"
+    table = read_table(spark, d, "feed_files")
+    lines = table.collect()
+    feed_of = re.compile(r"^(patients|doctors|departments|appointments|lab_results|billing)_d[0-9]+_[0-9]+\.csv$")
+    headers = {r["file_name"]: len(split_fields(r["line"])[0]) for r in lines if r["line_no"] == 1}
+    want_rejected, want_audit, want_loaded = set(), {}, {}
+    for r in lines:
+        m = feed_of.match(r["file_name"])
+        if not m:
+            continue
+        want_audit.setdefault(r["file_name"], [m.group(1), 0, 0])
+        if r["line_no"] == 1:
+            continue
+        fields, bad = split_fields(r["line"])
+        if len(fields) == headers[r["file_name"]] and not bad:
+            want_audit[r["file_name"]][1] += 1
+            want_loaded[m.group(1)] = want_loaded.get(m.group(1), 0) + 1
+        else:
+            want_audit[r["file_name"]][2] += 1
+            want_rejected.add((r["file_name"], r["line_no"], r["line"]))
+    audit = {r["file_name"]: [r["feed"], r["rows_loaded"], r["rows_rejected"]] for r in jobs.load_audit(spark, d).collect()}
+    assert audit == want_audit
+    out = str(tmp_path / "load")
+    rejected = bulk_load(spark, table, dt.datetime(2025, 1, 2), out)
+    assert {(r["file_name"], r["line_no"], r["line"]) for r in rejected.collect()} == want_rejected
+    for feed, n in want_loaded.items():
+        assert read_loaded(spark, out, feed).count() == n, feed
