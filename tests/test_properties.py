@@ -118,3 +118,20 @@ def test_csv_round_trip_is_exact(spark, tmp_path_factory, rows):
     df = spark.createDataFrame(rows, "a string, b string, c string")
     back = export_round_trip(spark, df, str(tmp_path_factory.mktemp("csv")))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(KEYS, VALS, st.one_of(st.none(), st.integers(-3, 3)), VALS), min_size=1, max_size=30))
+def test_keep_first_keeps_typed_columns(spark, rows):
+    df = spark.createDataFrame(rows, "k string, created_at string, n int, b string")
+    got = sorted(map(tuple, keep_first(df, "k", ["created_at"]).collect()), key=repr)
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r[0], []).append(r)
+
+    def key(r):
+        return tuple((0, "") if v is None else (1, str(v)) for v in (r[1], r[2], r[3]))
+
+    want = sorted((min(g, key=key) for g in groups.values()), key=repr)
+    assert got == want
+    assert keep_first(df, "k", ["created_at"]).schema == df.schema
