@@ -136,3 +136,12 @@ def test_stream_feed_files_replay_and_restart(spark, tmp_path):
     load_batch(spark, lines, dt.datetime(2025, 1, 2), out, 99)
     assert read_output(spark, out, "raw/appointments").where("visit_id = 'V7'").count() == 1
     assert read_output(spark, out, "quarantine").count() == 1
+
+
+def test_gzip_chunks_read_back(spark, tmp_path):
+    df = spark.createDataFrame([(str(i), f"note, {i}") for i in range(30)], "id string, note string")
+    rows_, files = write_chunks(spark, df.repartition(2), str(tmp_path / "gz"), max_rows=10, compression="gzip")
+    names = [p.name for p in (tmp_path / "gz").iterdir() if p.name.startswith("part-")]
+    assert rows_ == 30 and files >= 3 and all(n.endswith(".csv.gz") for n in names)
+    back = spark.read.option("header", "true").csv(str(tmp_path / "gz"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
