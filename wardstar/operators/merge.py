@@ -49,13 +49,16 @@ def upsert(
     update_cols: Sequence[str],
     seq: str = "change_id",
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    few_keys: bool | None = None,
 ) -> DataFrame:
     """Merge ``changes`` (table columns plus ``seq``) into ``table`` on ``key``.
 
     Matched rows take ``update_cols`` from the key's latest change, even when
     null; other columns stay. Unknown keys are inserted once: all columns from
     the first change, ``update_cols`` from the last. Changes with a null key
-    are ignored.
+    are ignored. ``few_keys`` tells that the batch is known to have at most
+    ``max_broadcast_keys`` keys (for example from a bounded count of its raw
+    rows); when not given, the reduced batch is counted.
     """
     table = with_bookkeeping(table)
     data_cols = [c for c in table.columns if c not in (FIRST, LAST)]
@@ -65,7 +68,9 @@ def upsert(
         F.min(F.struct(F.col(seq).alias("_s"), *[F.col(c) for c in fixed_cols])).alias("_first"),
         F.max(F.struct(F.col(seq).alias("_s"), *[F.col(c) for c in update_cols])).alias("_last"),
     )
-    if per_key.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys:
+    if few_keys is None:
+        few_keys = per_key.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys
+    if few_keys:
         return _upsert_broadcast(table, per_key, key, data_cols, update_cols)
     return _upsert_shuffle(table, per_key, key, data_cols, update_cols)
 

@@ -27,8 +27,15 @@ def typed_changes(raw_changes: DataFrame) -> DataFrame:
 
 
 def merge_appointments(target: DataFrame, raw_changes: DataFrame, keep_bookkeeping: bool = False) -> DataFrame:
-    """Merge raw appointment changes into staged appointments by visit id."""
-    merged = upsert(target, typed_changes(raw_changes), "visit_id", UPDATED, CHANGE_ID)
+    """Merge raw appointment changes into staged appointments by visit id.
+
+    The number of raw change rows bounds the number of visit ids, so a cheap
+    limit-bounded count of them decides whether the batch can be broadcast.
+    """
+    from wardstar.operators.merge import MAX_BROADCAST_KEYS
+
+    few = raw_changes.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS
+    merged = upsert(target, typed_changes(raw_changes), "visit_id", UPDATED, CHANGE_ID, few_keys=few)
     return merged if keep_bookkeeping else without_bookkeeping(merged)
 
 
