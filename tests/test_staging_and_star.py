@@ -93,3 +93,10 @@ def test_dim_date_first_sunday(spark):
     r = marts.dim_date(spark).where(F.col("date_key") == 20210103).first()
     assert (r["day_name"], r["day_of_week"], r["week_of_year"], r["is_weekend"]) == ("Sun", 0, 53, True)
     assert marts.dim_date(spark).count() == 1461
+
+
+def test_dim_date_matches_reference_sql(spark, sf001):
+    from tests.compare import assert_same
+    from wardstar.plans.marts import DIM_DATE_SQL
+
+    assert_same(marts.dim_date(spark), sf001, DIM_DATE_SQL)

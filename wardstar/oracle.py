@@ -26,7 +26,7 @@ def statements() -> dict[str, str]:
         name: _star(f"SELECT * FROM {name}")
         for name in (
             "stg_patients", "stg_doctors", "stg_departments", "stg_appointments", "stg_lab_results", "stg_billing",
-            "dim_patient", "dim_doctor", "dim_department", "dim_date", "fact_visits", "fact_billing",
+            "dim_patient", "dim_doctor", "dim_department", "fact_visits", "fact_billing",
             "fact_lab_results",
         )
     }
