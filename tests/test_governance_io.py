@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tests.rows import raw
 from wardstar.operators.governance import access_map, apply_masks, filter_rows
 from wardstar.plans.export import export_round_trip, write_chunks
 from wardstar.plans.loading import bulk_load, load_audit, raw_scan, typed_scan

@@ -6,7 +6,6 @@ import unicodedata
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from wardstar.functions import title_case
 from wardstar.operators.dedup import keep_first
