@@ -134,3 +134,40 @@ def test_keep_first_keeps_typed_columns(spark, rows):
     want = sorted((min(g, key=key) for g in groups.values()), key=repr)
     assert got == want
     assert keep_first(df, "k", ["created_at"]).schema == df.schema
+
+
+DAILY_CHANGE = st.tuples(
+    st.integers(1, 60), st.sampled_from(["V1", "V2", "V8", "V9"]), st.sampled_from(["Completed", "Pending", None]),
+    st.integers(1, 4), st.sampled_from(["10", "20"]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(DAILY_CHANGE, min_size=1, max_size=12, unique_by=lambda c: c[0]))
+def test_daily_snapshots_equal_merge_of_arrivals(spark, tmp_path_factory, changes):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tests.rows import raw
+    from wardstar.operators.history import read_snapshot
+    from wardstar.plans import staging
+    from wardstar.plans.changes import id_day, merge_appointments, publish_daily_snapshots
+
+    target = staging.stage_appointments(raw(spark, "appointments", [
+        {"visit_id": "V1", "status": "Pending", "duration_minutes": "30"},
+        {"visit_id": "V2", "status": "Pending", "duration_minutes": "40"},
+    ]))
+    rows = [
+        (cid, v, "P1", "D1", "x", "2024-01-01", "OPD", "A", "d", s, dur, "N", None, dt.datetime(2025, 2, day, 1, 0))
+        for cid, v, s, day, dur in changes
+    ]
+    schema = ("change_id bigint, visit_id string, patient_id string, doctor_id string, department string, "
+              "visit_date string, visit_type string, diagnosis_code string, diagnosis_desc string, status string, "
+              "duration_minutes string, follow_up_needed string, created_at string, _load_timestamp timestamp_ntz")
+    ch = spark.createDataFrame(rows, schema)
+    root = str(tmp_path_factory.mktemp("snaps"))
+    for sid in publish_daily_snapshots(spark, target, ch, root):
+        want = merge_appointments(target, ch.where(F.to_date("_load_timestamp") <= F.lit(id_day(sid))))
+        got = read_snapshot(spark, root, sid).drop("_first_change", "_last_change")
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), sid
