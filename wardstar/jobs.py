@@ -718,3 +718,8 @@ def doctor_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed and paid amounts per doctor and visit month."""
     s = _star(spark, data_dir)
     return reports.doctor_revenue_monthly(s["fact_billing"], s["stg_appointments"])
+
+
+def no_show_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-show share by department and visit weekday."""
+    return reports.no_show_rate_by_weekday(_star(spark, data_dir)["fact_visits"])

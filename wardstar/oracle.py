@@ -48,6 +48,7 @@ def statements() -> dict[str, str]:
             "revenue_by_department_quarter": _star(reports.REVENUE_BY_DEPARTMENT_QUARTER_SQL),
             "readmission_within_30_days": _star(reports.READMISSION_WITHIN_30_DAYS_SQL),
             "doctor_revenue_monthly": _star(reports.DOCTOR_REVENUE_MONTHLY_SQL),
+            "no_show_rate_by_weekday": _star(reports.NO_SHOW_RATE_BY_WEEKDAY_SQL),
             "check_not_null": integrity.CHECK_NOT_NULL_SQL,
             "check_unique": integrity.CHECK_UNIQUE_SQL,
             "check_accepted_values": integrity.CHECK_ACCEPTED_VALUES_SQL,

@@ -414,3 +414,21 @@ SELECT l.doctor_id, l.visit_year, l.visit_month, count(*) AS bills, sum(b.total_
        sum(b.total_amount) FILTER (WHERE b.paid_flag = 1) AS paid
 FROM fact_billing b LEFT JOIN latest l ON b.visit_id = l.visit_id
 GROUP BY l.doctor_id, l.visit_year, l.visit_month"""
+
+
+def no_show_rate_by_weekday(fact_visits: DataFrame) -> DataFrame:
+    """No-show share by department and visit weekday, to plan overbooking.
+
+    Visits without a date form their own weekday group (null).
+    """
+    return (
+        fact_visits.groupBy("department_key", "visit_day_name")
+        .agg(F.count(F.lit(1)).alias("visits"), F.count_if(F.col("status") == "No-Show").alias("no_shows"))
+        .withColumn("no_show_rate", F.col("no_shows") / F.col("visits"))
+    )
+
+
+NO_SHOW_RATE_BY_WEEKDAY_SQL = """
+SELECT department_key, visit_day_name, count(*) AS visits, count(*) FILTER (WHERE status = 'No-Show') AS no_shows,
+       count(*) FILTER (WHERE status = 'No-Show') / count(*) AS no_show_rate
+FROM fact_visits GROUP BY department_key, visit_day_name"""
