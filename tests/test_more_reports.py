@@ -42,3 +42,22 @@ def test_readmission_counts_later_visits_only(spark):
     got = {r["department"]: (r["completed_visits"], r["readmissions"]) for r in reports.readmission_within_30_days(visits).collect()}
     assert got == {"A": (4, 2)}
     assert dt.date(2024, 1, 31) - dt.date(2024, 1, 1) == dt.timedelta(days=30)
+
+
+def test_distinct_patient_estimate_on_a_large_month(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up visits: one month with 20,000 patients (each seen twice), one small month.
+    big = spark.range(40_000).select(
+        F.lit(2024).alias("visit_year"), F.lit(3).alias("visit_month"),
+        F.format_string("P%09d", F.col("id") % 20_000).alias("patient_id"),
+    )
+    small = spark.range(700).select(
+        F.lit(2024).alias("visit_year"), F.lit(4).alias("visit_month"),
+        F.format_string("P%09d", F.col("id")).alias("patient_id"),
+    )
+    nulls = spark.createDataFrame([(None, None, "P1"), (2024, 4, None)], "visit_year int, visit_month int, patient_id string")
+    got = {(r[0], r[1]): r[2] for r in reports.approx_distinct_patients_by_month(big.unionByName(small).unionByName(nulls)).collect()}
+    assert abs(got[(2024, 3)] - 20_000) <= 0.05 * 20_000
+    assert got[(2024, 4)] == 700.0
+    assert got[(None, None)] == 1.0
