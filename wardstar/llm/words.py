@@ -64,11 +64,17 @@ def blocks(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
 
 
 class Words(NamedTuple):
-    """Words of a block of texts, in order; text ``i`` owns ``first[i]:first[i + 1]``."""
+    """Words of a block of texts, in order; text ``i`` owns ``first[i]:first[i + 1]``.
+
+    ``text`` has the text of each word; word ``k`` is ``data[starts[k]:ends[k]]``.
+    """
 
     hashes: np.ndarray
     text: np.ndarray
     first: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def split_words(texts: list[bytes]) -> Words:
@@ -82,7 +88,7 @@ def split_words(texts: list[bytes]) -> Words:
     hashes = mixed((sums[ends] - sums[starts]) * down[starts])
     bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
     first = np.searchsorted(starts, bounds)
-    return Words(hashes, np.repeat(np.arange(len(texts)), np.diff(first)), first)
+    return Words(hashes, np.repeat(np.arange(len(texts)), np.diff(first)), first, data, starts + 1, ends + 1)
 
 
 def shingles(words: Words, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
