@@ -1,91 +1,127 @@
-"""Fast token ids for the tokenizers library: every distinct word is encoded once per worker."""
+"""Fast token ids for the tokenizers library: every distinct word is encoded once per worker.
+
+Made for tokenizers that ignore case and white space and split texts into runs of
+letters, single digits and runs of punctuation, such as ``word_bpe_49k.json``. Such a
+run has the same ids wherever it stands. Texts are therefore cut into runs and looked up
+with numpy, many at once, and only new runs go through the library. Between
+spaces, whatever holds an apostrophe, a control character or a character beyond the
+Latin letters goes through the library as a whole.
+"""
 
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 
-#: Letters whose lower case is one letter, and ASCII punctuation but the apostrophe. The tokenizer
-#: splits such a chunk exactly between the two, so both parts can be encoded on their own.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-_CACHE_ENTRIES = 400_000
-_LONGEST_CACHED = 64
+from wardstar.llm import words
 
+_CACHED = 1_000_000
+_SPACE, _LETTER, _DIGIT, _MARK, _WHOLE = range(5)
+
+_KIND = np.full(256, _WHOLE, np.uint8)
+_KIND[33:127] = _MARK
+_KIND[48:58] = _DIGIT
+_KIND[65:91] = _KIND[97:123] = _LETTER
+_KIND[[9, 10, 11, 12, 13, 32]] = _SPACE
+_KIND[39] = _WHOLE
+
+
+def _runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case bytes of a block, and the kind of run each byte belongs to."""
+    kind, lower = _KIND[data], data + 32 * ((data >= 65) & (data <= 90)).astype(np.uint8)
+    # Latin letters of two bytes: 195, then 128 to 191 without the signs for times and divided by.
+    lead = np.flatnonzero(data[:-1] == 195)
+    second = data[lead + 1]
+    lead, second = lead[(second != 151) & (second != 183)], second[(second != 151) & (second != 183)]
+    kind[lead] = kind[lead + 1] = _LETTER
+    lower[lead[second < 159] + 1] += 32
+    kind[:-1][(data[:-1] == 60) & (data[1:] == 124)] = _WHOLE  # special tokens begin with <|
+    odd = np.flatnonzero(kind == _WHOLE)
+    if len(odd):
+        spaces = np.flatnonzero(kind == _SPACE)
+        for k in np.unique(np.searchsorted(spaces, odd)):
+            at = slice(spaces[k - 1] + 1, spaces[k])
+            kind[at], lower[at] = _WHOLE, data[at]
+    return lower, kind
 
-class Encoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit integers.
 
-    For tokenizers that drop white space and split words from punctuation, such as
-    ``word_bpe_49k.json``: the ids of a text are then the ids of its chunks between
-    spaces and line ends, one after the other. Chunks and words that were seen
-    before come from two bounded caches; everything unusual goes to the library as it is.
-    """
+class Encoder:
+    """Token ids of whole texts, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
+        # For lower-case words between spaces, which need no other preparation.
+        self.for_words = Tokenizer.from_file(path)
+        self.for_words.normalizer = normalizers.Sequence([])
+        self.for_words.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _raw(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn_words(self, new: list[str]) -> None:
-        """Encode words of letters only, many in one call; each ends at a token that closes a word."""
-        for k in range(0, len(new), 500):
-            run = new[k : k + 500]
-            ids = np.frombuffer(self._raw([" ".join(run)])[0], "<u4")
-            cuts = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
-            if len(cuts) != len(run) + 1:
-                self.words.update(zip(run, self._raw(run), strict=True))
-                continue
-            data = ids.tobytes()
-            self.words.update((w, data[4 * i : 4 * j]) for w, i, j in zip(run, cuts, cuts[1:], strict=False))
-
-    def _learn(self, new: set[str]) -> None:
-        plain, other = [], []
-        for chunk in new:
-            parts = _PLAIN.fullmatch(chunk)
-            if parts:
-                plain.append((chunk, parts[1].lower(), parts[2]))
-            else:
-                other.append(chunk)
-        if len(self.words) > _CACHE_ENTRIES:
-            self.words.clear()
-        self._learn_words(list({word for _, word, _ in plain} - self.words.keys()))
-        tails = list({tail for _, _, tail in plain if tail} - self.words.keys())
-        self.words.update(zip(tails, self._raw(tails), strict=True))
-        self.words[""] = b""
-        self.chunks.update((chunk, self.words[word] + self.words[tail]) for chunk, word, tail in plain)
-        self.chunks.update(zip(other, self._raw(other), strict=True))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def _encoded(self, runs: list[bytes], of_letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new runs, one after the other, and how many each has."""
+        sizes, parts = np.zeros(len(runs), np.int64), []
+        letters, others = np.flatnonzero(of_letters), np.flatnonzero(~of_letters)
+        for k in range(0, len(letters), 500):
+            joined = b" ".join([runs[i] for i in letters[k : k + 500]]).decode()
+            ids = np.array(self.for_words.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            sizes[letters[k : k + 500]] = np.diff(np.flatnonzero(self.closes[ids]), prepend=-1)
+            parts.append(ids)
+        found = self.tokenizer.encode_batch_fast([runs[i].decode() for i in others], add_special_tokens=False)
+        sizes[others] = [len(e.ids) for e in found]
+        parts += [np.array(e.ids, "<u4") for e in found]
+        order = np.concatenate([letters, others])
+        at = np.zeros(len(runs), np.int64)
+        at[order] = np.cumsum(sizes[order]) - sizes[order]
+        self.ids, at = np.concatenate([self.ids, *parts]), at + len(self.ids)
+        return at, sizes
+
+    def _block(self, texts: list[bytes]) -> list[bytes]:
+        raw = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
+        lower, kind = _runs(raw)
+        edges = np.flatnonzero(kind[1:] != kind[:-1]) + 1
+        starts = edges[kind[edges] != _SPACE]
+        ends = edges[np.searchsorted(edges, starts) + 1] if len(starts) else starts
+        hashes = words.range_hashes(lower, starts, ends)
+        seen, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > _CACHED:
+            self._forget()
+        place = np.searchsorted(self.hashes, seen)
+        new = np.append(self.hashes, np.uint64(0))[place] != seen
+        new |= place == len(self.hashes)
+        if new.any():
+            data = lower.tobytes()
+            at, sizes = self._encoded([data[starts[k] : ends[k]] for k in first[new]], kind[starts[first[new]]] == _LETTER)
+            self.at, self.sizes = np.insert(self.at, place[new], at), np.insert(self.sizes, place[new], sizes)
+            self.hashes = np.insert(self.hashes, place[new], seen[new])
+            place = np.searchsorted(self.hashes, seen)
+        at, sizes = self.at[place][which], self.sizes[place][which]
+        total = np.cumsum(sizes)
+        ids = self.ids[np.repeat(at - total + sizes, sizes) + np.arange(total[-1] if len(total) else 0)].tobytes()
+        bounds = np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts]) + 1)
+        bounds = (4 * np.append(0, total)[bounds]).tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
+
+    def encode(self, texts: list[str | bytes | None]) -> list[bytes]:
         """Ids of each text; none for a null text."""
-        out = []
-        for k in range(0, len(texts), 200):
-            run = [(t or "").replace("\n", " ").split(" ") for t in texts[k : k + 200]]
-            if len(self.chunks) > _CACHE_ENTRIES:
-                self.chunks.clear()
-            new = set().union(*run) - self.chunks.keys()
-            if new:
-                self._learn(new)
-            out += [b"".join([self.chunks[c] for c in chunks]) for chunks in run]
-            for long in (c for c in new if len(c) > _LONGEST_CACHED):
-                del self.chunks[long]
-        return out
+        data = [t.encode() if isinstance(t, str) else t for t in texts]
+        return [ids for _, run in words.blocks(data) for ids in self._block(run)]
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str, special_as_text: bool = False) -> Encoder:
-    """One encoder per worker process, so its caches last from task to task."""
+    """One encoder per worker process, so what it has seen lasts from task to task."""
     return Encoder(path, special_as_text)

@@ -102,8 +102,8 @@ def packed(docs: DataFrame, tokenizer_path: str, end_id: int = 2, size: int = SE
         windows, encode, batch = Windows(size, n_open, _first_id(0)), encoder(tokenizer_path).encode, None
         for batch in batches:
             text = batch.column("text")
-            for k in range(0, len(batch), 500):
-                for doc, ids in zip(batch.column("doc_id")[k : k + 500].to_pylist(), encode(text[k : k + 500].to_pylist()), strict=True):
+            for k in range(0, len(batch), 2000):
+                for doc, ids in zip(batch.column("doc_id")[k : k + 2000].to_pylist(), encode(text[k : k + 2000].to_pylist()), strict=True):
                     windows.place(doc, 0, ids + end, len(ids) // 4 + 1)
                 yield windows.taken(batch)
         if batch is not None:
@@ -121,7 +121,7 @@ def packed(docs: DataFrame, tokenizer_path: str, end_id: int = 2, size: int = SE
             yield windows.taken(batch)
 
     schema = f"doc_id {doc_type}, {_SCHEMA}"
-    pieces = saved(docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(pack, schema), "pieces", "zstd")
+    pieces = saved(docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(pack, schema), "pieces", "zstd")
     rest = pieces.where("not closed").withColumn("group", F.shiftright("sequence_id", 32) / MERGED_PARTITIONS)
     rest = rest.repartition(F.floor("group")).sortWithinPartitions("sequence_id", "offset").drop("group")
     return pieces.where("closed").unionByName(rest.mapInArrow(merge, schema)).drop("closed")

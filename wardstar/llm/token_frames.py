@@ -106,16 +106,16 @@ def write_documents(docs: DataFrame, folder: str, tokenizer_path: str, end_id: i
 
         def contents() -> Iterator[tuple[int | None, bytes]]:
             for batch in batches:
-                for k in range(0, len(batch), 500):
-                    ids = encode(batch.column("text")[k : k + 500].to_pylist())
-                    yield from zip(batch.column("doc_id")[k : k + 500].to_pylist(), (x + end for x in ids), strict=True)
+                for k in range(0, len(batch), 2000):
+                    ids = encode(batch.column("text")[k : k + 2000].to_pylist())
+                    yield from zip(batch.column("doc_id")[k : k + 2000].to_pylist(), (x + end for x in ids), strict=True)
 
         n, size = write_file(path, contents())
         yield pa.RecordBatch.from_pydict({"path": [path], "part": pa.array([part], pa.int32()), "documents": [n], "tokens": [size // 4]})
 
     store, place = fs.FileSystem.from_uri(target)
     store.create_dir(place)
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = saved(ordered.mapInArrow(write, "path string, part int, documents long, tokens long"), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

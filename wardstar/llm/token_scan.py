@@ -41,8 +41,8 @@ def write_flat_files(docs: DataFrame, folder: str, tokenizer_path: str, separato
         attempt = f"{place}.{context.taskAttemptId()}"
         with store.open_output_stream(attempt) as out:
             for batch in batches:
-                for k in range(0, len(batch), 500):
-                    for ids in encode(batch.column("text")[k : k + 500].to_pylist()):
+                for k in range(0, len(batch), 2000):
+                    for ids in encode(batch.column("text")[k : k + 2000].to_pylist()):
                         out.write(np.frombuffer(ids, "<u4").astype("<u2").tobytes() + end)
                 ordinals = pa.array(np.arange(n, n + len(batch)))
                 n += len(batch)
@@ -52,7 +52,7 @@ def write_flat_files(docs: DataFrame, folder: str, tokenizer_path: str, separato
     store, place = fs.FileSystem.from_uri(target)
     store.create_dir(place)
     schema = "path string, ordinal long, doc_id " + docs.schema["doc_id"].dataType.simpleString()
-    return saved(docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(write, schema), "document-order")
+    return saved(docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(write, schema), "document-order")
 
 
 def document_lengths(spark: SparkSession, folder: str, separator: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:

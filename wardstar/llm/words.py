@@ -20,7 +20,7 @@ BLOCK_TEXTS = 4096
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) & (_BYTES < 128)
 IN_WORD = _LETTER | ((_BYTES >= 48) & (_BYTES <= 57)) | (_BYTES >= 128)
-_CODES = np.random.default_rng(2024).integers(1, 1 << 63, 256, dtype=np.uint64)
+_PLAIN, _CODES = np.random.default_rng(2024).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 _CODES[65:91] = _CODES[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -40,7 +40,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_CACHED = BLOCK_BYTES + BLOCK_TEXTS + 2
+_CACHED = BLOCK_BYTES + BLOCK_TEXTS + 3
 _UP, _DOWN = _powers(_BASE, _CACHED), _powers(_BASE_INVERSE, _CACHED)
 
 
@@ -63,6 +63,14 @@ def blocks(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, run
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the bytes from each start to its end; ``codes`` replaces the value of each byte."""
+    up, down = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_PLAIN if codes is None else codes)[data] * up[:-1], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
 class Words(NamedTuple):
     """Words of a block of texts, in order; text ``i`` owns ``first[i]:first[i + 1]``.
 
@@ -82,13 +90,11 @@ def split_words(texts: list[bytes]) -> Words:
     data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
     inside = IN_WORD[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[0::2], edges[1::2]
-    up, down = powers(len(data))
-    sums = np.cumsum(_CODES[data] * up, dtype=np.uint64)
-    hashes = mixed((sums[ends] - sums[starts]) * down[starts])
+    starts, ends = edges[0::2] + 1, edges[1::2] + 1
+    hashes = range_hashes(data, starts, ends, _CODES)
     bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
-    first = np.searchsorted(starts, bounds)
-    return Words(hashes, np.repeat(np.arange(len(texts)), np.diff(first)), first, data, starts + 1, ends + 1)
+    first = np.searchsorted(starts, bounds + 1)
+    return Words(hashes, np.repeat(np.arange(len(texts)), np.diff(first)), first, data, starts, ends)
 
 
 def shingles(words: Words, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
