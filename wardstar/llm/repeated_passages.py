@@ -26,8 +26,9 @@ PASSAGE_BYTES = 400
 ANCHOR_BYTES = 48
 #: Text whose suffixes are sorted at once, about.
 SORTED_BYTES = 1 << 18
-#: Strings with more different segments than this have their windows counted by Spark instead of sorted in one task.
-MOST_VARIANTS = 256
+#: Segments of one string that are sorted in one task, at most: 2.4 MB of text. Where a string has
+#: more, Spark counts the hashes of all their windows instead, which any number of tasks can share.
+MOST_VARIANTS = 4096
 _LONGEST_SLICE = 1 << 23
 
 
@@ -45,7 +46,11 @@ def suffix_order(text: bytes, depth: int = PASSAGE_BYTES) -> np.ndarray:
     turns = np.append(np.flatnonzero(data[1:] != data[:-1]), n - 1)
     rises = np.append(data[turns[:-1] + 1] > data[turns[:-1]], False)
     direct = np.repeat(rises, np.diff(np.concatenate([[-1], turns])))
-    ordered = np.array(sorted(np.flatnonzero(direct).tolist(), key=lambda i: text[i : i + depth]), np.int64)
+    ordered = np.flatnonzero(direct)
+    pairs = data[ordered].astype(np.uint16) * 256 + data[ordered + 1]
+    ordered, pairs = ordered[np.argsort(pairs, kind="stable")], np.sort(pairs)
+    buckets = np.split(ordered, np.flatnonzero(pairs[1:] != pairs[:-1]) + 1)
+    ordered = np.array([i for bucket in buckets for i in sorted(bucket.tolist(), key=lambda i: text[i : i + depth])], np.int64)
     bounds = np.searchsorted(data[ordered], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[data[-1]].append(np.array([n - 1]))
