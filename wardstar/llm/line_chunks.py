@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from wardstar.llm.storage import free_name, saved, text_key
 
 #: One line in so many, on average, closes a chunk.
-LINES_PER_CHUNK = 2
+LINES_PER_CHUNK = 3
 #: Independent ways to cut a text; a passage edge missed by one is often caught by another.
-CUTS = 2
+CUTS = 4
 #: Shorter chunks repeat by chance in unrelated texts.
 SHORTEST_CHUNK = 100
 

@@ -78,9 +78,9 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in words.blocks(batch.column("text").to_pylist()):
             split = words.split_words(texts)
             at, hashes = words.shingles(split)
-            bag = words.counted(split.text[at], hashes)
+            text, bag, counts = words.counted(split.text[at], hashes)
             has_words.append(np.diff(split.first) > 0)
-            keys.append(band_keys(signatures(*bag, len(texts)))[has_words[-1]].ravel())
+            keys.append(band_keys(signatures(text, bag << np.uint64(12), counts, len(texts)))[has_words[-1]].ravel())
         if keys:
             ends = np.cumsum(np.concatenate([[0], np.concatenate(has_words) * BANDS]))
             bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))

@@ -112,7 +112,10 @@ def shingles(words: Words, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.
 
 
 def counted(group: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (group, hash) pairs with their counts; groups are below 4,096, hashes keep 52 bits."""
+    """Distinct (group, hash) pairs: group, key and count of each.
+
+    A key holds the group, which is below 4,096, above the 52 bits that are kept of the hash.
+    """
     keys = np.sort((group.astype(np.uint64) << np.uint64(52)) | (hashes >> np.uint64(12)))
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     counts = np.diff(np.append(first, len(keys)))
