@@ -30,7 +30,7 @@ def test_lab_turnaround_by_test(spark):
     assert abs(row["avg_days"] - 8 / 3) < 1e-9
 
 
-def test_readmission_counts_later_visits_only(spark):
+def test_readmission_counts_later_completed_visits_only(spark):
     visits = staging.stage_appointments(raw(spark, "appointments", [
         {"visit_id": "V1", "patient_id": "P1", "department": "A", "visit_date": "2024-01-01", "status": "Completed"},
         {"visit_id": "V2", "patient_id": "P1", "department": "A", "visit_date": "2024-01-01", "status": "Completed"},
@@ -38,9 +38,15 @@ def test_readmission_counts_later_visits_only(spark):
         {"visit_id": "V4", "patient_id": "P2", "department": "A", "visit_date": "2024-01-01", "status": "Completed"},
         {"visit_id": "V5", "patient_id": "P2", "department": "A", "visit_date": "2024-02-01", "status": "Completed"},
         {"visit_id": "V6", "patient_id": None, "department": "A", "visit_date": "2024-02-01", "status": "Completed"},
+        {"visit_id": "V7", "patient_id": "P3", "department": "C", "visit_date": "2024-03-01", "status": "Completed"},
+        {"visit_id": "V8", "patient_id": "P3", "department": "C", "visit_date": "2024-03-31", "status": "Completed"},
+        {"visit_id": "V9", "patient_id": "P4", "department": "D", "visit_date": "2024-03-01", "status": "Completed"},
+        {"visit_id": "V9", "patient_id": "P4", "department": "D", "visit_date": "2024-03-05", "status": "Completed"},
+        {"visit_id": "V10", "patient_id": "P000000000", "department": "E", "visit_date": "2024-03-01", "status": "Completed"},
+        {"visit_id": "V11", "patient_id": "P000000000", "department": "E", "visit_date": "2024-03-02", "status": "Completed"},
     ]))
     got = {r["department"]: (r["completed_visits"], r["readmissions"]) for r in reports.readmission_within_30_days(visits).collect()}
-    assert got == {"A": (4, 2)}
+    assert got == {"A": (4, 0), "C": (2, 1), "D": (1, 0)}
     assert dt.date(2024, 1, 31) - dt.date(2024, 1, 1) == dt.timedelta(days=30)
 
 
@@ -61,3 +67,17 @@ def test_distinct_patient_estimate_on_a_large_month(spark):
     assert abs(got[(2024, 3)] - 20_000) <= 0.05 * 20_000
     assert got[(2024, 4)] == 700.0
     assert got[(None, None)] == 1.0
+
+
+def test_lab_review_backlog_by_month(spark):
+    labs = staging.stage_labs(raw(spark, "lab_results", [
+        {"lab_id": "L1", "department": "A", "test_date": "2024-12-31", "is_abnormal": "Y"},
+        {"lab_id": "L1", "department": "A", "test_date": "2024-12-31", "is_abnormal": "Y"},
+        {"lab_id": "L2", "department": "A", "test_date": "2024-12-01", "is_abnormal": "N"},
+        {"lab_id": "L3", "department": "A", "test_date": "2024-12-01", "reviewed_by": "D1"},
+        {"lab_id": "L3", "department": "A", "test_date": "2024-12-01"},
+        {"lab_id": "L4", "department": None, "test_date": None},
+        {"lab_id": "L5", "department": "B", "test_date": "2025-02-01"},
+    ]))
+    got = {tuple(r) for r in reports.lab_review_backlog(labs).collect()}
+    assert got == {("A", 1, 2, 1, dt.date(2024, 12, 1)), (None, None, 1, 0, None), ("B", -1, 1, 0, dt.date(2025, 2, 1))}

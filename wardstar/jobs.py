@@ -708,6 +708,11 @@ def readmission_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.readmission_within_30_days(stg_appointments(spark, data_dir))
 
 
+def lab_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab tests waiting for a doctor's review, by department and age."""
+    return reports.lab_review_backlog(stg_lab_results(spark, data_dir))
+
+
 def lab_turnaround_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from the visit to its lab test, by department and test."""
     s = _star(spark, data_dir)

@@ -19,16 +19,18 @@ def write_clustered(
 ) -> tuple[int, int]:
     """Write ``df`` range-partitioned and sorted by ``keys`` (nulls first).
 
-    Range partitioning puts each key value in exactly one partition and the
-    partitions in key order, so file key ranges meet at most at a boundary and
-    key filters skip data through Parquet min/max statistics. ``folder_key``
+    Range partitioning keeps the partitions in key order, so file key ranges meet
+    at most at a boundary and key filters skip data through Parquet min/max
+    statistics. Rows with equal keys are further ordered by a hash of the row, so a
+    value that owns many rows spreads over several partitions. ``folder_key``
     (the leading key, with few values) also becomes a folder level, so a
     filter on it skips whole files before any is opened. Without a partition
     count, Spark's shuffle setting applies and AQE merges small neighbouring
     ranges. Returns (rows, files) of what was written.
     """
     order = [F.asc_nulls_first(k) for k in keys]
-    parts = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tie = F.xxhash64(*df.columns)
+    parts = df.repartitionByRange(partitions, *order, tie) if partitions else df.repartitionByRange(*order, tie)
     writer = parts.sortWithinPartitions(*order).write.mode("overwrite")
     if folder_key:
         writer = writer.partitionBy(folder_key)

@@ -10,10 +10,9 @@ whatever the batch boundaries, replays or arrival order.
 
 The batch is first reduced to one row per key with ``min``/``max`` over
 structs, which Spark combines map-side, so a key changed millions of times
-is cheap. When the reduced batch provably has few keys it is broadcast: rows
-are updated by a map-side join over the table and new keys are found by a
-semi join on the table's key column, so the table itself is never shuffled.
-Larger batches use one full outer join.
+is cheap. The reduced batch is written to shared storage, so Spark knows its
+size: rows are updated by a left join and new keys found by an anti join, and a
+small batch is broadcast without shuffling the table.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.session import stored
+
 FIRST = "_first_change"
 LAST = "_last_change"
 
@@ -38,27 +39,19 @@ def without_bookkeeping(table: DataFrame) -> DataFrame:
     return table.drop(FIRST, LAST)
 
 
-# Batches reduced to at most this many keys are broadcast (one row per key).
-MAX_BROADCAST_KEYS = 1_000_000
-
-
 def upsert(
     table: DataFrame,
     changes: DataFrame,
     key: str,
     update_cols: Sequence[str],
     seq: str = "change_id",
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
-    few_keys: bool | None = None,
 ) -> DataFrame:
     """Merge ``changes`` (table columns plus ``seq``) into ``table`` on ``key``.
 
     Matched rows take ``update_cols`` from the key's latest change, even when
     null; other columns stay. Unknown keys are inserted once: all columns from
     the first change, ``update_cols`` from the last. Changes with a null key
-    are ignored. ``few_keys`` tells that the batch is known to have at most
-    ``max_broadcast_keys`` keys (for example from a bounded count of its raw
-    rows); when not given, the reduced batch is counted.
+    are ignored.
     """
     table = with_bookkeeping(table)
     data_cols = [c for c in table.columns if c not in (FIRST, LAST)]
@@ -68,11 +61,7 @@ def upsert(
         F.min(F.struct(F.col(seq).alias("_s"), *[F.col(c) for c in fixed_cols])).alias("_first"),
         F.max(F.struct(F.col(seq).alias("_s"), *[F.col(c) for c in update_cols])).alias("_last"),
     )
-    if few_keys is None:
-        few_keys = per_key.limit(max_broadcast_keys + 1).count() <= max_broadcast_keys
-    if few_keys:
-        return _upsert_broadcast(table, per_key, key, data_cols, update_cols)
-    return _upsert_shuffle(table, per_key, key, data_cols, update_cols)
+    return _upserted(table, stored(per_key, "changes"), key, data_cols, update_cols)
 
 
 def _updated_cols(key: str, data_cols: Sequence[str], update_cols: Sequence[str], in_t, newer, older_first) -> list:
@@ -103,15 +92,14 @@ def _conditions(in_t):
     return newer, older_first
 
 
-def _upsert_broadcast(table: DataFrame, per_key: DataFrame, key: str, data_cols, update_cols) -> DataFrame:
-    small = F.broadcast(per_key)
+def _upserted(table: DataFrame, per_key: DataFrame, key: str, data_cols, update_cols) -> DataFrame:
     t = table.alias("t")
-    c = small.alias("c")
+    c = per_key.alias("c")
     joined = t.join(c, F.col(f"t.{key}") == F.col(f"c.{key}"), "left")
     in_t = F.lit(True)
     newer, older_first = _conditions(in_t)
     updated = joined.select(*_updated_cols(key, data_cols, update_cols, in_t, newer, older_first))
-    keys = F.broadcast(per_key.select(F.col(key).alias("_k")))
+    keys = per_key.select(F.col(key).alias("_k"))
     present = table.select(F.col(key).alias("_k")).join(keys, "_k", "left_semi").distinct()
     new = per_key.join(present, per_key[key] == present["_k"], "left_anti")
     ins = [
@@ -120,12 +108,3 @@ def _upsert_broadcast(table: DataFrame, per_key: DataFrame, key: str, data_cols,
     ]
     inserted = new.select(*ins, F.col("_first._s").alias(FIRST), F.col("_last._s").alias(LAST))
     return updated.unionByName(inserted)
-
-
-def _upsert_shuffle(table: DataFrame, per_key: DataFrame, key: str, data_cols, update_cols) -> DataFrame:
-    t = table.withColumn("_in_t", F.lit(True)).alias("t")
-    c = per_key.alias("c")
-    j = t.join(c, F.col(f"t.{key}") == F.col(f"c.{key}"), "full_outer")
-    in_t = F.col("_in_t").isNotNull()
-    newer, older_first = _conditions(in_t)
-    return j.select(*_updated_cols(key, data_cols, update_cols, in_t, newer, older_first))

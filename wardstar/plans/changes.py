@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions import clean_text
-from wardstar.operators.merge import upsert, without_bookkeeping
+from wardstar.operators.merge import upsert, with_bookkeeping, without_bookkeeping
 from wardstar.plans.staging import MODEL, appointment_columns
 
 # Columns a change overwrites on a visit that already exists.
@@ -27,15 +29,8 @@ def typed_changes(raw_changes: DataFrame) -> DataFrame:
 
 
 def merge_appointments(target: DataFrame, raw_changes: DataFrame, keep_bookkeeping: bool = False) -> DataFrame:
-    """Merge raw appointment changes into staged appointments by visit id.
-
-    The number of raw change rows bounds the number of visit ids, so a cheap
-    limit-bounded count of them decides whether the batch can be broadcast.
-    """
-    from wardstar.operators.merge import MAX_BROADCAST_KEYS
-
-    few = raw_changes.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS
-    merged = upsert(target, typed_changes(raw_changes), "visit_id", UPDATED, CHANGE_ID, few_keys=few)
+    """Merge raw appointment changes into staged appointments by visit id."""
+    merged = upsert(target, typed_changes(raw_changes), "visit_id", UPDATED, CHANGE_ID)
     return merged if keep_bookkeeping else without_bookkeeping(merged)
 
 
@@ -64,8 +59,6 @@ def day_id(day) -> str:
 
 def id_day(snapshot_id: str):
     """Date of a daily snapshot id."""
-    import datetime as dt
-
     return dt.date.fromisoformat(snapshot_id[len(DAY_PREFIX):])
 
 
@@ -157,10 +150,12 @@ def publish_daily_snapshots(spark, initial: DataFrame, raw_changes: DataFrame, r
 
     All snapshots are computed by :func:`daily_states` and written in one
     partitioned write (``snapshot_day=<date>`` folders); each folder is then
-    marked committed. When ``root`` already holds snapshots, only days after
-    the newest one are added, starting from it. Returns the snapshot ids.
+    marked committed. When ``root`` already holds snapshots, the newest day is
+    computed again from the one before it, since more of its changes may have
+    arrived, and later days are added. Without any change the initial state is
+    published under the first day of the calendar. Returns the snapshot ids.
     """
-    from wardstar.operators.history import MARKER, read_snapshot, snapshots
+    from wardstar.operators.history import MARKER, publish, read_snapshot, snapshots
     from wardstar.session import write_marker
 
     root = root.rstrip("/")
@@ -169,11 +164,12 @@ def publish_daily_snapshots(spark, initial: DataFrame, raw_changes: DataFrame, r
     base = initial
     if done:
         last = id_day(done[-1])
-        days = [d for d in days if d > last]
-        base = read_snapshot(spark, root, done[-1])
+        days = [d for d in days if d >= last] if len(done) > 1 else days
+        base = read_snapshot(spark, root, done[-2] if len(done) > 1 else done[-1])
     if not days:
-        return done
-    import datetime as dt
+        if not done:
+            publish(spark, with_bookkeeping(initial), root, day_id(dt.date.min))
+        return snapshots(spark, root)
 
     first = days[0] - dt.timedelta(days=1)
     rows = daily_states(base, raw_changes, days)
@@ -181,7 +177,8 @@ def publish_daily_snapshots(spark, initial: DataFrame, raw_changes: DataFrame, r
         rows = rows.where(F.col("snapshot_day") != F.lit(first.isoformat()))
     # Rebalancing on the day lets AQE cut each day into advisory-sized tasks,
     # so every task writes a few large files instead of one per day.
-    rows.hint("rebalance", "snapshot_day").write.mode("append").partitionBy("snapshot_day").parquet(root)
+    writer = rows.hint("rebalance", "snapshot_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("snapshot_day").parquet(root)
     for d in ([] if done else [first]) + list(days):
         write_marker(spark, f"{root}/{day_id(d)}/{MARKER}", d.isoformat())
     return snapshots(spark, root)

@@ -1,10 +1,9 @@
 """Star schema: patient, doctor, department and date dimensions; visit, bill and lab facts.
 
-Facts keep the grain of their staged input. Lookups are left joins: the
-current-patient lookup is a shuffle join that AQE may turn into a broadcast
-join at run time and splits when one patient (the placeholder for unknown
-patients) dominates; the department list is a fixed handful of rows and is
-always broadcast; the doctor lookup is projected to its key before joining.
+Facts keep the grain of their staged input. Lookups are left joins on few columns,
+and Spark chooses how to run them from real sizes: it broadcasts a small lookup at
+run time and splits the partition of a patient who dominates (the placeholder for
+unknown patients).
 """
 
 from __future__ import annotations
@@ -15,13 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions import date_key, day_name, month_name, quarter_label, surrogate_key, year_month
-from wardstar.operators.joins import broadcast_if_small
 
 CALENDAR_START = dt.date(2021, 1, 1)
 CALENDAR_DAYS = 1461
-# Lookups with at most this many rows are broadcast (two short strings per
-# row, so a few tens of megabytes); larger ones are shuffle-joined.
-MAX_BROADCAST_LOOKUP = 1_000_000
 
 
 def dim_patient(stg_patients: DataFrame) -> DataFrame:
@@ -86,18 +81,9 @@ def _patient_key(fact_patient: Column) -> Column:
     return F.md5(F.concat(fact_patient, F.coalesce(F.col("_eff").cast("string"), F.lit(""))))
 
 
-def patient_lookup(stg_patients: DataFrame) -> DataFrame:
-    """Current patient versions, marked for broadcast when provably small."""
-    return broadcast_if_small(current_patients(stg_patients), MAX_BROADCAST_LOOKUP)
-
-
-def with_patient(fact: DataFrame, stg_patients: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
-    """Left join a fact to the current version(s) of its patient.
-
-    ``lookup`` is :func:`patient_lookup` of ``stg_patients`` when the caller
-    already has it (so the size check runs once for several facts).
-    """
-    cur = lookup if lookup is not None else patient_lookup(stg_patients)
+def with_patient(fact: DataFrame, stg_patients: DataFrame) -> DataFrame:
+    """Left join a fact to the current version(s) of its patient."""
+    cur = current_patients(stg_patients)
     return fact.join(cur, fact["patient_id"] == cur["_pid"], "left")
 
 
@@ -106,16 +92,12 @@ def fact_visits(
     stg_patients: DataFrame,
     stg_doctors: DataFrame,
     stg_departments: DataFrame,
-    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """One row per staged visit and each combination of lookup matches."""
-    v = with_patient(stg_appointments, stg_patients, lookup)
-    docs = broadcast_if_small(stg_doctors.select(F.col("doctor_id").alias("_did")), MAX_BROADCAST_LOOKUP)
+    v = with_patient(stg_appointments, stg_patients)
+    docs = stg_doctors.select(F.col("doctor_id").alias("_did"))
     v = v.join(docs, v["doctor_id"] == docs["_did"], "left")
-    # The department list is fixed-size reference data (a few dozen rows).
-    depts = F.broadcast(
-        stg_departments.select(F.col("department_id").alias("_dept_id"), F.upper("department_name").alias("_dname"))
-    )
+    depts = stg_departments.select(F.col("department_id").alias("_dept_id"), F.upper("department_name").alias("_dname"))
     v = v.join(depts, F.upper(v["department"]) == depts["_dname"], "left")
     return v.select(
         surrogate_key("visit_id").alias("visit_key"),
@@ -144,9 +126,9 @@ def fact_visits(
     )
 
 
-def fact_billing(stg_billing: DataFrame, stg_patients: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+def fact_billing(stg_billing: DataFrame, stg_patients: DataFrame) -> DataFrame:
     """One row per staged bill and matching current patient row."""
-    b = with_patient(stg_billing, stg_patients, lookup)
+    b = with_patient(stg_billing, stg_patients)
     return b.select(
         surrogate_key("billing_id").alias("billing_key"),
         _patient_key(F.col("patient_id")).alias("patient_key"),
@@ -172,9 +154,9 @@ def fact_billing(stg_billing: DataFrame, stg_patients: DataFrame, lookup: DataFr
     )
 
 
-def fact_lab_results(stg_labs: DataFrame, stg_patients: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+def fact_lab_results(stg_labs: DataFrame, stg_patients: DataFrame) -> DataFrame:
     """One row per staged lab test and matching current patient row."""
-    lab = with_patient(stg_labs, stg_patients, lookup)
+    lab = with_patient(stg_labs, stg_patients)
     return lab.select(
         surrogate_key("lab_id").alias("lab_key"),
         _patient_key(F.col("patient_id")).alias("patient_key"),

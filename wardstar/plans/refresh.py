@@ -22,9 +22,9 @@ def plain_text(df: DataFrame) -> DataFrame:
         if isinstance(f.dataType, StringType):
             cols.append(c)
         elif isinstance(f.dataType, (DoubleType, FloatType)):
-            # Doubles print in exponent form when large; go through a decimal
+            # Doubles print in exponent form when large or small; write all digits
             # and drop trailing fractional zeros.
-            txt = c.try_cast("decimal(38,10)").cast("string")
+            txt = F.when(c.isNotNull(), F.format_string("%.20f", c.cast("double")))
             txt = F.regexp_replace(F.regexp_replace(txt, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
             cols.append(txt.alias(f.name))
         elif isinstance(f.dataType, DecimalType):

@@ -195,33 +195,10 @@ def department_daily_visits(
     )
 
 
-# Groups whose estimate is at most this many patients are counted exactly; the
-# margin over 1,000 covers the estimator's error at that size.
-EXACT_BELOW = 1200
-
-
-def approx_distinct_patients_by_month(fact_visits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct patients per month: a HyperLogLog++ estimate, exact for small months.
-
-    Large months keep the sketch estimate (well within 5%). Months whose
-    estimate is small are recounted exactly from rows deduplicated map-side,
-    which costs little because those months are small.
-    """
-    keys = ["visit_year", "visit_month"]
-    est = fact_visits.groupBy(*keys).agg(F.approx_count_distinct("patient_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") <= EXACT_BELOW).select(F.col("visit_year").alias("_y"), F.col("visit_month").alias("_m"))
-    pairs = fact_visits.select(*keys, "patient_id").where(F.col("patient_id").isNotNull())
-    on = pairs["visit_year"].eqNullSafe(small["_y"]) & pairs["visit_month"].eqNullSafe(small["_m"])
-    exact = (
-        pairs.join(small, on, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("patient_id").alias("_exact"))
-        .select(F.col("visit_year").alias("_y"), F.col("visit_month").alias("_m"), "_exact")
-    )
-    on2 = est["visit_year"].eqNullSafe(exact["_y"]) & est["visit_month"].eqNullSafe(exact["_m"])
-    return est.join(exact, on2, "left").select(
-        "visit_year", "visit_month", F.coalesce("_exact", "_est").cast("double").alias("patients")
-    )
+def approx_distinct_patients_by_month(fact_visits: DataFrame) -> DataFrame:
+    """Distinct patients per month from one theta sketch each: exact for small months, within about 1% for large ones."""
+    patients = F.expr("theta_sketch_estimate(theta_sketch_agg(patient_id, 14))")
+    return fact_visits.groupBy("visit_year", "visit_month").agg(patients.cast("double").alias("patients"))
 
 
 def billing_amount_quantiles(fact_billing: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -312,33 +289,57 @@ GROUP BY l.department, l.visit_year, l.visit_quarter"""
 
 
 READMISSION_DAYS = 30
+UNIDENTIFIED_PATIENT = "P000000000"
 
 
 def readmission_within_30_days(stg_appointments: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
-    """Completed visits followed by another visit of the same patient within 30 days.
-
-    Per department of the completed visit: completed visits with a patient and
-    a date, how many of them have a later visit (any status, strictly later
-    date) of the same patient within ``days`` days, and the rate. The next
-    visit date is looked up over distinct (patient, date) pairs, so the window
-    per patient holds at most one row per calendar day even for a patient
-    with a huge number of visits.
+    """Completed visits followed by another completed visit of the same patient within 30 days.
+
+    Per department: completed visits, how many of them have a completed visit of the
+    same patient on a later day within ``days`` days, and the rate. A visit id counts
+    once, by its newest row. Visits without a patient or a date do not count, nor do those
+    of the placeholder record, which stands for many unidentified people.
     """
-    dated = stg_appointments.where(F.col("patient_id").isNotNull() & F.col("visit_date").isNotNull())
-    dates = dated.select("patient_id", "visit_date").distinct()
-    nxt = dates.withColumn(
-        "_next", F.lead("visit_date").over(Window.partitionBy("patient_id").orderBy("visit_date"))
+    newest = F.max_by(
+        F.struct("patient_id", "visit_date", "department", "is_completed"),
+        F.struct("loaded_at", "created_at", "visit_date", "patient_id", "department", "is_completed"),
     )
-    done = dated.where(F.col("is_completed")).select("patient_id", "visit_date", "department")
-    joined = done.join(nxt, ["patient_id", "visit_date"], "left")
+    visits = stg_appointments.groupBy("visit_id").agg(newest.alias("v")).select("v.*")
+    known = F.col("patient_id").isNotNull() & (F.col("patient_id") != UNIDENTIFIED_PATIENT) & F.col("visit_date").isNotNull()
+    done = visits.where(known & F.col("is_completed"))
+    dates = done.select("patient_id", "visit_date").distinct()
+    nxt = dates.withColumn("_next", F.lead("visit_date").over(Window.partitionBy("patient_id").orderBy("visit_date")))
     back = F.coalesce(F.datediff("_next", "visit_date") <= days, F.lit(False))
     return (
-        joined.groupBy("department")
+        done.join(nxt, ["patient_id", "visit_date"])
+        .groupBy("department")
         .agg(F.count(F.lit(1)).alias("completed_visits"), F.count_if(back).alias("readmissions"))
         .withColumn("readmission_rate", F.col("readmissions") / F.col("completed_visits"))
     )
 
 
+def lab_review_backlog(stg_lab_results: DataFrame) -> DataFrame:
+    """Lab tests that no doctor has reviewed, by department and age in calendar months.
+
+    A test is a distinct lab_id; it is unreviewed when none of its rows names a
+    reviewer. Its age runs from its earliest test date to the day of the newest load.
+    """
+    tests = stg_lab_results.groupBy("lab_id").agg(
+        F.max("reviewed_by").alias("reviewer"),
+        F.min("department").alias("department"),
+        F.min("test_date").alias("test_date"),
+        F.max(F.coalesce("is_abnormal", F.lit(False))).alias("abnormal"),
+    )
+    as_of = stg_lab_results.agg(F.to_date(F.max("loaded_at")).alias("as_of"))
+    months = 12 * (F.year("as_of") - F.year("test_date")) + F.month("as_of") - F.month("test_date")
+    return (
+        tests.where("lab_id is not null and reviewer is null")
+        .crossJoin(as_of)
+        .groupBy("department", months.alias("age_months"))
+        .agg(F.count("*").alias("unreviewed"), F.count_if("abnormal").alias("abnormal"), F.min("test_date").alias("oldest_test"))
+    )
+
+
 def lab_turnaround_by_test(fact_labs: DataFrame, stg_appointments: DataFrame) -> DataFrame:
     """Days from the visit to its lab test, by department and test.
 
@@ -394,14 +395,18 @@ def doctor_revenue_monthly(fact_billing: DataFrame, stg_appointments: DataFrame)
 
 
 READMISSION_WITHIN_30_DAYS_SQL = """
-WITH d AS (SELECT DISTINCT patient_id, visit_date FROM stg_appointments
-           WHERE patient_id IS NOT NULL AND visit_date IS NOT NULL),
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY visit_id ORDER BY loaded_at DESC NULLS LAST, created_at DESC NULLS LAST,
+             visit_date DESC NULLS LAST, patient_id DESC NULLS LAST, department DESC NULLS LAST, is_completed DESC NULLS LAST) AS rn
+    FROM stg_appointments) WHERE rn = 1 AND is_completed AND patient_id <> 'P000000000' AND visit_date IS NOT NULL),
+     d AS (SELECT DISTINCT patient_id, visit_date FROM v),
      n AS (SELECT patient_id, visit_date, lead(visit_date) OVER (PARTITION BY patient_id ORDER BY visit_date) AS nxt FROM d)
 SELECT a.department, count(*) AS completed_visits,
        count(*) FILTER (WHERE date_diff('day', a.visit_date, n.nxt) <= 30) AS readmissions,
        count(*) FILTER (WHERE date_diff('day', a.visit_date, n.nxt) <= 30) / count(*) AS readmission_rate
-FROM stg_appointments a JOIN n ON a.patient_id = n.patient_id AND a.visit_date = n.visit_date
-WHERE a.is_completed GROUP BY a.department"""
+FROM v a JOIN n ON a.patient_id = n.patient_id AND a.visit_date = n.visit_date
+GROUP BY a.department"""
 
 DOCTOR_REVENUE_MONTHLY_SQL = """
 WITH latest AS (

@@ -49,17 +49,16 @@ def stage_all(raw: dict[str, DataFrame], as_of: dt.date, profile: str = staging.
 
 def marts_from(spark: SparkSession, stg: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven star relations from the staging relations."""
-    lookup = marts.patient_lookup(stg["stg_patients"])
     return {
         "dim_patient": marts.dim_patient(stg["stg_patients"]),
         "dim_doctor": marts.dim_doctor(stg["stg_doctors"]),
         "dim_department": marts.dim_department(stg["stg_departments"]),
         "dim_date": marts.dim_date(spark),
         "fact_visits": marts.fact_visits(
-            stg["stg_appointments"], stg["stg_patients"], stg["stg_doctors"], stg["stg_departments"], lookup
+            stg["stg_appointments"], stg["stg_patients"], stg["stg_doctors"], stg["stg_departments"]
         ),
-        "fact_billing": marts.fact_billing(stg["stg_billing"], stg["stg_patients"], lookup),
-        "fact_lab_results": marts.fact_lab_results(stg["stg_lab_results"], stg["stg_patients"], lookup),
+        "fact_billing": marts.fact_billing(stg["stg_billing"], stg["stg_patients"]),
+        "fact_lab_results": marts.fact_lab_results(stg["stg_lab_results"], stg["stg_patients"]),
     }
 
 
@@ -88,20 +87,15 @@ class Relations(Mapping):
             "dim_department": lambda: marts.dim_department(get("stg_departments")),
             "dim_date": lambda: marts.dim_date(self._spark),
             "fact_visits": lambda: marts.fact_visits(
-                get("stg_appointments"), get("stg_patients"), get("stg_doctors"), get("stg_departments"), self._lookup()
+                get("stg_appointments"), get("stg_patients"), get("stg_doctors"), get("stg_departments")
             ),
-            "fact_billing": lambda: marts.fact_billing(get("stg_billing"), get("stg_patients"), self._lookup()),
+            "fact_billing": lambda: marts.fact_billing(get("stg_billing"), get("stg_patients")),
             "fact_lab_results": lambda: marts.fact_lab_results(
-                get("stg_lab_results"), get("stg_patients"), self._lookup()
+                get("stg_lab_results"), get("stg_patients")
             ),
         }
         return makers[name]()
 
-    def _lookup(self) -> DataFrame:
-        if "_patient_lookup" not in self._built:
-            self._built["_patient_lookup"] = marts.patient_lookup(self["stg_patients"])
-        return self._built["_patient_lookup"]
-
     def __getitem__(self, name: str) -> DataFrame:
         if name not in RELATIONS:
             raise KeyError(name)

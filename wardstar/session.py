@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -53,12 +53,16 @@ def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
 def shared_root(spark: SparkSession) -> str:
     """Folder for tables this library writes: the cluster's checkpoint folder.
 
-    The folder named by ``spark.checkpoint.dir`` is shared by all executors on a
-    cluster. Only when the session names none (a local test) is a private
-    folder created and recorded in the session.
+    The folder named by ``spark.checkpoint.dir``, or else the one set on the Spark
+    context, is shared by all executors on a cluster. Only a local session that
+    names neither gets a private folder, which is recorded in the session; on a
+    cluster that is an error, as executors would write to their own disks.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that driver and executors share")
         root = tempfile.mkdtemp(prefix="wardstar-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
@@ -71,6 +75,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/wardstar/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a small result once to shared storage and read it back.
+
+    Spark then knows its size in bytes before it plans the joins that use it.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local listings work on test paths."""
     return path[5:] if path.startswith("file:") else path
@@ -135,6 +149,7 @@ __all__ = [
     "run_concurrently",
     "shared_root",
     "run_folder",
+    "stored",
     "local_path",
     "path_exists",
     "list_dirs",

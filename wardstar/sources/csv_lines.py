@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.session import stored
+
 # One field: a quoted field (spaces around the quotes allowed) that ends at a
 # comma or the end of the line, else any run of non-comma characters. The
 # possessive quantifiers keep the matcher from recursing per character, so
@@ -66,27 +68,18 @@ def header_names(fields: Column) -> Column:
     return F.transform(field_values(fields), lambda v: F.trim(F.replace(v["value"], F.lit(BOM), F.lit(""))))
 
 
-# Header rows (one per delivered file) are broadcast when there are at most
-# this many files; a header is a short list of names, so this bounds the
-# broadcast to a few tens of megabytes.
-MAX_BROADCAST_HEADERS = 100_000
-
-
-def parse_lines(lines: DataFrame, max_broadcast_headers: int = MAX_BROADCAST_HEADERS) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Records of feed-file lines joined to their file's header.
 
     Adds ``header`` (names), ``values`` (raw-load values), ``n_fields``,
-    ``n_header`` and ``bad_quote``. Headers are one row per file. Their count
-    is checked first (a bounded ``limit`` count): when there are few enough
-    files they are broadcast, so the records are never shuffled; otherwise
-    both sides are shuffled by file name and AQE splits oversized files.
+    ``n_header`` and ``bad_quote``. Headers are one row per file; they
+    are written once to shared storage, so Spark knows how small they are and
+    need not shuffle the records.
     """
     heads = lines.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_hf"), header_names(raw_fields(F.col("line"))).alias("header")
     )
-    n_files = heads.select("_hf").limit(max_broadcast_headers + 1).count()
-    if n_files <= max_broadcast_headers:
-        heads = F.broadcast(heads)
+    heads = stored(heads, "headers")
     recs = lines.where(F.col("line_no") > 1).withColumn("_fields", raw_fields(F.col("line")))
     return (
         recs.join(heads, recs["file_name"] == heads["_hf"], "left")

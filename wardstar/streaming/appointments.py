@@ -13,6 +13,7 @@ only applies changes newer than those already applied to a row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.operators.history import publish, read_snapshot, snapshots
 from wardstar.operators.merge import with_bookkeeping, without_bookkeeping
@@ -31,9 +32,9 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def version_id(batch_id: int) -> str:
-    """Snapshot id of the version published by a batch (sorts after the initial one)."""
-    return f"v{batch_id + 1:020d}"
+def next_version(version: str) -> str:
+    """Snapshot id that follows ``version``."""
+    return f"v{int(version[1:]) + 1:020d}"
 
 
 def current_version(spark: SparkSession, target_root: str) -> str | None:
@@ -55,11 +56,13 @@ def sync_appointments(
     checkpoint: str,
     kpi_root: str | None = None,
     max_files_per_batch: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Consume all available changes, upserting batch by batch; then stop.
 
     ``initial`` seeds the target the first time only. With ``kpi_root`` the
-    quarterly KPI is republished after every batch.
+    quarterly KPI is republished after every batch. With ``every`` (such as
+    ``"60 minutes"``) the sync runs on that schedule until the returned query is stopped.
     """
     if current_version(spark, target_root) is None:
         publish(spark, with_bookkeeping(initial), target_root, INITIAL)
@@ -67,11 +70,11 @@ def sync_appointments(
         publish(spark, quarterly_kpi(read_current(spark, target_root)), kpi_root, INITIAL)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        vid = version_id(batch_id)
-        done = snapshots(spark, target_root)
-        if vid in done:
-            return
-        base = read_snapshot(spark, target_root, done[-1])
+        # Merging a replayed batch again changes nothing, so a batch is never skipped: a
+        # new checkpoint counts from 0 again, and a stop may have left the KPI behind.
+        done = current_version(spark, target_root)
+        vid = next_version(done)
+        base = read_snapshot(spark, target_root, done)
         merged = merge_appointments(base, batch, keep_bookkeeping=True)
         publish(spark, merged, target_root, vid)
         if kpi_root is not None:
@@ -88,7 +91,9 @@ def sync_appointments(
         reader.parquet(folder)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+    if not every:
+        query.awaitTermination()
+    return query
