@@ -24,6 +24,7 @@ from wardstar.llm.storage import free_name, saved, text_key
 
 BANDS, ROWS = 20, 5
 SIMILARITY = 0.8
+_ROUNDING = 1e-6
 
 
 def signatures(group: np.ndarray, element: np.ndarray, count: np.ndarray, n_groups: int, size: int = BANDS * ROWS) -> np.ndarray:
@@ -87,12 +88,50 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), bands], ["doc_id", "text_key", "bands"])
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        left, right = (batch.column(c).to_pylist() for c in ("text_a", "text_b"))
-        scores = [words.overlap(run, [t or b"" for t in right[at : at + len(run)]]) for at, run in words.blocks(left)]
-        if scores:
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(np.concatenate(scores))], ["a", "b", "similarity"])
+def _comparison(similarity: float):
+    """Compares pairs of texts ``a`` and ``b`` and keeps the start of their difference.
+
+    Let two texts x and y meet the same text a, but not both be linked to it. If x and
+    y are similar, they share part of what sets them apart from a. How much follows
+    from their sizes, so one shared shingle stands early in both lists of differences,
+    and the lists are cut where it can no longer come first.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (batch.column(c).to_pylist() for c in ("text_a", "text_b"))
+            for at, texts in words.blocks(left):
+                c = words.compared(texts, [t or b"" for t in right[at : at + len(texts)]])
+                linked = (c.n_apart + (c.right_size - c.left_size) * (1 - similarity) / (1 + similarity)) / 2
+                most = np.where(c.similarity >= similarity, linked, c.right_size * (1 - similarity) / similarity)
+                keep = np.clip((most + _ROUNDING).astype(np.int64) + 1, 0, c.n_apart)
+                place = np.arange(len(c.apart)) - np.repeat(np.cumsum(c.n_apart) - c.n_apart, c.n_apart)
+                start = c.apart[place < np.repeat(keep, c.n_apart)]
+                ends = pa.array(np.concatenate([[0], np.cumsum(keep)]), pa.int32())
+                columns = [batch.column(k).slice(at, len(texts)) for k in ("a", "b")]
+                columns += [pa.array(c.similarity), pa.array(c.right_size), pa.array(c.n_apart.astype(np.float64)), pa.ListArray.from_arrays(ends, pa.array(start))]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "similarity", "size", "n_apart", "apart"])
+
+    return run
+
+
+def _still_possible(tried: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts of different components that met the same text and may be similar, by their differences from it."""
+    placed = tried.join(roots, F.col("b") == F.col("node"), "left").withColumn("root", F.coalesce("root", "b"))
+    mixed = placed.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("a")
+    parts = placed.join(mixed, "a").select("a", "b", "root", "size", "n_apart", F.posexplode("apart").alias("place", "part"))
+    parts = saved(parts, "differences")
+    far = parts.toDF("a", "y", "y_root", "y_size", "y_apart", "y_place", "part")
+    close = parts.where(F.col("place") <= F.col("size") * ((1 - similarity) / similarity / 2) + _ROUNDING)
+    apart = (F.col("size") + F.col("y_size")) * ((1 - similarity) / (1 + similarity))
+    shared = (F.col("n_apart") + F.col("y_apart") - apart) / 2 - _ROUNDING
+    pairs = close.join(far, ["a", "part"]).where(
+        (F.col("root") != F.col("y_root"))
+        & (F.struct("n_apart", "b") < F.struct("y_apart", "y"))
+        & (F.col("place") <= F.col("n_apart") - shared)
+        & (F.col("y_place") <= F.col("y_apart") - shared)
+    )
+    return pairs.select(F.least("b", "y").alias("a"), F.greatest("b", "y").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -106,19 +145,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     null and empty texts included, is a class of its own; it is always kept.
 
     Equal texts count once: all comparisons run on distinct texts. Texts that share a
-    band key meet its smallest text first. What is then still unconnected within a
-    bucket is compared with every text of the bucket outside its own component,
-    starting from the bucket's smaller components. So the classes are those of
-    comparing all pairs of each bucket, while a large group of copies costs one
-    comparison per text. The 20 bands of 5 miss a pair at 0.8 once in 2,800.
+    band key first meet the one among them that shares most keys with other texts,
+    such as the original of many edited copies. Those still unconnected are then
+    compared if they depart from that text in a common way, which every similar pair
+    does. So the classes are those of comparing all pairs of each bucket, while a
+    large group of copies costs one comparison per text. The 20 bands of 5 miss a
+    pair at 0.8 once in 2,800.
     """
     texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.col("text").cast("binary").alias("text"))
     schema = "doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", text_key binary, bands array<long>"
     sketches = saved(texts.mapInArrow(_sketched, schema), "sketches")
 
     bands = sketches.select("text_key", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("text_key").alias("leader"), F.max("text_key").alias("last")).where("leader != last")
-    buckets = saved(bands.join(shared.drop("last"), "band").distinct(), "buckets")
+    shared = bands.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"), F.count("*").alias("n")).where("low != high")
+    buckets = saved(bands.join(shared.select("band", "n"), "band").distinct(), "buckets")
+    reach = buckets.groupBy("text_key").agg(F.sum("n").alias("reach"))
+    leaders = buckets.join(reach, "text_key").groupBy("band").agg(F.max(F.struct("reach", "text_key")).alias("most"))
+    pairs = buckets.join(leaders.select("band", F.col("most.text_key").alias("a")), "band").where("a != text_key")
+    pairs = saved(pairs.select("a", F.col("text_key").alias("b")).distinct(), "pairs")
 
     wanted = buckets.select("text_key").distinct()
     one = sketches.join(wanted, "text_key", "left_semi").groupBy("text_key").agg(F.min("doc_id").alias("one"))
@@ -126,24 +170,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     found = texts.join(one, F.col("text_key").eqNullSafe(F.col("key")) & F.col("doc_id").eqNullSafe(F.col("one")))
     found = saved(found.select("text_key", "text").dropDuplicates(["text_key"]), "texts")
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         rows = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
-        return saved(rows.mapInArrow(_compared, "a binary, b binary, similarity double"), "pairs")
+        fields = "a binary, b binary, similarity double, size double, n_apart double, apart array<int>"
+        return saved(rows.mapInArrow(_comparison(similarity), fields), "compared")
 
-    pairs = buckets.where("leader != text_key").select(F.col("leader").alias("a"), F.col("text_key").alias("b")).distinct()
-    tried = links(pairs)
+    tried = compared(pairs)
     near = tried.where(F.col("similarity") >= similarity).select("a", "b")
     roots = components(near)
-
-    placed = buckets.join(roots, F.col("text_key") == F.col("node"), "left")
-    placed = placed.select("band", "text_key", F.coalesce("root", "text_key").alias("root"))
-    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    placed = saved(placed.join(main.select("band", F.col("main.root").alias("main")), "band"), "unsettled")
-    others = placed.select("band", F.col("text_key").alias("y"), F.col("root").alias("other"))
-    more = placed.where("root != main").join(others, "band").where("root != other")
-    more = more.select(F.least("text_key", "y").alias("a"), F.greatest("text_key", "y").alias("b")).distinct()
-    late = links(more.join(tried, ["a", "b"], "left_anti")).where(F.col("similarity") >= similarity).select("a", "b")
+    late = compared(_still_possible(tried, roots, similarity)).where(F.col("similarity") >= similarity).select("a", "b")
     if not late.isEmpty():
         roots = components(near.unionByName(late))
 

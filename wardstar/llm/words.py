@@ -122,18 +122,47 @@ def counted(group: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (keys[first] >> np.uint64(52)).astype(np.int64), keys[first], counts
 
 
-def overlap(left: list[bytes], right: list[bytes]) -> np.ndarray:
+def bags(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counted shingles of the texts of one block, as ``counted`` gives them."""
+    split = split_words(texts)
+    at, hashes = shingles(split)
+    return counted(split.text[at], hashes)
+
+
+class Compared(NamedTuple):
+    """Pairs of texts: shingle similarity, sizes, and where the right text departs from the left one.
+
+    ``n_apart`` counts the shingle occurrences that only one of the two has. ``apart``
+    holds a 32-bit key of each, pair after pair: first those that the left text
+    lacks, then those that the right one lacks, each part ordered by hash.
+    """
+
+    similarity: np.ndarray
+    left_size: np.ndarray
+    right_size: np.ndarray
+    n_apart: np.ndarray
+    apart: np.ndarray
+
+
+def compared(left: list[bytes], right: list[bytes]) -> Compared:
     """Weighted Jaccard similarity of the shingles of each pair of texts: common over all occurrences.
 
     A pair in which neither text has a word scores 0. Both lists belong to one block.
     """
-    sides = []
-    for texts in (left, right):
-        words = split_words(texts)
-        at, hashes = shingles(words)
-        sides.append(counted(words.text[at], hashes))
-    (lg, lk, lc), (rg, rk, rc) = sides
-    total = np.bincount(lg, lc, len(left)) + np.bincount(rg, rc, len(left))
+    (lg, lk, lc), (rg, rk, rc) = bags(left), bags(right)
+    left_size, right_size = np.bincount(lg, lc, len(left)), np.bincount(rg, rc, len(left))
     _, i, j = np.intersect1d(lk, rk, assume_unique=True, return_indices=True)
-    common = np.bincount(lg[i], np.minimum(lc[i], rc[j]), len(left))
-    return common / np.maximum(total - common, 1)
+    both = np.minimum(lc[i], rc[j])
+    common = np.bincount(lg[i], both, len(left))
+    only_left, only_right = lc.copy(), rc.copy()
+    only_left[i] -= both
+    only_right[j] -= both
+
+    group, extra = np.concatenate([rg, lg]), np.concatenate([only_right, only_left])
+    at = np.repeat(np.arange(len(group)), extra)
+    nth = np.concatenate([rc, lc])[at] - np.arange(len(at)) + np.repeat(np.cumsum(extra) - extra, extra)
+    hashes = mixed((np.concatenate([rk, lk])[at] & np.uint64((1 << 52) - 1)) + nth.astype(np.uint64) * np.uint64(_BASE))
+    order = np.lexsort((hashes, at >= len(rg), group[at]))
+    apart = (hashes[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    similarity = common / np.maximum(left_size + right_size - common, 1)
+    return Compared(similarity, left_size, right_size, np.bincount(group[at], minlength=len(left)), apart)
