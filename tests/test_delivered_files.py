@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from wardstar.plans.loading import load_audit, raw_scan
+from wardstar.sources.csv_lines import raw_fields
 from wardstar.sources.delivered import delivered_lines, materialize, read_feed
 
 HEADER = "visit_id,patient_id,doctor_id,department,visit_date,visit_type,diagnosis_code,diagnosis_desc,status,duration_minutes,follow_up_needed,created_at"
@@ -46,3 +49,18 @@ def test_materialize_table_and_view(spark, tmp_path):
     assert back.collect() == df.collect()
     materialize(df, "wardstar_test_view", "view")
     assert spark.sql("SELECT count(*) FROM wardstar_test_view").first()[0] == 1
+
+
+# Lines made up for this test, some with broken quotes.
+@pytest.mark.parametrize(
+    ("line", "fields"),
+    [
+        ('V1,"a, b",c', ["V1", '"a, b"', "c"]),
+        ('V1,"abc,def,ghi', ["V1", '"abc,def,ghi']),
+        ('V1,"a,b" x,c', ["V1", '"a,b" x', "c"]),
+        ('V1, "say ""a,b""" ,', ["V1", ' "say ""a,b""" ', ""]),
+        (",,", ["", "", ""]),
+    ],
+)
+def test_commas_inside_quotes_do_not_split(spark, line, fields):
+    assert spark.createDataFrame([(line,)], "line string").select(raw_fields("line")).first()[0] == fields

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from wardstar.session import stored
 
-# One field: a quoted field (spaces around the quotes allowed) that ends at a
-# comma or the end of the line, else any run of non-comma characters. The
-# possessive quantifiers keep the matcher from recursing per character, so
+# One field: if it starts with a quote (spaces before it allowed), everything up to
+# the closing quote, or the end of the line if there is none, and what follows up to
+# the next comma; else any run of non-comma characters. The possessive quantifiers keep the matcher from recursing per character, so
 # long quoted notes cannot overflow the stack.
 # Every field is matched with the comma before it, so the line is prefixed
 # with one comma (an empty first field then still yields a match).
-_FIELD = r',( *"(?:[^"]++|"")*+" *(?=,|$)|[^,]*+)'
+_FIELD = r',( *"(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
 _QUOTED = r'^ *"((?:[^"]++|"")*+)" *$'
 _OPENS_QUOTE = r'^ *"'
 _CLOSES_QUOTE = r'^ *"(?:[^"]++|"")*+"'
