@@ -74,6 +74,27 @@ def test_near_duplicates_equal_components_of_all_pairs(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_many_edited_copies(spark):
+    rng, base = random.Random(8), prose(77, 150)
+    drafts = [base]
+    for k in range(250):
+        copy = list(rng.choice(drafts))
+        for n in range(rng.choice([1, 2, 4, 5])):
+            copy[rng.randrange(150)] = f"edit{k}x{n}"
+        drafts.append(copy)
+    texts = [" ".join(d) for d in drafts]
+    parts = {k: {k} for k in range(len(texts))}
+    for i in range(len(texts)):
+        for j in range(i):
+            if parts[i] is not parts[j] and shingle_similarity(texts[i], texts[j]) >= 0.8:
+                parts[i] |= parts[j]
+                for k in parts[j]:
+                    parts[k] = parts[i]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(rows(spark, enumerate(texts))).collect()}
+    assert found == {k: min(part) for k, part in parts.items()}
+    assert len(set(found.values())) > 10
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7), (300, 300)]
     found = {r.node: r.root for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
