@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.llm import words
-from wardstar.llm.graph import components
+from wardstar.llm.graph import stars
 from wardstar.llm.storage import free_name, saved, text_key
 
 BANDS, ROWS = 20, 5
@@ -32,7 +32,7 @@ def signatures(group: np.ndarray, element: np.ndarray, count: np.ndarray, n_grou
     earliest = np.full(n_groups * size, np.inf)
     winner = np.zeros(n_groups * size, np.uint64)
     total = np.bincount(group, count, n_groups)
-    reach = np.log(size) + 12.0
+    reach = np.log(size) + 2.5
     left = total > 0
     while left.any():
         use = left[group]
@@ -156,44 +156,43 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     schema = "doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", text_key binary, bands array<long>"
     sketches = saved(texts.mapInArrow(_sketched, schema), "sketches")
 
-    bands = sketches.select("text_key", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"), F.count("*").alias("n")).where("low != high")
-    buckets = saved(bands.join(shared.select("band", "n"), "band").distinct(), "buckets")
-    reach = buckets.groupBy("text_key").agg(F.sum("n").alias("reach"))
-    leaders = buckets.join(reach, "text_key").groupBy("band").agg(F.max(F.struct("reach", "text_key")).alias("most"))
-    pairs = buckets.join(leaders.select("band", F.col("most.text_key").alias("a")), "band").where("a != text_key")
-    pairs = saved(pairs.select("a", F.col("text_key").alias("b")).distinct(), "pairs")
+    distinct = sketches.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    distinct = saved(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct")
 
-    wanted = buckets.select("text_key").distinct()
-    one = sketches.join(wanted, "text_key", "left_semi").groupBy("text_key").agg(F.min("doc_id").alias("one"))
-    one = one.withColumnRenamed("text_key", "key")
-    found = texts.join(one, F.col("text_key").eqNullSafe(F.col("key")) & F.col("doc_id").eqNullSafe(F.col("one")))
-    found = saved(found.select("text_key", "text").dropDuplicates(["text_key"]), "texts")
+    bands = distinct.select("node", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = saved(bands.join(shared, "band"), "buckets")
+    reach = buckets.groupBy("node").agg(F.sum("n").alias("reach"))
+    leaders = buckets.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node")).alias("most"))
+    pairs = buckets.join(leaders.select("band", F.col("most.node").alias("a")), "band").where("a != node")
+    pairs = saved(pairs.select("a", F.col("node").alias("b")).distinct(), "pairs")
+
+    wanted = distinct.join(buckets.select("node").distinct(), "node").select("node", F.col("text_key").alias("key"), F.col("doc_id").alias("one"))
+    found = texts.join(wanted, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("one")))
+    found = saved(found.select("node", "text").dropDuplicates(["node"]), "texts")
 
     def compared(pairs: DataFrame) -> DataFrame:
         rows = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
-        fields = "a binary, b binary, similarity double, size double, n_apart double, apart array<int>"
+        fields = "a long, b long, similarity double, size double, n_apart double, apart array<int>"
         return saved(rows.mapInArrow(_comparison(similarity), fields), "compared")
 
     tried = compared(pairs)
     near = tried.where(F.col("similarity") >= similarity).select("a", "b")
-    roots = components(near)
+    roots = stars(near)
     late = compared(_still_possible(tried, roots, similarity)).where(F.col("similarity") >= similarity).select("a", "b")
     if not late.isEmpty():
-        roots = components(near.unionByName(late))
+        roots = stars(roots.toDF("a", "b").unionByName(late))
 
-    members = sketches.select("doc_id", "text_key", (F.size("bands") > 0).alias("has_words"))
-    members = members.join(roots, F.col("text_key") == F.col("node"), "left")
-    members = members.select("doc_id", "text_key", F.when(F.col("has_words"), F.coalesce("root", "text_key")).alias("root"))
     order = F.struct(F.isnull("doc_id"), "doc_id", "text_key")
-    classes = members.where("root is not null").groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("n"))
-    mine = F.coalesce(F.col("first") == order, F.lit(True))
-    return members.join(classes, "root", "left").select(
+    rooted = distinct.where(F.size("bands") > 0).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = rooted.groupBy("root").agg(F.min(order).alias("first"), F.sum("copies").alias("n"))
+    classes = rooted.select("text_key", "root").join(classes, "root").drop("root")
+    return sketches.select("doc_id", "text_key").join(classes, "text_key", "left").select(
         "doc_id",
         "text_key",
         F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
         F.coalesce("n", F.lit(1)).alias("class_size"),
-        mine.alias("kept"),
+        F.coalesce(F.col("first") == order, F.lit(True)).alias("kept"),
     )
 
 
