@@ -133,3 +133,14 @@ def test_vector_links_equal_all_pairs(spark):
     assert [found[k].component_id for k in range(len(near))] == first.tolist()
     assert all(found[1000 + k][1:] == (0, 1000 + k, True) for k in range(len(odd)))
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_dense_groups_linked_to_each_other_are_one_component(spark):
+    rng = np.random.default_rng(9)
+    centres = np.linalg.qr(rng.standard_normal((64, 8)))[0].T
+    groups = [c for k in range(0, 8, 2) for c in (centres[k], 0.965 * centres[k] + 0.262 * centres[k + 1])]
+    vectors = np.concatenate([c + 0.003 * rng.standard_normal((400, 64)) for c in groups] + [rng.standard_normal((3000, 64))])
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
+    assert [found[k] for k in range(3200)] == [(799, k // 800 * 800) for k in range(3200)]
+    assert all(found[k] == (0, k) for k in range(3200, len(vectors)))
