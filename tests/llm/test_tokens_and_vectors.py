@@ -144,3 +144,16 @@ def test_dense_groups_linked_to_each_other_are_one_component(spark):
     found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
     assert [found[k] for k in range(3200)] == [(799, k // 800 * 800) for k in range(3200)]
     assert all(found[k] == (0, k) for k in range(3200, len(vectors)))
+
+
+def test_no_pair_is_lost_beside_a_large_group(spark):
+    rng = np.random.default_rng(3)
+    left, aside = rng.standard_normal((2, 6000, 64))
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    aside -= (aside * left).sum(axis=1, keepdims=True) * left
+    right = 0.952 * left + np.sqrt(1 - 0.952**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    group = rng.standard_normal(64) + 0.01 * rng.standard_normal((500, 64))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(np.concatenate([left, right, group]))], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
+    assert [k for k in range(12_000) if found[k] != (1, k % 6000)] == []
+    assert all(found[k] == (499, 12_000) for k in range(12_000, 12_500))

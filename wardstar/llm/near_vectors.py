@@ -6,8 +6,9 @@ the neighbours of a vector, and the vectors that have it as a neighbour, are com
 with each other. Links above the threshold form components. In a dense group a list is
 soon full of links within the group, so every vector also lists its nearest neighbours
 in other components, one for each component. Each round adds new projections, and the
-search ends when a round joins no components any more. Then every linked vector is
-compared with its whole component, which finds all its links.
+search ends when a round joins no components any more and an audit agrees: it compares
+members of components with all vectors. Then every linked vector is compared with its
+whole component, which finds all its links.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ NEIGHBOURS = 8
 PROJECTIONS, PROJECTION_BITS = 8, 24
 #: Vectors compared with each other at once, in the descent and within components.
 BLOCK, COMPONENT_BLOCK = 128, 512
+#: Components, largest first, and linked vectors that an audit compares with all vectors.
+AUDITED = 256
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -191,6 +194,31 @@ def _linked(teams: DataFrame, vectors: DataFrame) -> DataFrame:
     return pairs.mapInArrow(_links_within, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
 
+def _missed(vectors: DataFrame, teams: DataFrame, seed: int) -> DataFrame:
+    """Links that lead out of their component, from a sample compared with all vectors: ``a`` and ``b``.
+
+    The sample has one vector of each of the largest components, and linked vectors
+    picked anew for each ``seed``; only where these are too few, it has others.
+    """
+    sizes = teams.groupBy("root").agg(F.count("*").alias("n"))
+    sized = teams.join(sizes, "root")
+    largest = sized.where("speaks and n > 1").orderBy(F.desc("n"), "root").limit(AUDITED)
+    linked = sized.orderBy(F.col("n") == 1, F.xxhash64("node", F.lit(seed)), "node").limit(AUDITED)
+    sample = largest.union(linked).select("node", "root").distinct().join(vectors, "node").select("node", "root", "vector").toArrow().combine_chunks()
+    if not len(sample):
+        return teams.select(F.col("node").alias("a"), F.col("root").alias("b")).limit(0)
+    nodes, roots, wanted = sample.column("node").to_numpy(), sample.column("root").to_numpy(), _matrix(sample.column("vector").combine_chunks())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = batch.column("root").to_numpy()
+            near = (_cosines(wanted, _matrix(batch.column("vector"))) >= COSINE) & (roots[:, None] != others)
+            i, j = np.nonzero(near)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[i]), pa.array(others[j])], ["a", "b"])
+
+    return saved(vectors.join(teams, "node").select("root", "vector").mapInArrow(compare, "a long, b long").distinct(), "missed")
+
+
 def near_vectors(embeddings: DataFrame) -> DataFrame:
     """Link vectors with a cosine of at least 0.95, in double precision.
 
@@ -202,7 +230,8 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
 
     Equal vectors are compared once and counted as often as they occur. No pair below
     the threshold is ever linked. A link can only be missed between components
-    that no round joined; rounds go on until one joins none.
+    that no round joined; rounds go on until one joins none and the audit finds
+    no link between components either.
     """
     fine = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     fine = F.coalesce(fine & F.exists("embedding", lambda x: x != 0), F.lit(False))
@@ -215,7 +244,9 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
         lists = _searched(vectors, teams, lists, seed)
         joins = lists.where("joins").select(F.col("node").alias("a"), F.col("other").alias("b"))
         if seed and joins.isEmpty():
-            break
+            joins = _missed(vectors, teams, seed)
+            if joins.isEmpty():
+                break
         seed += 1
         teams = _teams(vectors, joins.unionByName(teams.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))), seed)
 
