@@ -133,6 +133,19 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert {1, 5} <= {r.doc_id for r in left.collect()} and 8 not in {r.doc_id for r in left.collect()}
 
 
+def test_every_long_enough_run_of_repeated_lines_goes(spark):
+    rng, texts, expected = random.Random(12), [], {}
+    for k in range(60):
+        passage = [" ".join(prose(1000 + 20 * k + n, rng.choice([1, 4, 9, 60]))) for n in range(rng.choice([1, 2, 3, 6]))]
+        passage += [" ".join(prose(5000 + k, 60)), "é", ""][: rng.choice([1, 3])]
+        before, after = ([" ".join(prose(9000 + 4 * k + n, 7))] for n in (0, 1))
+        texts += [(k, "\n".join(["start", *passage, "end"])), (100 + k, "\n".join(before + passage + after))]
+        expected[k], expected[100 + k] = texts[-2][1], "\n".join(before + after)
+    texts.append((300, "\n".join(["the same line"] * 40)))
+    expected[300] = "\n".join(["the same line"] * 8)
+    assert {r.doc_id: r.text for r in without_repeated_lines(rows(spark, texts)).collect()} == expected
+
+
 def test_benchmark_leaks_equal_brute_force(spark):
     items = [(k, " ".join(prose(100 + k, 20 + 3 * k))) for k in range(12)] + [(50, None), (51, "too short"), (52, "")]
     texts = []

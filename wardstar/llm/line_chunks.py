@@ -1,8 +1,9 @@
-"""Removal of passages of several lines that occur in many documents.
+"""Removal of passages that occur in many documents, line by line.
 
-Texts are cut into chunks of lines at boundaries that depend only on the lines
-around them, so a repeated passage is cut alike wherever it stands. Everything is
-expressed in Spark's own functions.
+From every line on, the shortest run of whole lines that is long enough forms a chunk,
+and so does the shortest one up to every line. Chunks depend on nothing outside them,
+so a repeated passage has the same chunks wherever it stands, and they cover all of it.
+Everything is expressed in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -12,30 +13,30 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.storage import free_name, saved, text_key
 
-#: One line in so many, on average, closes a chunk.
-LINES_PER_CHUNK = 3
-#: Independent ways to cut a text; a passage edge missed by one is often caught by another.
-CUTS = 4
 #: Shorter chunks repeat by chance in unrelated texts.
 SHORTEST_CHUNK = 100
+#: Matches one line after the other, and captures the shortest chunk from its start.
+_CHUNK = rf"(?s)(?=(.{{{SHORTEST_CHUNK}}}[^\n]*))[^\n]*\n?"
 
 
-def _chunks(lines: Column, hashes: Column, cut: int) -> Column:
-    """First and last line number of each chunk under one way of cutting; cut 0 keeps the text whole."""
-    last = F.size(lines) - 1
-    if not cut:
-        return F.array(F.struct(F.lit(0).alias("first"), last.alias("last")))
+def _breaks(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
 
-    def closes(i: Column) -> Column:
-        rolling = F.xxhash64(F.lit(cut), F.get(hashes, i - 1), F.get(hashes, i))
-        return (i == last) | (F.pmod(rolling, F.lit(LINES_PER_CHUNK)) == 0)
 
-    ends = F.filter(F.sequence(F.lit(0), last), closes)
-    return F.zip_with(
-        F.concat(F.array(F.lit(0)), F.transform(ends, lambda e: e + 1)),
-        ends,
-        lambda first, end: F.when(end.isNotNull(), F.struct(first.alias("first"), end.alias("last"))),
-    )
+def _chunks(text: Column, last_line: Column) -> Column:
+    """First and last line number and hash of each chunk."""
+
+    def span(first: Column, last: Column, chunk: Column) -> Column:
+        return F.struct(first.cast("int").alias("first"), last.cast("int").alias("last"), F.xxhash64(chunk).alias("hash"))
+
+    def backward(chunk: Column, i: Column) -> Column:
+        # A chunk that is too short without its last line is one of the forward chunks.
+        end = F.instr(chunk, "\n")
+        return F.when((end > 0) & (F.length(chunk) - end >= SHORTEST_CHUNK), span(last_line - i - _breaks(chunk), last_line - i, F.reverse(chunk)))
+
+    ahead = F.transform(F.regexp_extract_all(text, F.lit(_CHUNK), F.lit(1)), lambda c, i: span(i, i + _breaks(c), c))
+    back = F.transform(F.regexp_extract_all(F.reverse(text), F.lit(_CHUNK), F.lit(1)), backward)
+    return F.concat(ahead, F.filter(back, lambda c: c.isNotNull()))
 
 
 def _chunk_text(lines: Column, first: Column, last: Column) -> Column:
@@ -45,25 +46,23 @@ def _chunk_text(lines: Column, first: Column, last: Column) -> Column:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Line ranges to remove: ``doc_id``, ``text_key`` and ``spans``, for documents that have any.
 
-    A chunk of two or more lines, or one that is a long line by itself, is removed
+    Every run of lines of at least ``SHORTEST_CHUNK`` characters is removed
     wherever it repeats an earlier one, by doc_id (null last), text key and line. Equal hashes only
     propose a repeat; the chunk's text is compared with that of its first occurrence.
+    Of a chunk that overlaps its first occurrence, only the lines after that are removed.
     """
     texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    lines = texts.select("doc_id", "text_key", F.split("text", "\n").alias("lines"))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    cuts = F.array_distinct(F.concat(*(_chunks(F.col("lines"), F.col("hashes"), cut) for cut in range(CUTS + 1))))
-    spans = hashed.select("doc_id", "text_key", "lines", F.explode(F.filter(cuts, lambda c: c.isNotNull())).alias("c"))
-    chunk = _chunk_text(F.col("lines"), F.col("c.first"), F.col("c.last"))
-    spans = spans.select("doc_id", "text_key", F.col("c.first").alias("first"), F.col("c.last").alias("last"), chunk.alias("chunk"))
-    spans = spans.where(F.length("chunk") >= SHORTEST_CHUNK).select("doc_id", "text_key", "first", "last", F.xxhash64("chunk").alias("hash"))
+    spans = texts.withColumn("last_line", _breaks(F.col("text")))
+    spans = spans.select("doc_id", "text_key", F.explode(_chunks(F.col("text"), F.col("last_line"))).alias("c")).select("doc_id", "text_key", "c.*")
     spans = saved(spans, "chunks")
 
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key", "first", "last")
     groups = spans.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("original")).where("n > 1").drop("n")
-    repeats = saved(spans.join(groups, "hash").withColumn("is_original", F.col("original") == place).drop("original"), "repeats")
+    own = (F.col("original.text_key") == F.col("text_key")) & F.col("original.doc_id").eqNullSafe(F.col("doc_id"))
+    repeats = spans.join(groups, "hash").withColumn("is_original", own & (F.col("original.first") == F.col("first")))
+    repeats = saved(repeats.withColumn("after", F.when(own, F.col("original.last") + 1).otherwise(0)).drop("original"), "repeats")
 
-    wanted = repeats.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last", "hash", "is_original")).alias("spans"))
+    wanted = repeats.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last", "hash", "is_original", "after")).alias("spans"))
     wanted = wanted.toDF("wanted_id", "wanted_key", "spans")
     same = (F.col("text_key") == F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id"))
     found = texts.join(wanted, same).select("doc_id", "text_key", F.split("text", "\n").alias("lines"), F.explode("spans").alias("s"))
@@ -71,7 +70,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     found = saved(found, "chunk-texts")
     originals = found.where("is_original").select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
     proven = found.where("not is_original").join(originals, "hash").where("chunk = original")
-    return proven.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    return proven.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct(F.greatest("first", "after").alias("first"), "last")).alias("spans"))
 
 
 def without_repeated_lines(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
