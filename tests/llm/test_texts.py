@@ -171,6 +171,16 @@ def test_benchmark_leaks_equal_brute_force(spark):
     assert benchmark_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_documents_shorter_than_the_benchmark_item_are_compared_whole(spark):
+    items = [prose(300 + k, 30) for k in range(6)]
+    texts = [(10 * k + cut, " ".join(item[cut // 2 : len(item) - (cut + 1) // 2])) for k, item in enumerate(items) for cut in range(9)]
+    table = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    docs = rows(spark, [*texts, (900, "one two"), (901, " ".join(prose(5, 28)))])
+    found = {(r.doc_id, r.item_id): r.similarity for r in benchmark_leaks(docs, table).collect()}
+    assert found == {(10 * k + cut, k): pytest.approx((26 - cut) / 26) for k in range(6) for cut in range(6)}
+    assert without_benchmark_leaks(docs, table).count() == 6 * 3 + 2
+
+
 def test_word_blocks_keep_every_text():
     texts = [None, b"a b", b"x" * (words.BLOCK_BYTES + 5), b"", b"c"] * 3
     assert [t for _, run in words.blocks(texts) for t in run] == [t or b"" for t in texts]

@@ -4,7 +4,8 @@ Every window of a document that is as long as an item gets a 64-bit SimHash of i
 words. The fingerprints of the items stand in four tables, one per 16-bit block, under
 every value up to three bits away: of two fingerprints at most 15 bits apart, some
 block differs in three bits or fewer, so no such pair is missed. Candidates are then
-compared exactly, by weighted five-word shingles.
+compared exactly, by weighted five-word shingles. A document that is shorter than an item
+is one window by itself; it is compared exactly if enough of it is known from items.
 """
 
 from __future__ import annotations
@@ -87,7 +88,9 @@ class Items:
         sums[hit + 1] = 1
         sums = np.cumsum(sums)
         touched = np.unique(split.text[hit])
-        places = _slices(split.first[touched], np.diff(split.first)[touched])
+        text_sizes = np.diff(split.first)[touched]
+        places = _slices(split.first[touched], text_sizes)
+        text_hits = sums[split.first[touched + 1]] - sums[split.first[touched]]
         for length in np.unique(self.sizes):
             n = length - words.SHINGLE_WORDS + 1
             starts = places[places + length <= split.first[split.text[places] + 1]]
@@ -96,20 +99,31 @@ class Items:
             for k in range(0, len(starts), _WINDOWS_AT_ONCE):
                 run = starts[k : k + _WINDOWS_AT_ONCE]
                 window, item = self.near(fingerprints(split.hashes, run, length), length)
-                for j in range(0, len(window), words.BLOCK_TEXTS):
-                    w, i = run[window[j : j + words.BLOCK_TEXTS]], item[j : j + words.BLOCK_TEXTS]
-                    for text, which, score, start in zip(split.text[w], i, self._similar(shingle, w, i, n), w - split.first[split.text[w]], strict=True):
-                        if score >= self.similarity and score > out.get((text, which), (0, 0))[0]:
-                            out[(text, which)] = (float(score), int(start))
+                self._compare(out, split, shingle, run[window], item, np.full(len(window), n))
+            short = (text_sizes < length) & (text_hits >= self.similarity * n)
+            whole, item = touched[short], np.flatnonzero(self.sizes == length)
+            for k in range(0, len(whole), _WINDOWS_AT_ONCE):
+                run = np.repeat(whole[k : k + _WINDOWS_AT_ONCE], len(item))
+                sizes = split.first[run + 1] - split.first[run] - words.SHINGLE_WORDS + 1
+                self._compare(out, split, shingle, split.first[run], np.tile(item, len(run) // len(item)), sizes)
         return out
 
-    def _similar(self, shingle: np.ndarray, starts: np.ndarray, items: np.ndarray, n: int) -> np.ndarray:
-        pair = np.repeat(np.arange(len(starts)), n)
-        _, left, lc = words.counted(pair, shingle[starts[:, None] + np.arange(n)].ravel())
-        group, right, rc = words.counted(pair, np.concatenate([self.shingles[i] for i in items]))
+    def _compare(self, out: dict, split: words.Words, shingle: np.ndarray, starts: np.ndarray, items: np.ndarray, sizes: np.ndarray) -> None:
+        """Note the windows, of so many shingles from each start, that are similar enough to their items."""
+        for j in range(0, len(starts), words.BLOCK_TEXTS):
+            w, i, n = (x[j : j + words.BLOCK_TEXTS] for x in (starts, items, sizes))
+            for text, which, score, start in zip(split.text[w], i, self._similar(shingle, w, i, n), w - split.first[split.text[w]], strict=True):
+                if score >= self.similarity and score > out.get((text, which), (0, 0))[0]:
+                    out[(text, which)] = (float(score), int(start))
+
+    def _similar(self, shingle: np.ndarray, starts: np.ndarray, items: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        item_sizes = self.sizes[items] - words.SHINGLE_WORDS + 1
+        pairs = np.arange(len(starts))
+        _, left, lc = words.counted(np.repeat(pairs, sizes), shingle[_slices(starts, sizes)])
+        group, right, rc = words.counted(np.repeat(pairs, item_sizes), np.concatenate([self.shingles[i] for i in items]))
         _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
         common = np.bincount(group[j], np.minimum(lc[i], rc[j]), len(starts))
-        return common / (2 * n - common)
+        return common / (sizes + item_sizes - common)
 
 
 def _item_blocks(items: DataFrame) -> Iterator[list[tuple[object, bytes]]]:
@@ -129,10 +143,10 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, similarity: float = SIMIL
     """Benchmark items found in documents: one row per document row and item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``. Returns
-    ``doc_id``, ``item_id``, ``similarity`` (of the best window of the item's length) and
-    ``first_word`` (where it begins). Null texts match nothing, and items of fewer than
-    five words are too short to prove a leak. Repeated items and documents are
-    reported each on its own.
+    ``doc_id``, ``item_id``, ``similarity`` (of the best window of the item's length, or of
+    the whole text if that is shorter) and ``first_word`` (where it begins). Null texts match nothing,
+    and items of fewer than five words are too short to prove a leak. Repeated items and
+    documents are reported each on its own.
     """
     kinds = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, similarity double, first_word long"
