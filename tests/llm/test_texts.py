@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardstar.llm import quality, words
-from wardstar.llm.benchmark_leaks import benchmark_leaks, without_benchmark_leaks
+from wardstar.llm.benchmark_leaks import SIMILARITY, Items, benchmark_leaks, without_benchmark_leaks
 from wardstar.llm.graph import components
 from wardstar.llm.line_chunks import without_repeated_lines
 from wardstar.llm.near_text import keep_one_of_each, near_duplicate_classes, signatures
@@ -181,6 +181,14 @@ def test_documents_shorter_than_the_benchmark_item_are_compared_whole(spark):
     assert without_benchmark_leaks(docs, table).count() == 6 * 3 + 2
 
 
+@pytest.mark.parametrize("seed", [173, 756, 879, 2498])
+def test_windows_that_end_in_other_words_are_found(seed):
+    text = prose(seed, 24)
+    item, window = " ".join(text[:22]), " ".join(text[:20] + text[22:])
+    assert shingle_similarity(item, window) >= SIMILARITY
+    assert list(Items([(1, item.encode())], SIMILARITY).found([window.encode()])) == [(0, 0)]
+
+
 def test_word_blocks_keep_every_text():
     texts = [None, b"a b", b"x" * (words.BLOCK_BYTES + 5), b"", b"c"] * 3
     assert [t for _, run in words.blocks(texts) for t in run] == [t or b"" for t in texts]

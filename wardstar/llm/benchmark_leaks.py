@@ -2,8 +2,8 @@
 
 Every window of a document that is as long as an item gets a 64-bit SimHash of its
 words. The fingerprints of the items stand in four tables, one per 16-bit block, under
-every value up to three bits away: of two fingerprints at most 15 bits apart, some
-block differs in three bits or fewer, so no such pair is missed. Candidates are then
+every value up to four bits away: of two fingerprints at most 19 bits apart, some
+block differs in four bits or fewer, so no such pair is missed. Candidates are then
 compared exactly, by weighted five-word shingles. A document that is shorter than an item
 is one window by itself; it is compared exactly if enough of it is known from items.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wardstar.llm import words
 
 SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 19
 #: Items are sent to the executors in blocks of at most this size; every block meets all documents.
 BLOCK_ITEMS, BLOCK_BYTES = 2000, 8 << 20
 _WINDOWS_AT_ONCE = 2048
