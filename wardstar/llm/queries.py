@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from wardstar.llm import language, quality
 from wardstar.llm.benchmark_leaks import benchmark_leaks
+from wardstar.llm.byte_pairs import decoded, encoded
+from wardstar.llm.centroids import clustered
 from wardstar.llm.line_chunks import without_repeated_lines
 from wardstar.llm.near_text import near_duplicate_classes
 from wardstar.llm.near_vectors import near_vectors
@@ -97,3 +99,18 @@ def flat_file_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     order = write_flat_files(table(spark, data_dir, "documents"), folder, word_tokenizer(), SEPARATOR)
     found = document_lengths(spark, folder, SEPARATOR)
     return order.join(found, ["path", "ordinal"]).select("doc_id", "n_tokens", "start", "ordinal", F.element_at(F.split("path", "/"), -1).alias("file"))
+
+
+def encoded_and_decoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by byte pairs and decode it again; digests of both."""
+    path = piece_vocabulary()
+    ids = table(spark, data_dir, "documents").select("doc_id", encoded(F.col("text"), path).alias("ids"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2(decoded(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding and a digest of its centroid."""
+    found = clustered(table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
