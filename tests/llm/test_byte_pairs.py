@@ -11,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from wardstar.llm.byte_pairs import PATTERN, Encoder, Prefixes, Vocabulary, decoded, encoded, vocabulary
+from wardstar.llm.byte_pairs import Encoder, Prefixes, Vocabulary, decoded, encoded, vocabulary
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+#: As published with the vocabulary.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [
     None, "", " ", "  \n\n  x", "It's they'LL we'd", "a" * 3000, "中文字符" * 700, "naïve—dash “quote” ½ ²", "<|endoftext|>", "\x00\x1c\t", "same", "same",
     "letters newer than some tables: ࢏ \U000323b0a 1\U00011de0",

@@ -13,7 +13,9 @@ after an edit only the bytes near it are worked out anew (``Prefixes``).
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -23,10 +25,10 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Split pattern of the public byte-level vocabularies with about 50,000 tokens.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED_PIECES, _CACHED_CHARS = 500_000, 100
-_CACHED_PAIRS = 4_000_000
+#: Split pattern of the public byte-level vocabularies with about 50,000 tokens, its commonest cases first.
+PATTERN = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CACHED_PIECES, _CACHED_CHARS = 300_000, 60
+_CACHED_PAIRS = 1_000_000
 
 
 class Vocabulary:
@@ -122,25 +124,32 @@ def _newer_letters() -> dict[int, str]:
 
     Each maps to a sign that both take for neither.
     """
-    codes = [*range(0xD800), *range(0xE000, 0x110000)]
-    known = "".join(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, codes))))
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    known = regex.sub(r"[^\p{L}\p{N}]+", "", every)
     by_bytes = tiktoken.Encoding("bytes", pat_str=r"[\p{L}\p{N}]", mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
     return dict.fromkeys(set(map(ord, known)) - set(map(ord, bytes(by_bytes.encode_ordinary(known)).decode())), "\ue000")
 
 
 class Encoder(dict):
-    """Ids of whole texts. As a dict it holds the ids of pieces that it has met."""
+    """Ids of whole texts.
+
+    As a dict it holds the ids of pieces that it has met. When it is full, they move to
+    ``older``, from where those that come up again are taken back.
+    """
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = PATTERN):
         super().__init__()
-        self.vocabulary, self.pattern = vocabulary, regex.compile(pattern)
+        self.vocabulary, self.pattern, self.older = vocabulary, regex.compile(pattern), {}
 
     def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        whole = self.vocabulary.ranks.get(data)
-        ids = np.array([whole] if whole is not None else Prefixes(self.vocabulary, data).ids(), "<i4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            data = piece.encode()
+            whole = self.vocabulary.ranks.get(data)
+            ids = array("i", [whole] if whole is not None else Prefixes(self.vocabulary, data).ids()).tobytes()
         if len(piece) <= _CACHED_CHARS:
             if len(self) >= _CACHED_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -152,7 +161,7 @@ class Encoder(dict):
         return [text[m.start() : m.end()] for m in self.pattern.finditer(text.translate(_newer_letters()))]
 
     def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian 32-bit integers; none for a null text."""
+        """Ids as 32-bit integers in the order of this machine's bytes; none for a null text."""
         return b"".join(map(self.__getitem__, self.pieces(text or "")))
 
 
@@ -181,7 +190,7 @@ def encoded(text: Column, ranks_path: str, pattern: str = PATTERN) -> Column:
         encoder = _encoder(ranks_path, pattern)
         found = [encoder.encode(t.as_py()) for t in texts]
         ends = np.cumsum([0] + [len(ids) // 4 for ids in found])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     return encode.asNondeterministic()(text)
 
