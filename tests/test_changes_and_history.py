@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import raw
-from wardstar.operators.history import delete_where, publish, read_snapshot, retain, snapshots
+from wardstar.operators import versioned
+from wardstar.operators.history import delete_where, publish, read_snapshot, snapshots
 from wardstar.plans import staging
-from wardstar.plans.changes import merge_appointments, publish_daily_snapshots, id_day
+from wardstar.plans.changes import daily_snapshots, merge_appointments, publish_daily_snapshots, read_daily_snapshot, retain_daily_snapshots
 from wardstar.plans.history_scd import patient_history, version_on_visit_date
-from wardstar.streaming.appointments import read_current, sync_appointments
+from wardstar.streaming.appointments import read_current, sync_appointments, sync_runs
 
 CHANGE_COLS = ["change_id", "visit_id", "patient_id", "doctor_id", "department", "visit_date", "visit_type",
                "diagnosis_code", "diagnosis_desc", "status", "duration_minutes", "follow_up_needed", "created_at",
@@ -78,24 +80,48 @@ def test_stream_batches_restart_and_idle_run_equal_one_merge(spark, tmp_path):
     ch.where("change_id > 2").coalesce(1).write.parquet(f"{src}/b")
     ch.where("change_id = 1").coalesce(1).write.parquet(f"{src}/c")  # an old change delivered again
     sync_appointments(spark, f"{src}/*", ch.schema, target(spark), tgt, ckpt)
-    versions = snapshots(spark, tgt)
+    versions = versioned.states(spark, tgt)
     sync_appointments(spark, f"{src}/*", ch.schema, target(spark), tgt, ckpt)
-    assert snapshots(spark, tgt) == versions
+    assert versioned.states(spark, tgt) == versions
     assert rows(read_current(spark, tgt)) == rows(merge_appointments(target(spark), ch))
 
 
 def test_daily_snapshots_equal_merges_up_to_each_day(spark, tmp_path):
     ch = spark.createDataFrame(CHANGES, SCHEMA)
     root = str(tmp_path / "snaps")
-    ids = publish_daily_snapshots(spark, target(spark), ch, root)
-    assert [id_day(i) for i in ids] == [dt.date(2025, 1, 31), dt.date(2025, 2, 1), dt.date(2025, 2, 2), dt.date(2025, 2, 3)]
-    for sid in ids:
-        want = merge_appointments(target(spark), ch.where(F.to_date("_load_timestamp") <= F.lit(id_day(sid))))
-        got = read_snapshot(spark, root, sid).drop("_first_change", "_last_change")
-        assert rows(got) == rows(want), sid
-    kept = retain(spark, root, dt.date(2025, 2, 10), days=7, day_of=id_day)
-    assert [id_day(k) for k in kept] == [dt.date(2025, 2, 3)]
-    assert snapshots(spark, root) == kept
+    days = publish_daily_snapshots(spark, target(spark), ch, root)
+    assert days == [dt.date(2025, 1, 31), dt.date(2025, 2, 1), dt.date(2025, 2, 2), dt.date(2025, 2, 3)]
+    sizes = {r.snapshot_day: r.row_count for r in daily_snapshots(spark, root).collect()}
+    for day in days:
+        want = rows(merge_appointments(target(spark), ch.where(F.to_date("_load_timestamp") <= F.lit(day))))
+        assert rows(read_daily_snapshot(spark, root, day)) == want and sizes[day] == len(want), day
+    retain_daily_snapshots(spark, root, dt.date(2025, 2, 10), days=7)
+    assert [r.snapshot_day for r in daily_snapshots(spark, root).collect()] == [dt.date(2025, 2, 3)]
+    assert rows(read_daily_snapshot(spark, root, dt.date(2025, 2, 3))) == want
+
+
+def test_late_changes_enter_every_later_snapshot(spark, tmp_path):
+    ch = spark.createDataFrame([*CHANGES, change(0, "V8", "Pending", 1), change(6, "V2", "No-Show", 2)], SCHEMA)
+    root = str(tmp_path / "snaps")
+    publish_daily_snapshots(spark, target(spark), ch.where("change_id between 1 and 5"), root)
+    days = publish_daily_snapshots(spark, target(spark), ch, root)
+    for day in days:
+        want = merge_appointments(target(spark), ch.where(F.to_date("_load_timestamp") <= F.lit(day)))
+        assert rows(read_daily_snapshot(spark, root, day)) == rows(want), day
+
+
+def test_expired_days_do_not_return(spark, tmp_path):
+    ch = spark.createDataFrame([*CHANGES, change(7, "V2", "No-Show", 4)], SCHEMA)
+    root = str(tmp_path / "snaps")
+    publish_daily_snapshots(spark, target(spark), ch.where("change_id < 7"), root)
+    retain_daily_snapshots(spark, root, dt.date(2025, 2, 3), days=1)
+    kept = rows(read_daily_snapshot(spark, root, dt.date(2025, 2, 2)))
+    days = publish_daily_snapshots(spark, target(spark), ch, root)
+    assert days == [dt.date(2025, 2, 2), dt.date(2025, 2, 3), dt.date(2025, 2, 4)]
+    assert rows(read_daily_snapshot(spark, root, dt.date(2025, 2, 2))) == kept
+    assert rows(read_daily_snapshot(spark, root, dt.date(2025, 2, 4))) == rows(merge_appointments(target(spark), ch))
+    with pytest.raises(ValueError, match="expired"):
+        read_daily_snapshot(spark, root, dt.date(2025, 2, 1))
 
 
 def test_delete_keeps_null_dates_and_restore_returns_rows(spark, tmp_path):
@@ -140,6 +166,25 @@ def test_live_kpi_is_republished_after_every_batch(spark, tmp_path):
     for i, ids in enumerate([(1, 2), (3, 4), (5,)]):
         ch.where(F.col("change_id").isin(*ids)).coalesce(1).write.parquet(f"{src}/part{i}")
     sync_appointments(spark, f"{src}/*", ch.schema, target(spark), tgt, ckpt, kpi_root=kpi, max_files_per_batch=1)
-    assert len(snapshots(spark, kpi)) == len(snapshots(spark, tgt)) == 4
+    assert len(snapshots(spark, kpi)) == 4
+    assert rows(read_current(spark, tgt)) == rows(merge_appointments(target(spark), ch))
     last = read_snapshot(spark, kpi, snapshots(spark, kpi)[-1])
     assert rows(last) == rows(quarterly_kpi(merge_appointments(target(spark), ch)))
+
+
+def test_hourly_runs_do_not_depend_on_deliveries(spark, tmp_path):
+    hours = {1: (1, 8), 2: (1, 8), 3: (1, 9), 4: (9, 0), 5: (9, 0), 6: (1, 8), 7: (2, 7), 8: (9, 3)}  # day and hour of each change
+    visits = {1: "V1", 2: "V9", 3: "V9", 4: "V1", 5: None, 6: "V7", 7: "V7", 8: "V9"}
+    made = [(*change(i, visits[i], "Completed" if i % 2 else "Pending", 1)[:-1], dt.datetime(2025, 2, *hours[i], 30)) for i in hours]
+    ch = spark.createDataFrame(made, SCHEMA)
+    expected = [
+        (dt.datetime(2025, 2, 1, 8), 3, 1, 2, 5, False), (dt.datetime(2025, 2, 1, 9), 1, 1, 0, 5, True), (dt.datetime(2025, 2, 2, 7), 1, 1, 0, 5, True),
+        (dt.datetime(2025, 2, 9, 0), 2, 1, 0, 5, True), (dt.datetime(2025, 2, 9, 3), 1, 1, 0, 5, True),
+    ]
+    for name, deliveries in {"once": [hours], "split": [(3, 4), (1, 2, 5), (3, 7, 8), (6,)]}.items():
+        src, tgt = str(tmp_path / name / "src"), str(tmp_path / name / "tgt")
+        for n, ids in enumerate(deliveries):
+            ch.where(F.col("change_id").isin(*ids)).coalesce(1).write.parquet(f"{src}/{n}")
+            sync_appointments(spark, f"{src}/*", ch.schema, target(spark), tgt, str(tmp_path / name / "ckpt"))
+        assert [tuple(r) for r in sync_runs(spark, tgt).orderBy("sync_hour").collect()] == expected
+        assert rows(read_current(spark, tgt)) == rows(merge_appointments(target(spark), ch))

@@ -64,3 +64,22 @@ def test_materialize_table_and_view(spark, tmp_path):
 )
 def test_commas_inside_quotes_do_not_split(spark, line, fields):
     assert spark.createDataFrame([(line,)], "line string").select(raw_fields("line")).first()[0] == fields
+
+
+@pytest.mark.parametrize("part_bytes", ["37", "1000"])
+def test_a_large_file_is_numbered_by_several_tasks(spark, tmp_path, part_bytes):
+    texts = {"a.csv": [f"é{k}," + "x" * (k % 23) for k in range(400)], "b.csv": ["", "", "one", ""], "c.csv": ["last line without an end"]}
+    for name, lines in texts.items():
+        end = "" if name == "c.csv" else "\r\n" if name == "b.csv" else "\n"
+        (tmp_path / name).write_bytes((("\r\n" if end == "\r\n" else "\n").join(lines) + end).encode())
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in old:
+            spark.conf.set(k, part_bytes)
+        lines = delivered_lines(spark, str(tmp_path))
+        tasks = spark.read.option("lineSep", "\n").text(str(tmp_path)).rdd.getNumPartitions()
+        found = sorted(map(tuple, lines.collect()))
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert tasks > 5 and found == [(name, k + 1, line) for name, lines in sorted(texts.items()) for k, line in enumerate(lines)]

@@ -126,12 +126,10 @@ def test_stream_feed_files_replay_and_restart(spark, tmp_path):
         [("appointments_d009_0001.csv", 1, header), ("appointments_d009_0001.csv", 2, "V7,P7,D1,A,2024-01-01,OPD,A01.1,x,Completed,45,Y,2024-01-01 10:00:00")],
         "file_name string, line_no bigint, line string",
     )
-    from wardstar.session import delete_path
-
     load_batch(spark, lines, dt.datetime(2025, 1, 2), out, 99)
     load_batch(spark, lines, dt.datetime(2025, 1, 2), out, 99)
     assert read_output(spark, out, "raw/appointments").where("visit_id = 'V7'").count() == 1
-    delete_path(spark, f"{out}/_batches/99")
+    (tmp_path / "out" / "_batches" / "99").unlink()
     load_batch(spark, lines, dt.datetime(2025, 1, 2), out, 99)
     assert read_output(spark, out, "raw/appointments").where("visit_id = 'V7'").count() == 1
     assert read_output(spark, out, "quarantine").count() == 1

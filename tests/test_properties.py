@@ -149,9 +149,8 @@ def test_daily_snapshots_equal_merge_of_arrivals(spark, tmp_path_factory, change
     from pyspark.sql import functions as F
 
     from tests.rows import raw
-    from wardstar.operators.history import read_snapshot
     from wardstar.plans import staging
-    from wardstar.plans.changes import id_day, merge_appointments, publish_daily_snapshots
+    from wardstar.plans.changes import merge_appointments, publish_daily_snapshots, read_daily_snapshot
 
     target = staging.stage_appointments(raw(spark, "appointments", [
         {"visit_id": "V1", "status": "Pending", "duration_minutes": "30"},
@@ -166,7 +165,7 @@ def test_daily_snapshots_equal_merge_of_arrivals(spark, tmp_path_factory, change
               "duration_minutes string, follow_up_needed string, created_at string, _load_timestamp timestamp_ntz")
     ch = spark.createDataFrame(rows, schema)
     root = str(tmp_path_factory.mktemp("snaps"))
-    for sid in publish_daily_snapshots(spark, target, ch, root):
-        want = merge_appointments(target, ch.where(F.to_date("_load_timestamp") <= F.lit(id_day(sid))))
-        got = read_snapshot(spark, root, sid).drop("_first_change", "_last_change")
-        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), sid
+    for day in publish_daily_snapshots(spark, target, ch, root):
+        want = merge_appointments(target, ch.where(F.to_date("_load_timestamp") <= F.lit(day)))
+        got = read_daily_snapshot(spark, root, day)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), day

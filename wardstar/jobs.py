@@ -426,6 +426,14 @@ def raw_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulk_load(spark, _lines(spark, data_dir), LOADED_AT, run_folder(spark, "bulk-load"))
 
 
+def delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in all delivered files, rebuild the star and compare the 45 checks with before."""
+    from wardstar.plans.delivery import take_delivery
+    from wardstar.session import run_folder
+
+    return take_delivery(spark, read_all_raw(spark, data_dir), _lines(spark, data_dir), AS_OF, LOADED_AT, run_folder(spark, "delivery"))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: records loaded and rejected."""
     from wardstar.plans.loading import load_audit as audit
@@ -481,45 +489,29 @@ def fact_visits_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.fact_visits(merged, s["stg_patients"], s["stg_doctors"], s["stg_departments"])
 
 
-def _daily_snapshots(spark: SparkSession, data_dir: str) -> tuple[str, list[str]]:
+def _daily_snapshots(spark: SparkSession, data_dir: str) -> tuple[str, list[dt.date]]:
     from wardstar.plans.changes import publish_daily_snapshots
     from wardstar.session import run_folder
 
     root = run_folder(spark, "appointment-snapshots")
-    ids = publish_daily_snapshots(spark, stg_appointments(spark, data_dir), _changes(spark, data_dir), root)
-    return root, ids
+    return root, publish_daily_snapshots(spark, stg_appointments(spark, data_dir), _changes(spark, data_dir), root)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged appointments at the end of the middle arrival day of the changes."""
-    from wardstar.operators.history import as_of, read_snapshot
-    from wardstar.operators.merge import without_bookkeeping
+    from wardstar.plans.changes import read_daily_snapshot
 
-    root, ids = _daily_snapshots(spark, data_dir)
-    day = ids[len(ids) // 2]
-    return without_bookkeeping(read_snapshot(spark, root, as_of(spark, root, day)))
+    root, days = _daily_snapshots(spark, data_dir)
+    return read_daily_snapshot(spark, root, days[len(days) // 2])
 
 
 def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day retention as of the last arrival day; kept snapshots and sizes."""
-    from pyspark.sql import functions as F
+    from wardstar.plans.changes import daily_snapshots, retain_daily_snapshots
 
-    from wardstar.operators.history import read_snapshot, retain
-
-    from wardstar.plans.changes import id_day
-
-    root, ids = _daily_snapshots(spark, data_dir)
-    kept = retain(spark, root, id_day(ids[-1]), days=7, day_of=id_day)
-    parts = [
-        read_snapshot(spark, root, s).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(id_day(s)).alias("snapshot_day"), "row_count"
-        )
-        for s in kept
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    root, days = _daily_snapshots(spark, data_dir)
+    retain_daily_snapshots(spark, root, days[-1])
+    return daily_snapshots(spark, root)
 
 
 def _sync(spark: SparkSession, data_dir: str, with_kpi: bool) -> tuple[str, str]:
@@ -550,6 +542,13 @@ def incremental_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, target)
 
 
+def hourly_appointment_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the sync of each clock hour did to the staged appointments, and which versions are kept."""
+    from wardstar.streaming.appointments import sync_runs
+
+    return sync_runs(spark, _sync(spark, data_dir, with_kpi=False)[1])
+
+
 def live_visits_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly KPI republished by the change stream, final state."""
     from wardstar.operators.history import read_snapshot, snapshots

@@ -1,14 +1,15 @@
 """Declarative data tests: not-null, unique and accepted-values checks.
 
-A check returns its failing rows (empty when it passes). The suite runner
-counts failures for many checks with one aggregate per table for the
-not-null and accepted-values checks and one grouped count per unique check.
+A check returns its failing rows (empty when it passes). The suite runner reads every
+table once: each row gives one (check, value) pair for every check that the value matters
+to, and all pairs are counted together, combined before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,57 +51,53 @@ class Check:
         return f"{self.kind}.{self.relation}.{self.column}"
 
 
+def failure_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check], weights: Sequence[str]) -> DataFrame:
+    """Failures of each check, once for every weight column: ``check`` and the weights.
+
+    A row counts for a weight as often as its value in that column says, so one pass over a
+    table can count several versions of it. Failures: null rows (not_null); distinct
+    non-null values on several rows (unique); distinct non-null values outside the list
+    (accepted_values).
+    """
+    pairs = []
+    for relation in dict.fromkeys(c.relation for c in checks):
+        found = []
+        for c in checks:
+            if c.relation == relation:
+                value = F.col(c.column)
+                matters = {"not_null": value.isNull(), "unique": value.isNotNull(), "accepted_values": value.isNotNull() & ~value.isin(list(c.values))}[c.kind]
+                found.append(F.when(matters, F.struct(F.lit(c.name).alias("check"), value.cast("string").alias("value"))))
+        pairs.append(tables[relation].select(F.explode(F.array_compact(F.array(*found))).alias("_c"), *weights).select("_c.*", *weights))
+    counts = reduce(DataFrame.union, pairs).groupBy("check", "value").agg(*(F.sum(w).alias(w) for w in weights))
+    kind = F.substring_index("check", ".", 1)
+    failed = [F.sum(F.when(kind == "not_null", F.col(w)).when(kind == "unique", (F.col(w) > 1).cast("long")).otherwise((F.col(w) > 0).cast("long"))).alias(w) for w in weights]
+    declared = pairs[0].sparkSession.createDataFrame([(c.name,) for c in checks], "check string")
+    return declared.join(counts.groupBy("check").agg(*failed), "check", "left").select("check", *(F.coalesce(w, F.lit(0)).cast("long").alias(w) for w in weights))
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check: its name, kind, relation, column, failures and pass flag.
+    """One row per check: its name, kind, relation, column, failures and pass flag."""
+    counted = {c.relation: tables[c.relation].withColumn("failures", F.lit(1)) for c in checks}
+    part = F.split("check", r"\.")
+    return failure_counts(counted, checks, ["failures"]).select(
+        "check", part[0].alias("kind"), part[1].alias("relation"), part[2].alias("column_name"), "failures", (F.col("failures") == 0).alias("passed")
+    )
 
-    Failures: null rows (not_null); distinct non-null values on several rows
-    (unique); distinct non-null values outside the list (accepted_values).
+
+def compare_checks(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], added: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Failures before and after a change of the tables: ``check``, ``failures_before``, ``failures_after``, ``passed``.
+
+    A relation in ``added`` only gained those rows, so those that it had ``before`` are read once
+    for both counts; any other is read as it was and as it is ``after``.
     """
-    parts: list[DataFrame] = []
-    by_rel: dict[str, list[Check]] = {}
-    for chk in checks:
-        by_rel.setdefault(chk.relation, []).append(chk)
-    for rel, rel_checks in by_rel.items():
-        df = tables[rel]
-        scalar = [c for c in rel_checks if c.kind in ("not_null", "accepted_values")]
-        if scalar:
-            aggs = []
-            for i, c in enumerate(scalar):
-                col = F.col(c.column)
-                if c.kind == "not_null":
-                    aggs.append(F.count_if(col.isNull()).alias(f"_f{i}"))
-                else:
-                    outside = F.when(col.isNotNull() & ~col.isin(list(c.values)), col)
-                    aggs.append(F.count_distinct(outside).alias(f"_f{i}"))
-            one = df.agg(*aggs)
-            rows = F.array(
-                *[
-                    F.struct(
-                        F.lit(c.name).alias("check"),
-                        F.lit(c.kind).alias("kind"),
-                        F.lit(c.relation).alias("relation"),
-                        F.lit(c.column).alias("column_name"),
-                        F.col(f"_f{i}").cast("bigint").alias("failures"),
-                    )
-                    for i, c in enumerate(scalar)
-                ]
-            )
-            parts.append(one.select(F.explode(rows).alias("_r")).select("_r.*"))
-        for c in rel_checks:
-            if c.kind == "unique":
-                n = unique(df.select(c.column), c.column).agg(F.count(F.lit(1)).alias("failures"))
-                parts.append(
-                    n.select(
-                        F.lit(c.name).alias("check"),
-                        F.lit(c.kind).alias("kind"),
-                        F.lit(c.relation).alias("relation"),
-                        F.lit(c.column).alias("column_name"),
-                        F.col("failures").cast("bigint").alias("failures"),
-                    )
-                )
-    # Every part has the same columns in the same order, so a positional
-    # union avoids re-resolving names across the growing plan.
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+
+    def weighed(df: DataFrame, old: int, new: int) -> DataFrame:
+        return df.withColumns({"failures_before": F.lit(old), "failures_after": F.lit(new)})
+
+    def both(relation: str) -> DataFrame:
+        if relation in added:
+            return weighed(before[relation], 1, 1).unionByName(weighed(added[relation], 0, 1))
+        return weighed(before[relation], 1, 0).unionByName(weighed(after[relation], 0, 1))
+
+    counted = {r: both(r) for r in dict.fromkeys(c.relation for c in checks)}
+    return failure_counts(counted, checks, ["failures_before", "failures_after"]).withColumn("passed", F.col("failures_after") == 0)

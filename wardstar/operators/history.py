@@ -1,4 +1,4 @@
-"""Table history as dated snapshots: publish, read as of, restore, retain.
+"""Small tables that are replaced as a whole, as a series of committed versions.
 
 A table is a folder of snapshots, ``<root>/<snapshot id>/``; a snapshot is
 complete once its ``_COMMITTED`` marker exists, so readers never see a
@@ -9,12 +9,10 @@ cannot remove them.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.session import delete_path, list_dirs, path_exists, write_marker
+from wardstar.session import list_dirs, path_exists, write_marker
 
 MARKER = "_COMMITTED"
 
@@ -37,37 +35,6 @@ def read_snapshot(spark: SparkSession, root: str, snapshot_id: str) -> DataFrame
     return spark.read.parquet(f"{root.rstrip('/')}/{snapshot_id}")
 
 
-def as_of(spark: SparkSession, root: str, snapshot_id: str) -> str | None:
-    """Id of the newest committed snapshot at or before ``snapshot_id``."""
-    eligible = [s for s in snapshots(spark, root) if s <= snapshot_id]
-    return eligible[-1] if eligible else None
-
-
-def restore(spark: SparkSession, root: str, snapshot_id: str, new_id: str) -> DataFrame:
-    """Republish an earlier snapshot as the newest one; return it."""
-    publish(spark, read_snapshot(spark, root, snapshot_id), root, new_id)
-    return read_snapshot(spark, root, new_id)
-
-
 def delete_where(df: DataFrame, predicate) -> DataFrame:
     """Rows where ``predicate`` is not true (null keeps the row)."""
     return df.where(~F.coalesce(predicate, F.lit(False)))
-
-
-def retain(spark: SparkSession, root: str, today: dt.date, days: int = 7, day_of=dt.date.fromisoformat) -> list[str]:
-    """Drop snapshots older than the window, keeping what any moment in it needs.
-
-    Kept: every snapshot dated after ``today - days`` and the newest one dated
-    on or before it (it is the state at the window's start). ``day_of`` maps a
-    snapshot id to its date. Returns the kept ids.
-    """
-    cutoff = today - dt.timedelta(days=days)
-    ids = snapshots(spark, root)
-    older = [s for s in ids if day_of(s) <= cutoff]
-    keep = set(s for s in ids if day_of(s) > cutoff)
-    if older:
-        keep.add(older[-1])
-    for s in ids:
-        if s not in keep:
-            delete_path(spark, f"{root.rstrip('/')}/{s}")
-    return sorted(keep)

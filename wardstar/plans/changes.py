@@ -1,14 +1,15 @@
-"""Appointment changes: typing, the batch merge, and the merged visit fact."""
+"""Appointment changes: typing, the batch merge, and daily snapshots."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions import clean_text
-from wardstar.operators.merge import upsert, with_bookkeeping, without_bookkeeping
+from wardstar.operators import versioned
+from wardstar.operators.merge import upsert, without_bookkeeping
 from wardstar.plans.staging import MODEL, appointment_columns
 
 # Columns a change overwrites on a visit that already exists.
@@ -20,10 +21,10 @@ def typed_changes(raw_changes: DataFrame) -> DataFrame:
     """Changes typed like staged appointments, plus ``change_id``.
 
     Replayed deliveries repeat a change id as an exact copy and count once.
-    Changes whose visit id is null (after trimming) are dropped.
+    Changes whose visit id is null (after trimming) are kept; merges ignore them.
     """
     keyed = raw_changes.dropDuplicates([CHANGE_ID]).withColumn("visit_id", clean_text("visit_id"))
-    return keyed.where(F.col("visit_id").isNotNull()).select(
+    return keyed.select(
         F.col(CHANGE_ID), *appointment_columns(MODEL), F.col("_load_timestamp").alias("loaded_at")
     )
 
@@ -43,145 +44,36 @@ def quarterly_kpi(appointments: DataFrame) -> DataFrame:
     )
 
 
-def arrival_days(raw_changes: DataFrame) -> list:
-    """Distinct arrival dates of the changes, oldest first (a short list)."""
-    rows = raw_changes.select(F.to_date("_load_timestamp").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in rows if r["d"] is not None]
+def publish_daily_snapshots(spark: SparkSession, initial: DataFrame, raw_changes: DataFrame, root: str) -> list[dt.date]:
+    """Make the staged appointments readable as of the end of every day on which changes arrived.
 
-
-DAY_PREFIX = "snapshot_day="
-
-
-def day_id(day) -> str:
-    """Snapshot id (folder name) of a daily snapshot."""
-    return f"{DAY_PREFIX}{day.isoformat()}"
-
-
-def id_day(snapshot_id: str):
-    """Date of a daily snapshot id."""
-    return dt.date.fromisoformat(snapshot_id[len(DAY_PREFIX):])
-
-
-def daily_states(initial: DataFrame, raw_changes: DataFrame, days: list) -> DataFrame:
-    """Rows of every daily snapshot, tagged with ``snapshot_day``, in one plan.
-
-    Snapshot 0 is ``initial`` (dated the day before ``days[0]``); snapshot k
-    is the state after the changes that arrived on ``days[k-1]``. Per visit,
-    the changes are reduced to one row per arrival day and accumulated with
-    running ``min``/``max`` windows (a visit has one row per day it changed),
-    which gives the visit's state from each of its change days until its next
-    one. Each state is then spread over the snapshots it is valid in. This
-    equals merging day by day, without one job per day.
+    ``root`` holds a versioned table. The first call stores ``initial``, dated the day before
+    the first arrival; every call writes only the changes that it does not hold yet, which may
+    belong to earlier days. Returns the days that can be read.
     """
-    import datetime as dt
+    if versioned.state(spark, root) is None:
+        first = raw_changes.agg(F.min("_load_timestamp")).first()[0]
+        day = first.date() - dt.timedelta(days=1) if first else dt.date.min
+        versioned.create(initial, root, "visit_id", UPDATED, day.isoformat(), CHANGE_ID)
+    versioned.add(spark, root, typed_changes(raw_changes), F.to_date("loaded_at"))
+    return [r.snapshot_day for r in daily_snapshots(spark, root).orderBy("snapshot_day").collect()]
 
-    from pyspark.sql import Window
 
-    from wardstar.operators.merge import FIRST, LAST, with_bookkeeping
+def daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose snapshot can be read, with the number of its rows: ``snapshot_day`` and ``row_count``."""
+    found = versioned.periods(spark, root).where("readable")
+    return found.select(F.to_date("period").alias("snapshot_day"), F.col("table_rows").alias("row_count"))
 
-    table = with_bookkeeping(initial)
-    data_cols = [c for c in table.columns if c not in (FIRST, LAST)]
-    fixed_cols = [c for c in data_cols if c not in UPDATED]
-    n = len(days)
-    labels = F.array(*[F.lit(d.isoformat()) for d in [days[0] - dt.timedelta(days=1)] + list(days)])
-    day_index = F.array_position(F.array(*[F.lit(d) for d in days]), F.to_date("loaded_at")).cast("int")
 
-    ch = typed_changes(raw_changes).withColumn("_k", day_index).where(F.col("_k") > 0)
-    per_day = ch.groupBy("visit_id", "_k").agg(
-        F.min(F.struct(F.col(CHANGE_ID).alias("_s"), *[F.col(c) for c in fixed_cols])).alias("_f"),
-        F.max(F.struct(F.col(CHANGE_ID).alias("_s"), *[F.col(c) for c in UPDATED])).alias("_l"),
-    )
-    by_day = Window.partitionBy("visit_id").orderBy("_k")
-    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
-    states = per_day.select(
-        "visit_id",
-        "_k",
-        (F.coalesce(F.lead("_k").over(by_day), F.lit(n + 1)) - 1).alias("_to"),
-        F.min("_f").over(upto).alias("_f"),
-        F.max("_l").over(upto).alias("_l"),
-        F.min("_k").over(Window.partitionBy("visit_id")).alias("_first_k"),
-    )
-
-    def spread(df: DataFrame, lo, hi) -> DataFrame:
-        return df.withColumn("_snap", F.explode(F.sequence(lo, hi))).withColumn(
-            "snapshot_day", F.element_at(labels, F.col("_snap") + 1)
-        ).drop("_snap")
-
-    # Target rows before their visit's first change (all snapshots if none).
-    firsts = states.select(F.col("visit_id").alias("_vid"), "_first_k").distinct()
-    t0 = table.join(firsts, table["visit_id"] == firsts["_vid"], "left").drop("_vid")
-    base = spread(
-        t0.where(F.coalesce(F.col("_first_k"), F.lit(n + 1)) > 0),
-        F.lit(0),
-        F.coalesce(F.col("_first_k"), F.lit(n + 1)) - 1,
-    ).select(*table.columns, "snapshot_day")
-
-    # Target rows from each change day of their visit.
-    t = table.alias("t")
-    st = states.alias("c")
-    matched = t.join(st, F.col("t.visit_id") == F.col("c.visit_id"), "inner")
-    newer = F.col(f"t.{LAST}").isNull() | (F.col("_l._s") > F.col(f"t.{LAST}"))
-    older_first = F.col(f"t.{FIRST}").isNotNull() & (F.col("_f._s") < F.col(f"t.{FIRST}"))
-    upd = [
-        (F.when(newer, F.col(f"_l.{c}")).otherwise(F.col(f"t.{c}")) if c in UPDATED
-         else F.when(older_first, F.col(f"_f.{c}")).otherwise(F.col(f"t.{c}"))).alias(c)
-        for c in data_cols
-    ]
-    upd += [
-        F.when(older_first, F.col("_f._s")).otherwise(F.col(f"t.{FIRST}")).alias(FIRST),
-        F.when(newer, F.col("_l._s")).otherwise(F.col(f"t.{LAST}")).alias(LAST),
-    ]
-    changed = spread(matched.select(*upd, "_k", "_to"), F.col("_k"), F.col("_to")).select(*table.columns, "snapshot_day")
-
-    # Visits first seen in the changes.
-    known = table.select(F.col("visit_id").alias("_vid")).distinct()
-    new = states.join(known, states["visit_id"] == known["_vid"], "left_anti")
-    ins = [
-        (F.col(f"_l.{c}") if c in UPDATED else F.col("visit_id") if c == "visit_id" else F.col(f"_f.{c}")).alias(c)
-        for c in data_cols
-    ]
-    ins += [F.col("_f._s").alias(FIRST), F.col("_l._s").alias(LAST)]
-    inserted = spread(new.select(*ins, "_k", "_to"), F.col("_k"), F.col("_to")).select(*table.columns, "snapshot_day")
-    return base.unionByName(changed).unionByName(inserted)
+def read_daily_snapshot(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """The staged appointments at the end of ``day``."""
+    return versioned.read(spark, root, day.isoformat())
 
 
-def publish_daily_snapshots(spark, initial: DataFrame, raw_changes: DataFrame, root: str) -> list[str]:
-    """Publish the staged appointments as of the end of every arrival day.
-
-    All snapshots are computed by :func:`daily_states` and written in one
-    partitioned write (``snapshot_day=<date>`` folders); each folder is then
-    marked committed. When ``root`` already holds snapshots, the newest day is
-    computed again from the one before it, since more of its changes may have
-    arrived, and later days are added. Without any change the initial state is
-    published under the first day of the calendar. Returns the snapshot ids.
-    """
-    from wardstar.operators.history import MARKER, publish, read_snapshot, snapshots
-    from wardstar.session import write_marker
-
-    root = root.rstrip("/")
-    done = snapshots(spark, root)
-    days = arrival_days(raw_changes)
-    base = initial
-    if done:
-        last = id_day(done[-1])
-        days = [d for d in days if d >= last] if len(done) > 1 else days
-        base = read_snapshot(spark, root, done[-2] if len(done) > 1 else done[-1])
-    if not days:
-        if not done:
-            publish(spark, with_bookkeeping(initial), root, day_id(dt.date.min))
-        return snapshots(spark, root)
-
-    first = days[0] - dt.timedelta(days=1)
-    rows = daily_states(base, raw_changes, days)
-    if done:
-        rows = rows.where(F.col("snapshot_day") != F.lit(first.isoformat()))
-    # Rebalancing on the day lets AQE cut each day into advisory-sized tasks,
-    # so every task writes a few large files instead of one per day.
-    writer = rows.hint("rebalance", "snapshot_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("snapshot_day").parquet(root)
-    for d in ([] if done else [first]) + list(days):
-        write_marker(spark, f"{root}/{day_id(d)}/{MARKER}", d.isoformat())
-    return snapshots(spark, root)
+def retain_daily_snapshots(spark: SparkSession, root: str, today: dt.date, days: int = 7) -> None:
+    """Keep the snapshots of the last ``days`` days and the newest one before them; later calls bring no other back."""
+    versioned.retain(spark, root, (today - dt.timedelta(days=days)).isoformat())
+    versioned.remove_unused(spark, root, keep_states=1)
 
 
 # Reference SQL (DuckDB): expects stg_appointments as a CTE and the raw changes view.

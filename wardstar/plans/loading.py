@@ -115,8 +115,9 @@ def bulk_load(spark: SparkSession, lines: DataFrame, loaded_at: dt.datetime, out
     out_dir = out_dir.rstrip("/")
     part = load_id(loaded_at)
     work = f"{out_dir}/_parsed/{part}"
-    classify(lines).drop("_fields").write.mode("overwrite").partitionBy("feed").parquet(work)
-    parsed = spark.read.parquet(work)
+    records = classify(lines).drop("_fields")
+    records.write.mode("overwrite").partitionBy("feed").parquet(work)
+    parsed = spark.read.schema(records.schema).parquet(work)
     present = {r["feed"] for r in parsed.select("feed").distinct().collect()}
     for feed in FEEDS:
         if feed in present:

@@ -5,29 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.operators.history import delete_where, publish, read_snapshot, restore
+from wardstar.operators import versioned
 from wardstar.operators.layout import write_clustered
 
 
 def delete_and_restore(spark: SparkSession, table: DataFrame, root: str) -> DataFrame:
-    """Snapshot, delete January 2021 visits, restore the earlier snapshot; counts.
+    """Delete the visits of January 2021 from a stored table, restore the state before; counts.
 
     Returns one row: counts before the delete, after it and after recovery,
     and the rows recovered (restored rows not in the deleted state, as a
     multiset). Readers apply row policies and masks to whatever is current,
     so the restore keeps them.
     """
-    publish(spark, table, root, "0001-original")
-    original = read_snapshot(spark, root, "0001-original")
-    jan_2021 = (F.col("visit_year") == 2021) & (F.col("visit_month") == 1)
-    publish(spark, delete_where(original, jan_2021), root, "0002-deleted")
-    deleted = read_snapshot(spark, root, "0002-deleted")
-    restored = restore(spark, root, "0001-original", "0003-restored")
+    before = versioned.create(table, root, "visit_id", (), "").number
+    deleted = versioned.delete(spark, root, (F.col("visit_year") == 2021) & (F.col("visit_month") == 1)).number
+    versioned.restore(spark, root, before)
+    original, without, restored = versioned.read(spark, root, number=before), versioned.read(spark, root, number=deleted), versioned.read(spark, root)
     stages = [
         ("before_delete", original),
-        ("after_delete", deleted),
+        ("after_delete", without),
         ("after_recovery", restored),
-        ("recovered_rows", restored.exceptAll(deleted)),
+        ("recovered_rows", restored.exceptAll(without)),
     ]
     counts = None
     for name, df in stages:

@@ -98,32 +98,55 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop path and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _listed(spark: SparkSession, path: str, folders: bool) -> list[str]:
+    hpath, fs = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() == folders) if fs.exists(hpath) else []
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+    return _listed(spark, path, folders=True)
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete a folder this library created in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    return _listed(spark, path, folders=False)
+
+
+_MADE: set[str] = set()
+
+
+def note_made(path: str) -> str:
+    """Record a folder that this process is about to write, so that it may delete it later."""
+    _MADE.add(path)
+    return path
+
+
+def delete_made(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if this process wrote it; tells whether it did."""
+    if path not in _MADE:
+        return False
+    _MADE.remove(path)
+    hpath, fs = _file_system(spark, path)
+    return bool(fs.delete(hpath, True))
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a commit marker) through Hadoop's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    """Write a small text file that appears under its name only when it is complete."""
+    hpath, fs = _file_system(spark, path)
+    draft, _ = _file_system(spark, f"{path}.{uuid.uuid4().hex[:12]}.tmp")
+    out = fs.create(draft, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(draft, hpath):
+        fs.delete(draft, False)
+        raise FileExistsError(f"{path} was written by another run")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -153,7 +176,9 @@ __all__ = [
     "local_path",
     "path_exists",
     "list_dirs",
-    "delete_path",
+    "list_files",
+    "note_made",
+    "delete_made",
     "write_marker",
     "read_marker",
 ]

@@ -1,8 +1,6 @@
 """Load delivered CSV files continuously as they arrive in a landing folder.
 
-Each file is read whole (delivered files are bounded in size by the export
-chunking), split into numbered lines and loaded under the raw-load rules:
-accepted records go to the six raw tables, rejected ones to the quarantine,
+The lines of each file are numbered and loaded under the raw-load rules: accepted records go to the six raw tables, rejected ones to the quarantine,
 and one audit row per file to the load audit. Each batch writes its own
 ``batch=<id>`` folder in every output (overwriting it), so a batch replayed
 after a failure part-way through replaces its earlier output instead of
@@ -19,18 +17,10 @@ from pyspark.sql import functions as F
 
 from wardstar.plans.loading import REJECT_REASON, audit_counts, classify, raw_rows
 from wardstar.session import path_exists, write_marker
+from wardstar.sources.delivered import LINE_OPTIONS, located, numbered
 from wardstar.sources.feeds import FEEDS
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) from whole-file rows (``value``, ``file_name``)."""
-    lines = F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n")
-    return files.select("file_name", F.posexplode(lines).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
-
-
-
 def load_batch(spark: SparkSession, lines: DataFrame, loaded_at: dt.datetime, out_dir: str, batch_id: int) -> None:
     """Load one batch of delivered lines into raw tables, quarantine and audit."""
     out_dir = out_dir.rstrip("/")
@@ -61,12 +51,12 @@ def stream_feed_files(
     max_files_per_batch: int | None = None,
 ) -> None:
     """Consume every file now in ``landing`` (``availableNow``), then stop."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").options(**LINE_OPTIONS)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
-    files = reader.load(landing).select("value", F.col("_metadata.file_name").alias("file_name"))
     query = (
-        files.writeStream.foreachBatch(lambda df, bid: load_batch(spark, file_lines(df), loaded_at, out_dir, bid))
+        located(reader.load(landing))
+        .writeStream.foreachBatch(lambda df, bid: load_batch(spark, numbered(df), loaded_at, out_dir, bid))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
