@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm import words
@@ -88,40 +88,36 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), bands], ["doc_id", "text_key", "bands"])
 
 
-def _comparison(similarity: float):
-    """Compares pairs of texts ``a`` and ``b`` and keeps the start of their difference.
-
-    Let two texts x and y meet the same text a, but not both be linked to it. If x and
-    y are similar, they share part of what sets them apart from a. How much follows
-    from their sizes, so one shared shingle stands early in both lists of differences,
-    and the lists are cut where it can no longer come first.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (batch.column(c).to_pylist() for c in ("text_a", "text_b"))
-            for at, texts in words.blocks(left):
-                c = words.compared(texts, [t or b"" for t in right[at : at + len(texts)]])
-                linked = (c.n_apart + (c.right_size - c.left_size) * (1 - similarity) / (1 + similarity)) / 2
-                most = np.where(c.similarity >= similarity, linked, c.right_size * (1 - similarity) / similarity)
-                keep = np.clip((most + _ROUNDING).astype(np.int64) + 1, 0, c.n_apart)
-                place = np.arange(len(c.apart)) - np.repeat(np.cumsum(c.n_apart) - c.n_apart, c.n_apart)
-                start = c.apart[place < np.repeat(keep, c.n_apart)]
-                ends = pa.array(np.concatenate([[0], np.cumsum(keep)]), pa.int32())
-                columns = [batch.column(k).slice(at, len(texts)) for k in ("a", "b")]
-                columns += [pa.array(c.similarity), pa.array(c.right_size), pa.array(c.n_apart.astype(np.float64)), pa.ListArray.from_arrays(ends, pa.array(start))]
-                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "similarity", "size", "n_apart", "apart"])
-
-    return run
+def _comparison(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Similarity of pairs of texts ``a`` and ``b``, the size of ``b`` and what sets it apart from ``a``."""
+    for batch in batches:
+        left, right = (batch.column(c).to_pylist() for c in ("text_a", "text_b"))
+        for at, texts in words.blocks(left):
+            c = words.compared(texts, [t or b"" for t in right[at : at + len(texts)]])
+            ends = pa.array(np.concatenate([[0], np.cumsum(c.n_apart)]), pa.int32())
+            columns = [batch.column(k).slice(at, len(texts)) for k in ("a", "b")]
+            columns += [pa.array(c.similarity), pa.array(c.right_size), pa.ListArray.from_arrays(ends, pa.array(c.apart))]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "similarity", "size", "apart"])
 
 
 def _still_possible(tried: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of texts of different components that met the same text and may be similar, by their differences from it."""
+    """Pairs of texts of different components that met the same text and may be similar, by their differences from it.
+
+    Let two texts x and y meet the same text a. If x and y are similar, they share a part
+    of what sets them apart from a, and their sizes tell how large a part. So when the
+    differences of each are put in one common order, a shared one stands early in both.
+    The rarest come first: among many copies that all lack this or that sentence, only
+    those meet that also share an edit that few have.
+    """
     placed = tried.join(roots, F.col("b") == F.col("node"), "left").withColumn("root", F.coalesce("root", "b"))
     mixed = placed.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("a")
-    parts = placed.join(mixed, "a").select("a", "b", "root", "size", "n_apart", F.posexplode("apart").alias("place", "part"))
+    parts = placed.join(mixed, "a").select("a", "b", "root", "size", F.size("apart").alias("n_apart"), F.explode("apart").alias("part"))
     parts = saved(parts, "differences")
-    far = parts.toDF("a", "y", "y_root", "y_size", "y_apart", "y_place", "part")
+    common = parts.groupBy("a", "part").agg(F.count("*").alias("n")).where("n > 1")
+    rarest = Window.partitionBy("a", "b").orderBy(F.coalesce("n", F.lit(1)), "part")
+    parts = parts.join(common, ["a", "part"], "left").withColumn("place", F.row_number().over(rarest) - 1).where("n > 1").drop("n")
+    parts = saved(parts, "ranked-differences")
+    far = parts.select("a", "part", F.col("b").alias("y"), F.col("root").alias("y_root"), F.col("size").alias("y_size"), F.col("n_apart").alias("y_apart"), F.col("place").alias("y_place"))
     close = parts.where(F.col("place") <= F.col("size") * ((1 - similarity) / similarity / 2) + _ROUNDING)
     apart = (F.col("size") + F.col("y_size")) * ((1 - similarity) / (1 + similarity))
     shared = (F.col("n_apart") + F.col("y_apart") - apart) / 2 - _ROUNDING
@@ -173,13 +169,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     def compared(pairs: DataFrame) -> DataFrame:
         rows = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
-        fields = "a long, b long, similarity double, size double, n_apart double, apart array<int>"
-        return saved(rows.mapInArrow(_comparison(similarity), fields), "compared")
+        return rows.mapInArrow(_comparison, "a long, b long, similarity double, size double, apart array<int>")
 
-    tried = compared(pairs)
+    tried = saved(compared(pairs), "compared")
     near = tried.where(F.col("similarity") >= similarity).select("a", "b")
     roots = stars(near)
-    late = compared(_still_possible(tried, roots, similarity)).where(F.col("similarity") >= similarity).select("a", "b")
+    late = saved(compared(_still_possible(tried, roots, similarity)).where(F.col("similarity") >= similarity).select("a", "b"), "late-links")
     if not late.isEmpty():
         roots = stars(roots.toDF("a", "b").unionByName(late))
 
