@@ -70,7 +70,7 @@ def test_distinct_patient_estimate_on_a_large_month(spark):
 
 
 def test_lab_review_backlog_by_month(spark):
-    labs = staging.stage_labs(raw(spark, "lab_results", [
+    given = raw(spark, "lab_results", [
         {"lab_id": "L1", "department": "A", "test_date": "2024-12-31", "is_abnormal": "Y"},
         {"lab_id": "L1", "department": "A", "test_date": "2024-12-31", "is_abnormal": "Y"},
         {"lab_id": "L2", "department": "A", "test_date": "2024-12-01", "is_abnormal": "N"},
@@ -78,6 +78,10 @@ def test_lab_review_backlog_by_month(spark):
         {"lab_id": "L3", "department": "A", "test_date": "2024-12-01"},
         {"lab_id": "L4", "department": None, "test_date": None},
         {"lab_id": "L5", "department": "B", "test_date": "2025-02-01"},
-    ]))
-    got = {tuple(r) for r in reports.lab_review_backlog(labs).collect()}
+    ])
+    got = {tuple(r) for r in reports.lab_review_backlog(staging.stage_labs(given), given).collect()}
     assert got == {("A", 1, 2, 1, dt.date(2024, 12, 1)), (None, None, 1, 0, None), ("B", -1, 1, 0, dt.date(2025, 2, 1))}
+    # The newest load counts even if it brought only a row without a lab_id.
+    later = given.union(raw(spark, "lab_results", [{"test_date": "2025-01-01"}], loaded=dt.datetime(2025, 3, 1)))
+    months = {r.age_months for r in reports.lab_review_backlog(staging.stage_labs(later), later).collect()}
+    assert months == {3, None, 1}

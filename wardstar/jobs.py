@@ -10,14 +10,17 @@ checkpoint root and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.plans import reports, staging, star
+from wardstar.plans import care, reports, staging, star
 from wardstar.sources.feeds import read_all_raw, read_raw
 
 # Date the staged ages and ingest ages are taken on: the day before the first load.
 AS_OF = dt.date(2025, 1, 1)
+# Date the ages of the research extract are taken on: the last day of its visits.
+EXTRACT_AGES_ON = dt.date(2024, 12, 31)
 # Load time stamped on rows landed by the loaders and the full refresh.
 LOADED_AT = dt.datetime(2025, 1, 2, 0, 0, 0)
 
@@ -709,7 +712,23 @@ def readmission_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lab tests waiting for a doctor's review, by department and age."""
-    return reports.lab_review_backlog(stg_lab_results(spark, data_dir))
+    return reports.lab_review_backlog(stg_lab_results(spark, data_dir), read_raw(spark, data_dir, "lab_results"))
+
+
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of care of each patient, with their lab tests and billed cost."""
+    return care.care_episodes(stg_appointments(spark, data_dir), stg_billing(spark, data_dir), stg_lab_results(spark, data_dir))
+
+
+def charge_capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed visits without a bill, and bills for visits that fell through."""
+    return care.charge_capture_audit(stg_appointments(spark, data_dir), stg_billing(spark, data_dir))
+
+
+def deidentified_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Research extract of visits under pseudonyms that no other extract shares."""
+    patients = staging.stage_patients(read_raw(spark, data_dir, "patients"), EXTRACT_AGES_ON)
+    return care.deidentified_visits(stg_appointments(spark, data_dir), patients, secrets.token_hex(32))
 
 
 def lab_turnaround_by_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -318,11 +318,12 @@ def readmission_within_30_days(stg_appointments: DataFrame, days: int = READMISS
     )
 
 
-def lab_review_backlog(stg_lab_results: DataFrame) -> DataFrame:
+def lab_review_backlog(stg_lab_results: DataFrame, raw_lab_results: DataFrame) -> DataFrame:
     """Lab tests that no doctor has reviewed, by department and age in calendar months.
 
     A test is a distinct lab_id; it is unreviewed when none of its rows names a
-    reviewer. Its age runs from its earliest test date to the day of the newest load.
+    reviewer. Its age runs from its earliest test date to the day of the newest load,
+    taken from the raw table, as staging leaves out some rows.
     """
     tests = stg_lab_results.groupBy("lab_id").agg(
         F.max("reviewed_by").alias("reviewer"),
@@ -330,7 +331,7 @@ def lab_review_backlog(stg_lab_results: DataFrame) -> DataFrame:
         F.min("test_date").alias("test_date"),
         F.max(F.coalesce("is_abnormal", F.lit(False))).alias("abnormal"),
     )
-    as_of = stg_lab_results.agg(F.to_date(F.max("loaded_at")).alias("as_of"))
+    as_of = raw_lab_results.agg(F.to_date(F.max("_load_timestamp")).alias("as_of"))
     months = 12 * (F.year("as_of") - F.year("test_date")) + F.month("as_of") - F.month("test_date")
     return (
         tests.where("lab_id is not null and reviewer is null")
