@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from wardstar import jobs
 from wardstar.jobs import AS_OF
-from wardstar.plans import changes, export, history_scd, ingest, integrity, marts, recovery, refresh, reports
+from wardstar.plans import care, changes, export, history_scd, ingest, integrity, marts, recovery, refresh, reports
 from wardstar.plans.staging import STAGING_VERIFICATION_SQL, STRICT_STAGING_SQL
 from wardstar.plans.star import RELATIONS, star_sql
 
@@ -82,6 +82,9 @@ def statements() -> dict[str, str]:
                 "SELECT * FROM merged", {"merged": changes.merged_as_of_sql(changes.MIDDLE_SNAPSHOT_DAY_SQL)}
             ),
             "snapshot_retention": _star(changes.snapshot_retention_sql()),
+            "hourly_appointment_sync": _star(changes.HOURLY_APPOINTMENT_SYNC_SQL),
+            "care_episodes": _star(care.CARE_EPISODES_SQL),
+            "charge_capture_audit": _star(care.CHARGE_CAPTURE_AUDIT_SQL),
             "recovery_drill": _star(recovery.RECOVERY_DRILL_SQL),
             "csv_export": export.CSV_EXPORT_SQL,
             "end_to_end_refresh": refresh.refresh_sql(AS_OF, jobs.LOADED_AT),

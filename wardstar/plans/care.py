@@ -104,3 +104,35 @@ def deidentified_visits(stg_appointments: DataFrame, stg_patients: DataFrame, se
     return stg_appointments.join(shown, "patient_id").select(
         person.alias("person"), *profile, "visit_year", "department", "visit_type", "diagnosis_code", "status", "duration_minutes", "follow_up_needed"
     )
+
+
+# Reference SQL (DuckDB): expects the staging relations as CTEs.
+_BILLS_SQL = """bills AS (
+  SELECT billing_id, visit_id, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY billing_id ORDER BY loaded_at DESC NULLS LAST, total_amount DESC NULLS LAST, visit_id NULLS LAST) AS nth
+    FROM stg_billing WHERE billing_id IS NOT NULL) WHERE nth = 1)"""
+
+CHARGE_CAPTURE_AUDIT_SQL = f"""
+WITH {_BILLS_SQL}, visits AS (
+  SELECT visit_id, bool_or(coalesce(is_completed, false)) AS held, bool_and(coalesce(status IN ('Cancelled', 'No-Show'), false)) AS fell_through,
+         min(visit_date) AS visit_date
+  FROM stg_appointments WHERE visit_id IS NOT NULL GROUP BY visit_id)
+SELECT v.visit_id, CASE WHEN held THEN 'unbilled' ELSE 'billed_not_held' END AS finding, visit_date, count(b.billing_id) AS bills, sum(total_amount) AS billed
+FROM visits v LEFT JOIN bills b ON b.visit_id = v.visit_id
+GROUP BY v.visit_id, held, fell_through, visit_date
+HAVING (held AND count(b.billing_id) = 0) OR (NOT held AND fell_through AND count(b.billing_id) > 0)"""
+
+CARE_EPISODES_SQL = f"""
+WITH {_BILLS_SQL}, visits AS (
+  SELECT patient_id, visit_date, visit_id FROM stg_appointments
+  WHERE is_completed AND patient_id <> 'P000000000' AND visit_date IS NOT NULL),
+numbered AS (
+  SELECT *, CAST(sum(starts) OVER (PARTITION BY patient_id ORDER BY visit_date) AS INTEGER) AS episode FROM (
+    SELECT *, CASE WHEN visit_date - lag(visit_date) OVER (PARTITION BY patient_id ORDER BY visit_date) <= 30 THEN 0 ELSE 1 END AS starts FROM visits)),
+members AS (SELECT DISTINCT patient_id, episode, visit_id FROM numbered)
+SELECT n.patient_id, n.episode, min(visit_date) AS start_date, max(visit_date) AS end_date, count(DISTINCT visit_id) AS visits,
+       (SELECT count(DISTINCT l.lab_id) FROM stg_lab_results l JOIN members m ON m.visit_id = l.visit_id
+        WHERE m.patient_id = n.patient_id AND m.episode = n.episode) AS lab_tests,
+       (SELECT sum(b.total_amount) FROM bills b JOIN members m ON m.visit_id = b.visit_id
+        WHERE m.patient_id = n.patient_id AND m.episode = n.episode) AS billed
+FROM numbered n GROUP BY n.patient_id, n.episode"""

@@ -143,3 +143,19 @@ WITH kept AS ({kept}),
 SELECT k.d AS snapshot_day,
        (SELECT count(*) FROM stg_appointments) + (SELECT count(*) FROM firsts f WHERE f.first_day <= k.d) AS row_count
 FROM kept k WHERE k.d IS NOT NULL"""
+
+
+# What each clock hour of changes did, and which hours can still be read seven days after the last.
+HOURLY_APPOINTMENT_SYNC_SQL = """
+WITH given AS (
+  SELECT DISTINCT change_id, NULLIF(trim(visit_id, ' '), '') AS visit_id, date_trunc('hour', _load_timestamp) AS hour FROM appointment_changes),
+firsts AS (
+  SELECT visit_id, min(hour) AS hour FROM given
+  WHERE visit_id IS NOT NULL AND visit_id NOT IN (SELECT visit_id FROM stg_appointments WHERE visit_id IS NOT NULL) GROUP BY visit_id),
+hours AS (
+  SELECT g.hour, count(DISTINCT g.change_id) AS changes, count(DISTINCT g.visit_id) AS touched, count(DISTINCT f.visit_id) AS inserted
+  FROM given g LEFT JOIN firsts f ON f.visit_id = g.visit_id AND f.hour = g.hour GROUP BY g.hour)
+SELECT CAST(hour AS TIMESTAMP) AS sync_hour, changes, touched - inserted AS updated_visits, inserted AS inserted_visits,
+       CAST((SELECT count(*) FROM stg_appointments) + sum(inserted) OVER (ORDER BY hour) AS BIGINT) AS target_rows,
+       hour >= coalesce((SELECT max(hour) FROM hours WHERE hour <= (SELECT max(hour) FROM hours) - INTERVAL 7 DAY), hour) AS retained
+FROM hours"""
