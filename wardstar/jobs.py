@@ -14,7 +14,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.plans import care, reports, staging, star
+from wardstar.plans import care, no_shows, reports, staging, star
 from wardstar.sources.feeds import read_all_raw, read_raw
 
 # Date the staged ages and ingest ages are taken on: the day before the first load.
@@ -731,6 +731,11 @@ def deidentified_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return care.deidentified_visits(stg_appointments(spark, data_dir), patients, secrets.token_hex(32))
 
 
+def no_show_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely the patient of each visit since 2024 is not to show up."""
+    return no_shows.no_show_risk(stg_appointments(spark, data_dir))
+
+
 def lab_turnaround_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from the visit to its lab test, by department and test."""
     s = _star(spark, data_dir)
