@@ -204,3 +204,13 @@ def test_quality_is_learned_and_defined_everywhere(spark):
     assert np.mean([(found[k] >= 0.5) == (k % 3 > 0) for k in range(120, 240)]) > 0.95
     none = quality.fit(docs, labels.limit(0))
     assert docs.select(quality.score(F.col("text"), none).alias("s")).distinct().collect()[0].s == 0.5
+
+
+def test_quality_is_learned_from_long_texts(spark):
+    """All labelled texts have over 50,000 characters, and one document is repeated."""
+    texts = [(k, " ".join(prose(k, 12_000)) if k % 2 else "!! ".join(prose(k, 12_000)).upper()) for k in range(24)]
+    docs = rows(spark, texts + [texts[0]] * 3)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(16)] + [(0, 0), (99, 1), (None, 1)], "doc_id long, quality int")
+    model = quality.fit(docs, labels)
+    found = docs.select("doc_id", quality.score(F.col("text"), model).alias("s")).where("doc_id >= 16").collect()
+    assert all((r.s >= 0.5) == (r.doc_id % 2 > 0) for r in found)

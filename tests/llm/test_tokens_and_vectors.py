@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 
@@ -99,6 +100,45 @@ def test_flat_files_of_documents(spark, docs, tmp_path):
     assert found == {7 * k % 15: len(ids) // 4 for k, ids in enumerate(Encoder(WORDS, True).encode(ODD))}
 
 
+def test_word_chances_sum_over_all_segmentations():
+    known = sorted({base64.b64decode(line.split()[0]) for line in open(PIECES, "rb") if line.strip()})
+    model = language.Model(("x", "y"), np.array([0.5, 0.5]), np.random.default_rng(3).random((len([p for p in known if len(p) <= language.PART_BYTES]), 2)) / 50, PIECES)
+    number = {p: k for k, p in enumerate(p for p in known if len(p) <= language.PART_BYTES)}
+
+    def listed(rest):
+        """Chance of each way to cut ``rest`` into pieces, one after the other."""
+        if not rest:
+            yield np.ones(2)
+        for k in range(1, len(rest) + 1):
+            if rest[:k] in number:
+                yield from (model.chances[number[rest[:k]]] * tail for tail in listed(rest[k:]))
+
+    for word in ("a", "the", "straße", "information", "中文字", "understanding"):
+        expected = np.log(0.5) + np.log(sum(listed(b" " + word.encode())))
+        assert np.allclose(language.Scorer(model).logs([word.encode()])[0], expected)
+
+
+def test_long_words_are_cut_between_characters():
+    for word in ("中" * 50, "a" * 100, "éa" * 40, "a" * 23, "a" * 24):
+        parts = list(language._cut(word.encode()))
+        assert "".join(p.decode() for p in parts) == " " + word and all(0 < len(p) <= language.PART_BYTES for p in parts)
+
+
+def test_languages_with_only_long_or_only_equal_texts_are_learned(spark):
+    rng = random.Random(8)
+    letters = {"long": "aeioklm", "same": "uvwxyz", "usual": "bcdfgh"}  # invented languages
+
+    def text(lang, n):
+        return " ".join("".join(rng.choices(letters[lang], k=rng.randint(2, 6))) for _ in range(n))
+
+    same = text("same", 40)
+    rows = [(text("long", 15_000), "long") for _ in range(4)] + [(same, "same")] * 2000 + [(text("usual", 40), "usual") for _ in range(1200)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), PIECES)
+    assert model.languages == ("long", "same", "usual")
+    new = spark.createDataFrame([(text(lang, 30), lang) for lang in letters], "text string, lang string")
+    assert {r.lang: r.found for r in new.select("lang", language.predicted(F.col("text"), model).lang.alias("found")).collect()} == {lang: lang for lang in letters}
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     stems = {"en": ["the", "with", "ing", "sh", "ou"], "de": ["ung", "sch", "der", "ein", "ß"]}
@@ -157,3 +197,10 @@ def test_no_pair_is_lost_beside_a_large_group(spark):
     found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
     assert [k for k in range(12_000) if found[k] != (1, k % 6000)] == []
     assert all(found[k] == (499, 12_000) for k in range(12_000, 12_500))
+
+
+def test_many_files_are_read_by_many_tasks(spark, tmp_path):
+    docs = spark.range(400).selectExpr("id as doc_id", "concat('text ', id) as text")
+    files = write_documents(docs.repartition(8), str(tmp_path / "frames"), WORDS)
+    many = files.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40)))).drop("copy")
+    assert read_documents(many).select(F.spark_partition_id()).distinct().count() >= min(8, many.count())

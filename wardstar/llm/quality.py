@@ -14,12 +14,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Labelled documents used to fit, at most; half of them for the dictionaries. Longer texts are passed over.
+from wardstar.llm.storage import saved
+
+#: Labelled documents used to fit, at most; half of them for the dictionaries.
 SAMPLE_ROWS = 8000
-SAMPLE_CHARS = 50_000
+#: The dictionaries see this many pieces of a text, at most, spread evenly over all of it.
+SAMPLE_PIECES = 20
 DICTIONARY_BYTES = 112 << 10
 #: Texts are compressed in pieces of this size, so that the dictionary matters to the end of a long text.
 PIECE_BYTES = 1000
@@ -38,9 +41,8 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[k : k + PIECE_BYTES] for k in range(0, len(text), PIECE_BYTES)] or [b""]
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
-    """Content of a trained dictionary, or the texts themselves where there are too few to train one."""
-    pieces = [p for t in texts for p in _pieces(t)]
+def _dictionary(pieces: list[bytes]) -> bytes:
+    """Content of a trained dictionary, or the pieces themselves where there are too few to train one."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:
@@ -81,18 +83,34 @@ def _calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and the texts of those documents.
 
-    At most ``sample_rows`` labelled rows are used, picked by a hash of their doc_id.
-    Without any labelled text every score is 0.5.
+    At most ``sample_rows`` labelled documents are used, picked by a hash of their doc_id, with
+    texts of any length. If a doc_id has several texts or labels, the smallest counts.
+    Whole texts stay in Spark. Without any labelled text every score is 0.5.
     """
-    picked = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    texts = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", F.col("text").cast("binary").alias("text"))
-    rows = texts.join(F.broadcast(picked), "doc_id").select(F.xxhash64("text").alias("h"), "quality", "text").limit(2 * sample_rows).collect()
-    rows.sort()
-    bags = {label: [bytes(r.text) for r in rows[0::2] if r.quality == label] for label in (0, 1)}
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    picked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(*order).limit(sample_rows)
+    turn = F.row_number().over(Window.partitionBy("quality").orderBy(*order)) % 2
+    texts = docs.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = texts.join(F.broadcast(picked.withColumn("turn", turn)), "doc_id")
+    texts = saved(texts.groupBy("doc_id", "quality", "turn").agg(F.min("text").alias("text")), "labelled-texts")
+
+    @F.arrow_udf("array<binary>")
+    def spread_pieces(texts: pa.Array) -> pa.Array:
+        pieces = [_pieces(t) for t in texts.to_pylist()]
+        return pa.array([p[:: -(-len(p) // SAMPLE_PIECES)] for p in pieces], pa.list_(pa.binary()))
+
+    bags: dict[int, list[bytes]] = {0: [], 1: []}
+    for row in texts.where("turn = 1").select("quality", spread_pieces("text").alias("pieces")).orderBy(*order).collect():
+        bags[row.quality] += map(bytes, row.pieces)
     good, bad = _dictionary(bags[1]), _dictionary(bags[0])
-    rest = rows[1::2]
-    weights = _calibrated(_features([bytes(r.text) for r in rest], good, bad), np.array([r.quality for r in rest], float))
-    return Model(good, bad, weights)
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array(list(_features(texts.to_pylist(), good, bad)), pa.list_(pa.float64()))
+
+    rest = texts.where("turn = 0").select("quality", features("text").alias("x")).collect()
+    x = np.array([r.x for r in rest], float).reshape(-1, 3)
+    return Model(good, bad, _calibrated(x, np.array([r.quality for r in rest], float)))
 
 
 def score(text: Column, model: Model) -> Column:

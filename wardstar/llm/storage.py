@@ -19,6 +19,11 @@ def saved(df: DataFrame, name: str, compression: str = "lz4") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(work: DataFrame, most_tasks: int = 20_000) -> DataFrame:
+    """Deal a short list of large pieces of work out to as many tasks, which Spark does not merge again."""
+    return work.repartition(max(1, min(work.count(), most_tasks)))
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

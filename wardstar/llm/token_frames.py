@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm.encoding import encoder
-from wardstar.llm.storage import saved
+from wardstar.llm.storage import saved, spread
 
 _SKIPPABLE, _SEEK_TABLE, _SEEKABLE, _CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
@@ -138,5 +138,4 @@ def read_documents(files: DataFrame) -> DataFrame:
                 columns = zip(*rows, strict=True) if rows else [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    spread = files.select("path", "tokens_before").repartition("path")
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, path string")
+    return spread(files.select("path", "tokens_before")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, path string")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.llm.encoding import encoder
-from wardstar.llm.storage import saved
+from wardstar.llm.storage import saved, spread
 
 BLOCK_TOKENS = 1 << 22
 
@@ -82,7 +82,7 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, block_tok
 
     files = spark.createDataFrame(sizes, "path string, tokens long").where("tokens > 0")
     blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0), F.expr(f"(tokens - 1) div {block_tokens}"))))
-    found = saved(blocks.repartition("path", "block").mapInArrow(scan, "path string, block long, ends array<long>"), "separators")
+    found = saved(spread(blocks).mapInArrow(scan, "path string, block long, ends array<long>"), "separators")
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     sums = found.select("path", "block", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
     sums = sums.select("path", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"), F.coalesce(F.max("last").over(before), F.lit(-1)).alias("carried"))
