@@ -11,15 +11,19 @@ consumed, so a restart neither reloads nor skips a file.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.plans.loading import REJECT_REASON, audit_counts, classify, raw_rows
-from wardstar.session import path_exists, write_marker
+from wardstar.session import path_exists, run_concurrently, write_marker
 from wardstar.sources.delivered import LINE_OPTIONS, located, numbered
 from wardstar.sources.feeds import FEEDS
 
+#: Text that one batch loads, about. A batch takes seconds whatever it holds, so its size decides how long many small files take.
+BATCH_BYTES = 1 << 28
+
 
 def load_batch(spark: SparkSession, lines: DataFrame, loaded_at: dt.datetime, out_dir: str, batch_id: int) -> None:
     """Load one batch of delivered lines into raw tables, quarantine and audit."""
@@ -31,14 +35,14 @@ def load_batch(spark: SparkSession, lines: DataFrame, loaded_at: dt.datetime, ou
     work = f"{out_dir}/_parsed/{part}"
     classify(lines).drop("_fields").write.mode("overwrite").partitionBy("feed").parquet(work)
     parsed = spark.read.parquet(work)
-    for feed in FEEDS:
-        raw_rows(parsed.where(F.col("feed") == feed), feed, loaded_at).write.mode("overwrite").parquet(
-            f"{out_dir}/raw/{feed}/{part}"
-        )
-    parsed.where(~F.col("accepted")).select(
+    outputs = {f"raw/{feed}": raw_rows(parsed.where(F.col("feed") == feed), feed, loaded_at) for feed in FEEDS}
+    outputs["quarantine"] = parsed.where(~F.col("accepted")).select(
         "file_name", "line_no", "line", F.lit(REJECT_REASON).alias("reason")
-    ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{part}")
-    audit_counts(parsed, lines).write.mode("overwrite").parquet(f"{out_dir}/audit/{part}")
+    )
+    outputs["audit"] = audit_counts(parsed, lines)
+    run_concurrently(
+        {name: partial(df.write.mode("overwrite").parquet, f"{out_dir}/{name}/{part}") for name, df in outputs.items()}
+    )
     write_marker(spark, marker, str(batch_id))
 
 
@@ -50,10 +54,12 @@ def stream_feed_files(
     loaded_at: dt.datetime,
     max_files_per_batch: int | None = None,
 ) -> None:
-    """Consume every file now in ``landing`` (``availableNow``), then stop."""
-    reader = spark.readStream.format("text").options(**LINE_OPTIONS)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
+    """Consume every file now in ``landing`` (``availableNow``), then stop.
+
+    A batch takes files of about ``BATCH_BYTES`` together, or ``max_files_per_batch`` files if that is given.
+    """
+    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.format("text").options(**LINE_OPTIONS, **limit)
     query = (
         located(reader.load(landing))
         .writeStream.foreachBatch(lambda df, bid: load_batch(spark, numbered(df), loaded_at, out_dir, bid))
