@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from wardstar.llm.byte_pairs import Encoder, Prefixes, Vocabulary, decoded, encoded, vocabulary
+from wardstar.llm.byte_pairs import Encoder, Prefixes, Vocabulary, decoded, decoded_batch, encoded, encoded_batch, vocabulary
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 #: As published with the vocabulary.
@@ -69,6 +71,25 @@ def test_columns_round_trip(spark, library):
     assert [r.b and bytes(r.b) for r in odd.collect()] == [None, b"", b"a"]
 
 
+def test_a_batch_holds_its_ids_once():
+    texts, encoder = pa.array(["a b " * 5000] * 200), Encoder(vocabulary(RANKS))
+    encoded_batch(texts[:1], encoder)
+    tracemalloc.start()
+    ids = encoded_batch(texts, encoder)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * ids.values.nbytes
+
+
+def test_decoding_takes_parts_of_batches_and_refuses_unknown_ids():
+    ids = pa.array([[0], None, [1, 2], [], [None, 2]] * 200, pa.list_(pa.int32()))
+    tokens = pa.array([b"a", b"\xff", b"bc"])
+    assert decoded_batch(ids[1:], tokens).to_pylist() == ([b"a", None, b"\xffbc", b"", b"bc"] * 200)[1:]
+    for unknown in (3, -1):
+        with pytest.raises(IndexError):
+            decoded_batch(pa.array([[unknown]], pa.list_(pa.int32())), tokens)
+
+
 def test_a_vocabulary_must_have_all_bytes():
     with pytest.raises(ValueError, match="single bytes"):
         Vocabulary({b"a": 0})
